@@ -28,7 +28,7 @@ def resolve_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
                     "amount", "months"))
 
 
-def _client_facts(profiles: DataFrame, holdings: DataFrame,
+def client_facts(profiles: DataFrame, holdings: DataFrame,
                   recommendations: DataFrame) -> DataFrame:
     """Per client id: known, first profile, holds lots, has recommendations.
 
@@ -58,19 +58,18 @@ def _client_facts(profiles: DataFrame, holdings: DataFrame,
                     "holds", "recommended"))
 
 
-def request_status(requests: DataFrame, profiles: DataFrame, holdings: DataFrame,
-                   recommendations: DataFrame) -> DataFrame:
-    """Every request with its resolved risk, status and whether the client holds lots.
+def risk_classes(recommendations: DataFrame) -> DataFrame:
+    """Distinct (client_id, class) pairs offered by the recommendations."""
+    return (recommendations.where(F.col("volatility").isNotNull())
+            .select("client_id", F.col("volatility").alias("resolved_risk"))
+            .distinct().withColumn("class_match", F.lit(True)))
 
-    Status is the first of: ``invalid_request`` (unknown client, missing or
-    negative amount, horizon other than 1, 3 or 6), ``no_recommendations``,
-    ``no_match_for_risk`` (no recommendation whose class equals the resolved
-    risk; NULL never matches), ``ok``.  Carries ``amount`` and ``months`` on.
+
+def status_from_facts(requests: DataFrame, facts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Request status from precomputed ``client_facts`` and ``risk_classes``.
+
+    Works on a static or a streaming ``requests`` DataFrame.
     """
-    facts = _client_facts(profiles, holdings, recommendations)
-    classes = (recommendations.where(F.col("volatility").isNotNull())
-               .select("client_id", F.col("volatility").alias("resolved_risk"))
-               .distinct().withColumn("class_match", F.lit(True)))
     resolved = (requests.join(facts, "client_id", "left")
                 .withColumn("resolved_risk", F.coalesce("risk", "profile")))
     joined = resolved.join(classes, ["client_id", "resolved_risk"], "left")
@@ -88,6 +87,19 @@ def request_status(requests: DataFrame, profiles: DataFrame, holdings: DataFrame
         "amount", "months")
 
 
+def request_status(requests: DataFrame, profiles: DataFrame, holdings: DataFrame,
+                   recommendations: DataFrame) -> DataFrame:
+    """Every request with its resolved risk, status and whether the client holds lots.
+
+    Status is the first of: ``invalid_request`` (unknown client, missing or
+    negative amount, horizon other than 1, 3 or 6), ``no_recommendations``,
+    ``no_match_for_risk`` (no recommendation whose class equals the resolved
+    risk; NULL never matches), ``ok``.  Carries ``amount`` and ``months`` on.
+    """
+    return status_from_facts(requests, client_facts(profiles, holdings, recommendations),
+                             risk_classes(recommendations))
+
+
 def ok_requests(status: DataFrame) -> DataFrame:
     """The requests that get advice: request_id, client_id, resolved_risk, amount, months."""
     return (status.where(F.col("status") == OK)

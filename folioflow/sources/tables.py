@@ -69,11 +69,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a file stream with its fixed schema."""
+    """Read one input table as a file stream with its fixed schema.
+
+    A table stored as a folder streams every new file in it.  A table stored
+    as a single file streams from its parent folder, filtered to that name.
+    """
+    path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    if single:
+        parent, base = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", base).parquet(parent)
+    return reader.parquet(path)
 
 
 @dataclass

@@ -1,0 +1,49 @@
+"""A keyed result table fed by micro-batches.
+
+Each micro-batch writes the new versions of the keys it changed into its own
+folder, ``batch_id=<n>``.  Writing that folder in overwrite mode makes a
+replayed batch (after a failure, on restart from the checkpoint) idempotent.
+Readers take, per key, the row of the highest batch id: an upsert by key.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as version ``batch_id`` under ``root``."""
+    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
+def _read_versions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    try:
+        return spark.read.schema(full).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType,
+                keys: list[str]) -> DataFrame:
+    """The newest version of every key: one row per key."""
+    versions = _read_versions(spark, root, schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = F.max(F.struct("batch_id", *values)).alias("_v")
+    return (versions.groupBy(*keys).agg(latest)
+            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+
+
+def read_last_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All rows of the highest batch id: for results rebuilt whole by each batch."""
+    versions = _read_versions(spark, root, schema)
+    last = versions.agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(F.broadcast(last), "batch_id").select(schema.fieldNames())
+
+
+def read_all_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Every batch's rows: for append-only results."""
+    return _read_versions(spark, root, schema).select(schema.fieldNames())
