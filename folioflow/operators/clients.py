@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import nan_to_null, round_whole, sum_or_zero
-from .ordering import first_per_key, global_position
+from ..functions.keys import time_then_int_nulls_last
+from .ordering import global_position
 
 
 def first_profiles(profiles: DataFrame) -> DataFrame:
@@ -16,10 +17,10 @@ def first_profiles(profiles: DataFrame) -> DataFrame:
     A client whose first row has no class keeps NULL.
     Columns: client_id, risk_profile, loaded_at.
     """
-    return first_per_key(
-        profiles.select("client_id", "risk_profile", "loaded_at"), ["client_id"],
-        [F.col("loaded_at"), F.col("risk_profile").isNull(), F.col("risk_profile")],
-    ).select("client_id", "risk_profile", "loaded_at")
+    order = time_then_int_nulls_last(F.col("loaded_at"), F.col("risk_profile"))
+    return (profiles.groupBy("client_id")
+            .agg(F.min_by("risk_profile", order).alias("risk_profile"),
+                 F.min("loaded_at").alias("loaded_at")))
 
 
 def known_clients(profiles: DataFrame) -> DataFrame:

@@ -29,33 +29,26 @@ def resolve_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def client_facts(profiles: DataFrame, holdings: DataFrame,
-                  recommendations: DataFrame) -> DataFrame:
+                 recommendations: DataFrame) -> DataFrame:
     """Per client id: known, first profile, holds lots, has recommendations.
 
-    The three inputs are projected to one shape and reduced in a single
+    The three inputs are projected to flags and reduced in one hash
     aggregation that combines map-side, so large accounts shrink before the
-    shuffle.
+    shuffle.  The first profile comes from the profiles alone and joins on
+    the same key.
     """
-    null_prof = F.lit(None).cast("struct<t:timestamp,n:boolean,p:int>")
-    zero = F.lit(False)
-    parts = [
-        profiles.select("client_id", F.lit(True).alias("known"),
-                        F.struct(F.col("loaded_at").alias("t"),
-                                 F.col("risk_profile").isNull().alias("n"),
-                                 F.col("risk_profile").alias("p")).alias("prof"),
-                        zero.alias("holds"), zero.alias("recommended")),
-        holdings.select("client_id", zero.alias("known"), null_prof.alias("prof"),
-                        F.lit(True).alias("holds"), zero.alias("recommended")),
-        recommendations.select("client_id", zero.alias("known"), null_prof.alias("prof"),
-                               zero.alias("holds"), F.lit(True).alias("recommended")),
-    ]
-    facts = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (facts.where(F.col("client_id").isNotNull()).groupBy("client_id")
-            .agg(F.bool_or("known").alias("known"), F.min("prof").alias("prof"),
-                 F.bool_or("holds").alias("holds"),
-                 F.bool_or("recommended").alias("recommended"))
-            .select("client_id", "known", F.col("prof.p").alias("profile"),
-                    "holds", "recommended"))
+    no, yes = F.lit(False), F.lit(True)
+    flags = (profiles.select("client_id", yes.alias("known"), no.alias("holds"), no.alias("recommended"))
+             .unionByName(holdings.select("client_id", no.alias("known"), yes.alias("holds"),
+                                          no.alias("recommended")))
+             .unionByName(recommendations.select("client_id", no.alias("known"), no.alias("holds"),
+                                                 yes.alias("recommended"))))
+    reduced = (flags.where(F.col("client_id").isNotNull()).groupBy("client_id")
+               .agg(F.bool_or("known").alias("known"), F.bool_or("holds").alias("holds"),
+                    F.bool_or("recommended").alias("recommended")))
+    prof = first_profiles(profiles).select("client_id", F.col("risk_profile").alias("profile"))
+    return (reduced.join(prof, "client_id", "left")
+            .select("client_id", "known", "profile", "holds", "recommended"))
 
 
 def risk_classes(recommendations: DataFrame) -> DataFrame:
