@@ -10,6 +10,11 @@ from ..functions.keys import time_then_int_nulls_last
 from .ordering import global_position
 
 
+def for_client(df: DataFrame, client_id: str) -> DataFrame:
+    """One client's rows, matched exactly (case and spaces count)."""
+    return df.where(F.col("client_id") == F.lit(client_id))
+
+
 def first_profiles(profiles: DataFrame) -> DataFrame:
     """One stored profile per client: its earliest load.
 

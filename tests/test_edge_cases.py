@@ -193,3 +193,25 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_attach_quote_drops_unquoted_and_keeps_null_prices(spark):
+    from folioflow.operators.quotes import attach_quote
+
+    day = dt.date(2024, 1, 30)
+    advice = spark.createDataFrame([(1, "AAA"), (1, "BBB"), (1, "CCC")], "request_id bigint, ticker string")
+    quotes = spark.createDataFrame(
+        [("AAA", day, None, None, None, 10.0, 9.5, 1), ("BBB", day, None, None, None, 5.0, None, 1),
+         ("CCC", day - dt.timedelta(days=1), None, None, None, 1.0, 1.0, 1)], SCHEMAS["quotes"])
+    got = sorted((r.ticker, r.market_price) for r in attach_quote(advice, quotes, day).collect())
+    assert got == [("AAA", 9.5), ("BBB", None)]
+
+
+def test_quote_window_and_client_filter(spark):
+    from folioflow.functions.dates import quote_window
+
+    df = spark.createDataFrame([(dt.date(2024, 3, 1), "C1"), (dt.date(2024, 3, 1), "c1")],
+                               "d date, client_id string")
+    prev, today = quote_window(F.col("d"))
+    assert df.select(prev, today).first() == ("2024-02-29", "2024-03-01")
+    assert cl.for_client(df, "C1").count() == 1
