@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.keys import time_then_int_nulls_last
 from ..functions.rules import is_valid_horizon
 from .clients import first_profiles
 
@@ -32,23 +33,28 @@ def client_facts(profiles: DataFrame, holdings: DataFrame,
                  recommendations: DataFrame) -> DataFrame:
     """Per client id: known, first profile, holds lots, has recommendations.
 
-    The three inputs are projected to flags and reduced in one hash
+    The three inputs are projected to one shape and reduced in a single hash
     aggregation that combines map-side, so large accounts shrink before the
-    shuffle.  The first profile comes from the profiles alone and joins on
-    the same key.
+    shuffle.  The first profile is ``min_by`` over the packed (load time,
+    class with NULL last) key, which only profile rows carry.
     """
     no, yes = F.lit(False), F.lit(True)
-    flags = (profiles.select("client_id", yes.alias("known"), no.alias("holds"), no.alias("recommended"))
+    none_int = F.lit(None).cast("int")
+    none_key = F.lit(None).cast("decimal(38,0)")
+    order = time_then_int_nulls_last(F.col("loaded_at"), F.col("risk_profile"))
+    flags = (profiles.select("client_id", yes.alias("known"), no.alias("holds"),
+                             no.alias("recommended"), F.col("risk_profile").alias("p"),
+                             order.alias("k"))
              .unionByName(holdings.select("client_id", no.alias("known"), yes.alias("holds"),
-                                          no.alias("recommended")))
+                                          no.alias("recommended"), none_int.alias("p"),
+                                          none_key.alias("k")))
              .unionByName(recommendations.select("client_id", no.alias("known"), no.alias("holds"),
-                                                 yes.alias("recommended"))))
-    reduced = (flags.where(F.col("client_id").isNotNull()).groupBy("client_id")
-               .agg(F.bool_or("known").alias("known"), F.bool_or("holds").alias("holds"),
-                    F.bool_or("recommended").alias("recommended")))
-    prof = first_profiles(profiles).select("client_id", F.col("risk_profile").alias("profile"))
-    return (reduced.join(prof, "client_id", "left")
-            .select("client_id", "known", "profile", "holds", "recommended"))
+                                                 yes.alias("recommended"), none_int.alias("p"),
+                                                 none_key.alias("k"))))
+    return (flags.where(F.col("client_id").isNotNull()).groupBy("client_id")
+            .agg(F.bool_or("known").alias("known"), F.min_by("p", "k").alias("profile"),
+                 F.bool_or("holds").alias("holds"),
+                 F.bool_or("recommended").alias("recommended")))
 
 
 def risk_classes(recommendations: DataFrame) -> DataFrame:
