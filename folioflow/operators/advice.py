@@ -124,3 +124,54 @@ def unpriced_lots(current: DataFrame, forecasts: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("n_lots"),
                 F.count_distinct("client_id").alias("n_clients"),
                 sum_or_zero("market_value").alias("value")))
+
+
+def _quoted_sides(ok: DataFrame, recommendations: DataFrame, labelled: DataFrame,
+                  quoted: DataFrame | None):
+    """Recommendation and labelled-lot rows, quote-filtered, keyed for joining to requests."""
+    reco = recommendations.select("client_id", F.col("volatility").alias("resolved_risk"),
+                                  "ticker", F.col("buy_flag").alias("action"))
+    lots = labelled.select("client_id", "ticker", "action")
+    if quoted is not None:
+        reco = reco.join(quoted, "ticker", "left_semi")
+        lots = lots.join(quoted, "ticker", "left_semi")
+    return reco, lots
+
+
+def advised_pairs(ok: DataFrame, recommendations: DataFrame, labelled: DataFrame,
+                  quoted: DataFrame | None, key: str) -> DataFrame:
+    """Distinct (``key``, ticker) over the advice rows, without building them.
+
+    ``key`` is a request column (``request_id`` or ``months``).  Each side is
+    reduced to distinct tickers per client (and class) before it meets the
+    requests, so a client's repeated lots and repeated requests never multiply.
+    """
+    reco, lots = _quoted_sides(ok, recommendations, labelled, quoted)
+    req = ok.select("client_id", "resolved_risk", key).distinct()
+    from_reco = (reco.select("client_id", "resolved_risk", "ticker").distinct()
+                 .join(req, ["client_id", "resolved_risk"]).select(key, "ticker"))
+    from_lots = (lots.select("client_id", "ticker").distinct()
+                 .join(req.select("client_id", key).distinct(), "client_id")
+                 .select(key, "ticker"))
+    return from_reco.unionByName(from_lots).distinct()
+
+
+def action_mix_from_sides(ok: DataFrame, recommendations: DataFrame, labelled: DataFrame,
+                          quoted: DataFrame | None) -> DataFrame:
+    """Advice rows and distinct requests per origin and action, without building the rows.
+
+    Rows are counted per client (and class) and action first; each request then
+    adds its client's counts, and is counted once per action it receives.
+    """
+    reco, lots = _quoted_sides(ok, recommendations, labelled, quoted)
+    req = ok.select("request_id", "client_id", "resolved_risk")
+    reco_counts = (reco.groupBy("client_id", "resolved_risk", "action")
+                   .agg(F.count(F.lit(1)).alias("n"))
+                   .join(req, ["client_id", "resolved_risk"])
+                   .select(F.lit("recommended").alias("origin"), "action", "n", "request_id"))
+    lot_counts = (lots.groupBy("client_id", "action").agg(F.count(F.lit(1)).alias("n"))
+                  .join(req.select("request_id", "client_id"), "client_id")
+                  .select(F.lit("held").alias("origin"), "action", "n", "request_id"))
+    return (reco_counts.unionByName(lot_counts).groupBy("origin", "action")
+            .agg(F.sum("n").cast("bigint").alias("n_rows"),
+                 F.count(F.lit(1)).alias("n_requests")))

@@ -110,3 +110,36 @@ def buy_demand(priced: DataFrame) -> DataFrame:
 def exposure_value(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key, "ticker").agg(sum_or_zero("market_value").alias("value"),
                                          F.count(F.lit(1)).alias("n_lots"))
+
+
+def _held_by(holdings: DataFrame, keys: list[str]) -> DataFrame:
+    """Rounded lot value sum and lot count of every client's holdings per ``keys``."""
+    return holdings.groupBy(*keys).agg(F.sum(round_whole("market_value")).alias("s"),
+                                       F.count(F.lit(1)).alias("n"))
+
+
+def target_aum_from_parts(ok: DataFrame, holdings: DataFrame, priced: DataFrame) -> DataFrame:
+    """Target AUM per valid request without listing its lots.
+
+    Held lots are summed per client before they meet the requests; new lots
+    are summed per request.  Values are whole numbers, so the sums are exact
+    whatever their order.
+    """
+    held = _held_by(holdings, ["client_id"]).select("client_id", F.col("s").alias("held"))
+    new = priced.groupBy("request_id").agg(F.sum(round_whole("value")).alias("new"))
+    total = F.coalesce(F.col("held"), F.lit(0.0)) + F.coalesce(F.col("new"), F.lit(0.0))
+    return (ok.select("request_id", "client_id").join(held, "client_id", "left")
+            .join(new, "request_id", "left")
+            .select("request_id", total.alias("target_aum")))
+
+
+def exposure_target_from_parts(ok: DataFrame, holdings: DataFrame, priced: DataFrame) -> DataFrame:
+    """Target value and lot count per valid request and ticker without listing its lots."""
+    held = (_held_by(holdings, ["client_id", "ticker"])
+            .join(ok.select("request_id", "client_id"), "client_id")
+            .select("request_id", "ticker", "s", "n"))
+    new = priced.groupBy("request_id", "ticker").agg(F.sum(round_whole("value")).alias("s"),
+                                                     F.count(F.lit(1)).alias("n"))
+    return (held.unionByName(new).groupBy("request_id", "ticker")
+            .agg(F.coalesce(F.sum("s"), F.lit(0.0)).alias("value"),
+                 F.sum("n").cast("bigint").alias("n_lots")))

@@ -119,9 +119,18 @@ SELECT client_id, ticker, units, market_value, sentiment, ss_rank, trend, volati
 FROM labelled"""
 
 
+def advice_sides(t, as_of: dt.date | None = None):
+    """Valid requests, labelled lots and the day's quoted tickers, for advice aggregates."""
+    ok = rq.ok_requests(_status(t))
+    labelled = adv.labelled_lots_full(t.holdings, t.sentiment, t.forecasts)
+    return ok, labelled, adv.quoted_tickers(t.quotes, as_of or DEFAULT_AS_OF)
+
+
 def advised_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct tickers in each valid request's advice."""
-    return adv.advised_tickers(advice_frame(tables(spark, tables_dir)))
+    t = tables(spark, tables_dir)
+    ok, labelled, quoted = advice_sides(t)
+    return adv.advised_pairs(ok, t.recommendations, labelled, quoted, "request_id")
 
 
 ADVISED_TICKERS_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + """
@@ -130,7 +139,9 @@ SELECT DISTINCT request_id, ticker FROM adv"""
 
 def advice_action_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice rows and requests per origin and action."""
-    return adv.action_mix(advice_frame(tables(spark, tables_dir)))
+    t = tables(spark, tables_dir)
+    ok, labelled, quoted = advice_sides(t)
+    return adv.action_mix_from_sides(ok, t.recommendations, labelled, quoted)
 
 
 ADVICE_ACTION_MIX_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + """

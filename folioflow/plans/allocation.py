@@ -125,7 +125,7 @@ SELECT request_id, origin, ticker, units, unit_price, market_value FROM target""
 def target_aum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projected assets under management per valid request."""
     a = _Allocation(spark, tables_dir)
-    return al.target_aum(a.ok, a.target())
+    return al.target_aum_from_parts(a.ok, a.t.holdings, a.priced())
 
 
 TARGET_AUM_SQL = "WITH " + BUYS_CTE + """
@@ -134,7 +134,8 @@ SELECT request_id, target_aum FROM taum"""
 
 def ticker_exposure_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target value and lot count per valid request and ticker."""
-    return al.exposure_value(_Allocation(spark, tables_dir).target(), "request_id")
+    a = _Allocation(spark, tables_dir)
+    return al.exposure_target_from_parts(a.ok, a.t.holdings, a.priced())
 
 
 TICKER_EXPOSURE_TARGET_SQL = "WITH " + BUYS_CTE + """
@@ -146,7 +147,7 @@ def aum_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current and projected AUM per valid request, and the change."""
     a = _Allocation(spark, tables_dir)
     cur = cl.current_aum(cl.current_lots(a.t.holdings, a.t.client_profiles))
-    return al.aum_change(a.ok, cur, al.target_aum(a.ok, a.target()))
+    return al.aum_change(a.ok, cur, al.target_aum_from_parts(a.ok, a.t.holdings, a.priced()))
 
 
 AUM_CHANGE_SQL = "WITH " + BUYS_CTE + """,

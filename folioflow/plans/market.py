@@ -10,7 +10,8 @@ from ..operators import quotes as qt
 from ..operators import series as sr
 from ..operators import sketches as sk
 from ..operators import ticks as tk
-from .advice import advice_frame
+from ..operators import advice as adv
+from .advice import advice_frame, advice_sides
 from .common import DEFAULT_AS_OF, advice_ctes, sql_date, tables, written
 
 # Two trading weeks ending on the advice date.
@@ -53,7 +54,9 @@ def ticker_history(spark: SparkSession, tables_dir: str,
                    as_of: dt.date | None = None) -> DataFrame:
     """Recent history of each advised ticker that has a forecast series, per horizon."""
     t = tables(spark, tables_dir)
-    return sr.ticker_history(advice_frame(t, as_of), t.price_history, t.forecast_series)
+    ok, labelled, quoted = advice_sides(t, as_of)
+    pairs = adv.advised_pairs(ok, t.recommendations, labelled, quoted, "months")
+    return sr.ticker_history(pairs, t.price_history, t.forecast_series)
 
 
 TICKER_HISTORY_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + """,
