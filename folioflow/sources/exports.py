@@ -91,7 +91,7 @@ def drop_first_data_line(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"))
     firsts = (numbered.where(F.col("_block") == 0)
               .groupBy("_file").agg(F.min("_row").alias("_row")))
-    return (numbered.join(F.broadcast(firsts), ["_file", "_row"], "left_anti")
+    return (numbered.join(firsts, ["_file", "_row"], "left_anti")
             .select(*[_q(c) for c in cols]))
 
 

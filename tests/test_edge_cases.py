@@ -215,3 +215,13 @@ def test_quote_window_and_client_filter(spark):
     prev, today = quote_window(F.col("d"))
     assert df.select(prev, today).first() == ("2024-02-29", "2024-03-01")
     assert cl.for_client(df, "C1").count() == 1
+
+
+def test_split_cash_is_within_half_a_cent_per_buy_of_the_amount(spark, sf0001):
+    from folioflow.plans.allocation import _Allocation
+
+    a = _Allocation(spark, sf0001)
+    rows = a.split.join(a.ok.select("request_id", "amount"), "request_id").collect()
+    assert rows
+    for r in rows:
+        assert abs(r.cash_per_buy * r.n_buys - r.amount) <= 0.005 * r.n_buys + 1e-9

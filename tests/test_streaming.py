@@ -15,7 +15,8 @@ from folioflow.streaming import closes
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda row: tuple((v is None, v if v is not None else 0) for v in row))
 
 
 def _split_copy(spark, src, column):
@@ -64,3 +65,23 @@ def test_streamed_advice_resumes_without_losing_or_repeating(spark, sf0001):
     statuses = streamed_advice.read_statuses(spark, out)
     assert statuses.count() == statuses.select("request_id").distinct().count() == \
         read_table(spark, sf0001, "requests").count()
+
+
+def test_quote_board_stream_resumes_and_equals_the_batch_board(spark, sf0001):
+    from folioflow.operators.quotes import quote_board
+    from folioflow.plans.common import DEFAULT_AS_OF
+    from folioflow.streaming import board
+
+    folder, second_half = _split_copy(spark, sf0001, "received_at")
+    out = tempfile.mkdtemp(prefix="board-")
+    board.stream_quote_board(spark, folder, folder=out)
+    second_half()
+    final = board.stream_quote_board(spark, folder, folder=out)
+    import datetime as dt
+
+    day = DEFAULT_AS_OF - dt.timedelta(days=1)
+    ticks = read_table(spark, sf0001, "quote_ticks")
+    closes_day = (tk.daily_closes(tk.valid_ticks(ticks)).where(F.col("trade_date") == F.lit(day))
+                  .select("ticker", "close_price"))
+    expected = quote_board(advice_frame(tables(spark, sf0001)), closes_day)
+    assert _rows(final) == _rows(expected.select(final.columns))
