@@ -121,3 +121,17 @@ def quote_snapshot(wide: DataFrame, date_col: str = "quote_date") -> DataFrame:
     tickers = [c for c in wide.columns if c != date_col]
     return (first.select(*[_q(c).cast("double").alias(c) for c in tickers])
             .unpivot([], [_q(c) for c in tickers], "ticker", "market_price"))
+
+
+def load_wide_series(spark: SparkSession, path: str, out: str, skip_first_line: bool,
+                     partition_by: str = "ticker") -> DataFrame:
+    """Load a wide per-ticker export into a long table at ``out``, partitioned by
+    ``partition_by`` (``ticker`` or ``price_date``), and return the written table.
+
+    Rows are shuffled on the partition column first, so each writer task owns
+    whole partitions and the table gets one file per partition value.
+    """
+    long = read_wide_series(spark, path, skip_first_line)
+    long.repartition(partition_by).write.partitionBy(partition_by).parquet(out)
+    return (spark.read.schema(long.schema).parquet(out)
+            .select("ticker", "price_date", "price"))
