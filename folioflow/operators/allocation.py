@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import horizon_price, round_cents, round_whole, sum_or_zero
+from ..functions.money import horizon_price, round_cents, round_whole, safe_divide
 from .advice import matched_recommendations
 from .ordering import first_per_key
 
@@ -62,7 +62,7 @@ def priced_buys(buys: DataFrame, split: DataFrame, forecasts: DataFrame) -> Data
     joined = (buys.join(split.select("request_id", F.col("cash_per_buy").alias("cash")),
                         "request_id")
               .join(first, "ticker", "left"))
-    raw = F.when(F.col("unit_price") != 0, F.col("cash") / F.col("unit_price"))
+    raw = safe_divide("cash", "unit_price")
     return (joined.withColumn("raw_units", raw)
             .select("request_id", "ticker", "cash", "unit_price", "raw_units",
                     round_cents("raw_units").alias("units"),
@@ -107,11 +107,6 @@ def buy_demand(priced: DataFrame) -> DataFrame:
         F.sum("raw_units").alias("total_units"))
 
 
-def exposure_value(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key, "ticker").agg(sum_or_zero("market_value").alias("value"),
-                                         F.count(F.lit(1)).alias("n_lots"))
-
-
 def _held_by(holdings: DataFrame, keys: list[str]) -> DataFrame:
     """Rounded lot value sum and lot count of every client's holdings per ``keys``."""
     return holdings.groupBy(*keys).agg(F.sum(round_whole("market_value")).alias("s"),

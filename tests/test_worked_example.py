@@ -104,3 +104,22 @@ def test_a_batch_equals_requests_run_one_by_one(t):
     together = advice(ok)
     single = sorted(row for rid in (1, 2, 5) for row in advice(ok.where(F.col("request_id") == rid)))
     assert together == single
+
+
+def test_aggregates_over_advice_rows_equal_the_per_client_forms(spark, sf0001):
+    from folioflow.plans.advice import advice_frame, advice_sides
+    from folioflow.plans.common import tables
+
+    t = tables(spark, sf0001)
+    rows = advice_frame(t)
+    ok, labelled, quoted = advice_sides(t)
+
+    def srt(df):
+        return sorted((tuple(r) for r in df.collect()),
+                      key=lambda x: tuple((v is None, v if v is not None else 0) for v in x))
+
+    assert srt(adv.action_mix(rows)) == srt(
+        adv.action_mix_from_sides(ok, t.recommendations, labelled, quoted).select(
+            "origin", "action", "n_rows", "n_requests"))
+    assert srt(adv.advised_tickers(rows)) == srt(
+        adv.advised_pairs(ok, t.recommendations, labelled, quoted, "request_id"))
