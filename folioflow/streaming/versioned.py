@@ -32,9 +32,8 @@ def read_latest(spark: SparkSession, root: str, schema: StructType,
     """The newest version of every key: one row per key."""
     versions = _read_versions(spark, root, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max(F.struct("batch_id", *values)).alias("_v")
-    return (versions.groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    # A batch writes each key at most once, so batch ids order a key's versions.
+    return versions.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
 def read_last_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
