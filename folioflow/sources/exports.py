@@ -13,9 +13,11 @@ quoted (``"`` doubles a quote) but may not span lines.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .tables import SCHEMAS
 
@@ -74,42 +76,61 @@ def read_forecasts_csv(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_header(_csv(spark, path), FORECAST_NAMES, SCHEMAS["forecasts"])
 
 
-def drop_first_data_line(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV rows without each file's first data line, whatever it holds.
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    """The names on a CSV export's header line, exactly as written.
+
+    Only the first line of the first file is read.
+    """
+    line = spark.read.text(path).first()
+    return next(csv.reader([line[0]])) if line else []
+
+
+def _positional(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Every data line of a headed CSV as string columns ``_c0 .. _c<width-1>``."""
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
+def drop_first_data_line(raw: DataFrame) -> DataFrame:
+    """The rows of a headed CSV scan without each file's first data line.
 
     The reader drops the header only from the split at the start of a file, so
     a file's first data line is the first row that split yields.  Rows are
     numbered as they are scanned; for each file the least number among rows of
     its first split marks that line, which is then removed with an anti join.
     """
-    raw = _csv(spark, path)
     cols = raw.columns
     numbered = raw.select(
-        *[_q(c) for c in cols],
+        *cols,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"))
     firsts = (numbered.where(F.col("_block") == 0)
               .groupBy("_file").agg(F.min("_row").alias("_row")))
-    return (numbered.join(firsts, ["_file", "_row"], "left_anti")
-            .select(*[_q(c) for c in cols]))
+    return numbered.join(firsts, ["_file", "_row"], "left_anti").select(*cols)
 
 
-def unpivot_wide(wide: DataFrame, date_col: str = "Date",
-                 date_name: str = "price_date", value_name: str = "price") -> DataFrame:
-    """One row per date and ticker column; empty cells give NULL values."""
-    tickers = [c for c in wide.columns if c != date_col]
-    typed = wide.select(
-        _q(date_col).try_cast("date").alias(date_name),
-        *[F.when(_q(c) != "", _q(c)).try_cast("double").alias(c) for c in tickers])
-    return (typed.unpivot([date_name], [_q(c) for c in tickers], "ticker", value_name)
-            .select("ticker", date_name, value_name))
+def read_wide_series(spark: SparkSession, path: str, skip_first_line: bool,
+                     date_name: str = "Date") -> DataFrame:
+    """A wide per-ticker export as (ticker, price_date, price).
 
-
-def read_wide_series(spark: SparkSession, path: str, skip_first_line: bool) -> DataFrame:
-    """A wide per-ticker export as (ticker, price_date, price)."""
-    wide = drop_first_data_line(spark, path) if skip_first_line else _csv(spark, path)
-    return unpivot_wide(wide)
+    Columns are bound by position to the header's names as written, so
+    tickers that differ only in case or spacing stay separate.  Every line
+    gives one row per ticker column; an empty cell gives a NULL price.
+    """
+    names = header_names(spark, path)
+    raw = _positional(spark, path, len(names))
+    lines = drop_first_data_line(raw) if skip_first_line else raw
+    date_at = names.index(date_name)
+    cells = F.array(*[F.struct(F.lit(n).alias("ticker"), F.col(f"_c{i}").alias("cell"))
+                      for i, n in enumerate(names) if i != date_at])
+    return (lines.select(F.col(f"_c{date_at}").try_cast("date").alias("price_date"),
+                         F.explode(cells).alias("c"))
+            .select(F.col("c.ticker").alias("ticker"), "price_date",
+                    F.when(F.col("c.cell") != "", F.col("c.cell")).try_cast("double")
+                    .alias("price")))
 
 
 def quote_snapshot(wide: DataFrame, date_col: str = "quote_date") -> DataFrame:

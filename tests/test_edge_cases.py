@@ -156,10 +156,11 @@ def test_wide_file_drops_its_first_data_line_only(spark):
     folder = tempfile.mkdtemp(prefix="wide-")
     path = os.path.join(folder, "prices.csv")
     with open(path, "w") as f:
-        f.write("Date,AAA,BRK.B\nDate,AAA,BRK.B\n2024-01-02,1.5,\n2024-01-03,2,3\n")
+        f.write("Date,AAA,BRK.B,aaa\nDate,AAA,BRK.B,aaa\n2024-01-02,1.5,,7\n2024-01-03,2,3,x\n")
     got = sorted(tuple(r) for r in ex.read_wide_series(spark, path, True).collect())
     assert got == [("AAA", dt.date(2024, 1, 2), 1.5), ("AAA", dt.date(2024, 1, 3), 2.0),
-                   ("BRK.B", dt.date(2024, 1, 2), None), ("BRK.B", dt.date(2024, 1, 3), 3.0)]
+                   ("BRK.B", dt.date(2024, 1, 2), None), ("BRK.B", dt.date(2024, 1, 3), 3.0),
+                   ("aaa", dt.date(2024, 1, 2), 7.0), ("aaa", dt.date(2024, 1, 3), None)]
 
 
 def test_headed_csv_binds_columns_by_name_in_any_case(spark):
