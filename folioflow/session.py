@@ -22,9 +22,22 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.files.maxPartitionBytes": "128MB",
+    # Shuffle partitions start at the configured count and are merged at run
+    # time toward this size, so one setting serves small and large inputs.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2,
+                           minimum: int = 8) -> int:
+    """A starting shuffle-partition count for an input of ``input_bytes``.
+
+    Adaptive execution merges small partitions, so erring high is cheap; erring
+    low makes partitions spill.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "folioflow",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
