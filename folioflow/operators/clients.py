@@ -113,3 +113,19 @@ def aum_quantiles(aum: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99
             .select(F.explode("z").alias("z"))
             .select(F.col("z.quantile").cast("double").alias("quantile"),
                     F.col("z.aum").alias("aum")))
+
+
+def mark_to_market(current: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each client's stored AUM beside its lots valued at the day's close.
+
+    ``closes`` has one ``close_price`` per ticker.  A lot is marked at units
+    times that close; lots with no close or no units are counted as unmarked
+    and left out of the marked value.
+    """
+    marked = F.col("units") * F.col("close_price")
+    return (current.join(closes, "ticker", "left")
+            .groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("n_lots"),
+                 sum_or_zero("market_value").alias("stored_aum"),
+                 sum_or_zero(round_whole(marked)).alias("market_aum"),
+                 F.count(F.when(round_whole(marked).isNull(), 1)).alias("n_unmarked")))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clients as ops
-from .common import CURRENT_PORTFOLIO_SQL_BODY, FIRST_PROFILE_CTE, tables, written
+from ..operators.quotes import closes_on
+from .common import (
+    CURRENT_PORTFOLIO_SQL_BODY, DEFAULT_AS_OF, FIRST_PROFILE_CTE, sql_date, tables, written,
+)
 
 
 def current_portfolio(spark: SparkSession, tables_dir: str,
@@ -123,3 +128,24 @@ def approx_aum_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of client AUM."""
     t = tables(spark, tables_dir)
     return ops.aum_quantiles(ops.current_aum(ops.current_lots(t.holdings, t.client_profiles)))
+
+
+def mark_to_market(spark: SparkSession, tables_dir: str,
+                   as_of: dt.date | None = None) -> DataFrame:
+    """Each client's stored AUM and its AUM at the feed's close on the advice date."""
+    t = tables(spark, tables_dir)
+    return ops.mark_to_market(ops.current_lots(t.holdings, t.client_profiles),
+                              closes_on(t.quotes, as_of or DEFAULT_AS_OF))
+
+
+MARK_TO_MARKET_SQL = """
+WITH cur AS (""" + CURRENT_PORTFOLIO_SQL_BODY + """),
+c AS (SELECT ticker, max(close_price) AS close_price FROM quotes
+      WHERE quote_date = """ + sql_date(DEFAULT_AS_OF) + """ GROUP BY ticker),
+m AS (SELECT cur.client_id, cur.market_value,
+             round_even(CASE WHEN isnan(cur.units * c.close_price) THEN NULL
+                             ELSE cur.units * c.close_price END, 0) AS marked
+      FROM cur LEFT JOIN c ON c.ticker = cur.ticker)
+SELECT client_id, count(*) AS n_lots, coalesce(sum(market_value), 0.0) AS stored_aum,
+       coalesce(sum(marked), 0.0) AS market_aum, count(*) FILTER (WHERE marked IS NULL) AS n_unmarked
+FROM m GROUP BY client_id"""
