@@ -37,10 +37,6 @@ def sql_round_whole(x: str) -> str:
     return f"round_even({sql_nan_null(x)}, 0)"
 
 
-def sql_round_cents(x: str) -> str:
-    return f"(round_even(({x}) * 100, 0) / 100)"
-
-
 def sql_horizon(months: str, d30: str, d90: str, d180: str) -> str:
     return (f"(CASE WHEN {months} = 1 THEN {d30} WHEN {months} = 3 THEN {d90} "
             f"WHEN {months} = 6 THEN {d180} END)")

@@ -39,13 +39,19 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 128 * 1024 *
 
 
 def build_session(master: str | None = None, app_name: str = "folioflow",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings applied."""
+    """Return a session with the recommended settings applied.
+
+    ``shuffle_partitions`` sets the starting shuffle width directly;
+    otherwise ``input_bytes``, the size of the largest input, sizes it.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if not shuffle_partitions and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
