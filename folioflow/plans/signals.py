@@ -10,8 +10,11 @@ from .common import tables
 
 
 def forecast_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each ticker's price today and 30, 90 and 180 days ahead, from its recent trend."""
-    return sg.forecast_prices(tables(spark, tables_dir).price_history)
+    """Each ticker's price today and 30, 90 and 180 days ahead, from its recent trend,
+    with its volatility class: a forecasts table built from price history."""
+    history = tables(spark, tables_dir).price_history
+    classes = sg.volatility_classes(history).select("ticker", "volatility")
+    return sg.forecast_prices(history).join(classes, "ticker", "left")
 
 
 def forecast_series_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
