@@ -1,6 +1,7 @@
 """Run one job from the command line and save its result.
 
-    spark-submit -m folioflow.cli advice_table --tables /data/book --out /data/out/advice
+    spark-submit --py-files folioflow.zip folioflow/cli.py advice_table \
+        --tables /data/book --out /data/out/advice
     python -m folioflow.cli --list
 
 Every public function of the ``plans`` modules and the ``stream_*`` functions
@@ -14,9 +15,9 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from .plans import advice, allocation, checks, market, portfolio, signals
-from .streaming import advice as streamed_advice
-from .streaming import board, closes
+from folioflow.plans import advice, allocation, checks, market, portfolio, signals
+from folioflow.streaming import advice as streamed_advice
+from folioflow.streaming import board, closes
 
 _MODULES = (portfolio, advice, allocation, market, checks, signals)
 _STREAMS = (closes.stream_daily_closes, board.stream_quote_board,
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out")
-    from .session import build_session
+    from folioflow.session import build_session
 
     spark = build_session(master=args.master)
     registry[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
