@@ -25,3 +25,8 @@ def hold_or_sell(trend: Column, rank: Column) -> Column:
 
 def is_valid_horizon(months: Column) -> Column:
     return months.isin(*HORIZONS)
+
+
+def is_falling(trend: Column) -> Column:
+    """True exactly when the trend is ``Down``; a missing or other trend is not falling."""
+    return F.coalesce(trend == "Down", F.lit(False))

@@ -21,6 +21,12 @@ ADVICE_COLUMNS = ["request_id", "origin", "ticker", "trend", "predicted_price",
                   "volatility", "sentiment", "action"]
 
 
+def default_sentiment(df: DataFrame) -> DataFrame:
+    """Missing sentiment text becomes Neutral and a missing rank 2, each on its own."""
+    return (df.withColumn("sentiment", F.coalesce("sentiment", F.lit("Neutral")))
+            .withColumn("ss_rank", F.coalesce("ss_rank", F.lit(2))))
+
+
 def labelled_lots_full(holdings: DataFrame, sentiment: DataFrame,
                        forecasts: DataFrame) -> DataFrame:
     """Every lot with a ticker, joined to all its sentiment rows (kept if none)
@@ -34,9 +40,7 @@ def labelled_lots_full(holdings: DataFrame, sentiment: DataFrame,
                           "day_0", "day_30", "day_90", "day_180")
     lots = holdings.where(F.col("ticker").isNotNull()).select(
         "client_id", "ticker", "units", "market_value")
-    joined = (lots.join(sent, "ticker", "left").join(fc, "ticker", "inner")
-              .withColumn("sentiment", F.coalesce("sentiment", F.lit("Neutral")))
-              .withColumn("ss_rank", F.coalesce("ss_rank", F.lit(2))))
+    joined = default_sentiment(lots.join(sent, "ticker", "left").join(fc, "ticker", "inner"))
     return joined.withColumn("action", hold_or_sell(F.col("trend"), F.col("ss_rank")))
 
 
