@@ -226,3 +226,23 @@ def test_split_cash_is_within_half_a_cent_per_buy_of_the_amount(spark, sf0001):
     assert rows
     for r in rows:
         assert abs(r.cash_per_buy * r.n_buys - r.amount) <= 0.005 * r.n_buys + 1e-9
+
+
+def test_load_wide_series_writes_one_folder_per_ticker(spark):
+    folder = tempfile.mkdtemp(prefix="wide-load-")
+    path = os.path.join(folder, "series.csv")
+    with open(path, "w") as f:
+        f.write("Date,AAA,BBB\n2025-03-15,1,\n2025-03-16,2,5\n")
+    out = os.path.join(folder, "long")
+    got = sorted(tuple(r) for r in ex.load_wide_series(spark, path, out, False).collect())
+    assert got == [("AAA", dt.date(2025, 3, 15), 1.0), ("AAA", dt.date(2025, 3, 16), 2.0),
+                   ("BBB", dt.date(2025, 3, 15), None), ("BBB", dt.date(2025, 3, 16), 5.0)]
+    assert sorted(p for p in os.listdir(out) if p.startswith("ticker=")) == ["ticker=AAA", "ticker=BBB"]
+
+
+def test_quote_snapshot_takes_the_earliest_row(spark):
+    wide = spark.createDataFrame(
+        [(dt.date(2025, 3, 4), 2.0, 9.0), (dt.date(2025, 3, 3), 1.0, None)],
+        "quote_date date, `AAA` double, `B.B` double")
+    got = sorted(tuple(r) for r in ex.quote_snapshot(wide).collect())
+    assert got == [("AAA", 1.0), ("B.B", None)]
