@@ -44,6 +44,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, then list the jobs or run one and save its result."""
     parser = argparse.ArgumentParser(prog="folioflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--tables", help="folder with one <name>.parquet per input table")

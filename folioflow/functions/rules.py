@@ -24,6 +24,7 @@ def hold_or_sell(trend: Column, rank: Column) -> Column:
 
 
 def is_valid_horizon(months: Column) -> Column:
+    """True for a horizon of 1, 3 or 6 months."""
     return months.isin(*HORIZONS)
 
 

@@ -45,6 +45,7 @@ def labelled_lots_full(holdings: DataFrame, sentiment: DataFrame,
 
 
 def labelled_lots(holdings: DataFrame, sentiment: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Every held lot labelled Hold or Sell, with the inputs of its label."""
     return labelled_lots_full(holdings, sentiment, forecasts).select(
         "client_id", "ticker", "units", "market_value", "sentiment", "ss_rank",
         "trend", "volatility", "day_0", "action")
@@ -55,7 +56,7 @@ def matched_recommendations(requests: DataFrame, recommendations: DataFrame) ->
 
     ``requests`` needs request_id, client_id, resolved_risk and months.  The
     price is the horizon's column of the recommendation row; the action is the
-    stored buy flag, unchanged.  Keeps ``months`` and ``buy_flag``.
+    stored buy flag, unchanged, as ``action``.  Keeps ``months``.
     """
     reco = recommendations.select(
         "client_id", "ticker", "trend_180", "day_30", "day_90", "day_180",
@@ -101,10 +102,12 @@ def filter_quoted(advice: DataFrame, quotes: DataFrame, as_of: dt.date) -> DataF
 
 
 def advised_tickers(advice: DataFrame) -> DataFrame:
+    """Distinct (request_id, ticker) of materialised advice rows."""
     return advice.select("request_id", "ticker").distinct()
 
 
 def action_mix(advice: DataFrame) -> DataFrame:
+    """Rows and distinct requests per origin and action of materialised advice rows."""
     return advice.groupBy("origin", "action").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("request_id").alias("n_requests"))
@@ -130,8 +133,7 @@ def unpriced_lots(current: DataFrame, forecasts: DataFrame) -> DataFrame:
                 sum_or_zero("market_value").alias("value")))
 
 
-def _quoted_sides(ok: DataFrame, recommendations: DataFrame, labelled: DataFrame,
-                  quoted: DataFrame | None):
+def _quoted_sides(recommendations: DataFrame, labelled: DataFrame, quoted: DataFrame | None):
     """Recommendation and labelled-lot rows, quote-filtered, keyed for joining to requests."""
     reco = recommendations.select("client_id", F.col("volatility").alias("resolved_risk"),
                                   "ticker", F.col("buy_flag").alias("action"))
@@ -150,7 +152,7 @@ def advised_pairs(ok: DataFrame, recommendations: DataFrame, labelled: DataFrame
     reduced to distinct tickers per client (and class) before it meets the
     requests, so a client's repeated lots and repeated requests never multiply.
     """
-    reco, lots = _quoted_sides(ok, recommendations, labelled, quoted)
+    reco, lots = _quoted_sides(recommendations, labelled, quoted)
     req = ok.select("client_id", "resolved_risk", key).distinct()
     from_reco = (reco.select("client_id", "resolved_risk", "ticker").distinct()
                  .join(req, ["client_id", "resolved_risk"]).select(key, "ticker"))
@@ -167,7 +169,7 @@ def action_mix_from_sides(ok: DataFrame, recommendations: DataFrame, labelled: D
     Rows are counted per client (and class) and action first; each request then
     adds its client's counts, and is counted once per action it receives.
     """
-    reco, lots = _quoted_sides(ok, recommendations, labelled, quoted)
+    reco, lots = _quoted_sides(recommendations, labelled, quoted)
     req = ok.select("request_id", "client_id", "resolved_risk")
     reco_counts = (reco.groupBy("client_id", "resolved_risk", "action")
                    .agg(F.count(F.lit(1)).alias("n"))

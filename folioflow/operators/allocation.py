@@ -89,6 +89,7 @@ def target_aum(ok: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def aum_change(ok: DataFrame, current_aum: DataFrame, target: DataFrame) -> DataFrame:
+    """Current and target AUM per valid request and the change between them (0.0 without lots)."""
     cur = current_aum.select("client_id", F.col("aum").alias("current_aum"))
     return (ok.select("request_id", "client_id").join(cur, "client_id", "left")
             .join(target, "request_id")

@@ -106,6 +106,7 @@ def ok_requests(status: DataFrame) -> DataFrame:
 
 
 def status_summary(status: DataFrame) -> DataFrame:
+    """Requests per status, and how many of them come from clients holding lots."""
     return status.groupBy("status").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("has_holdings"), 1)).alias("n_with_holdings"))

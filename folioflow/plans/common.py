@@ -16,6 +16,7 @@ DEFAULT_AS_OF = dt.date(2025, 3, 14)
 
 
 def tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """The input tables under ``tables_dir``, scanned lazily."""
     return load_tables(spark, tables_dir)
 
 
@@ -26,18 +27,22 @@ def written(df: DataFrame, name: str, path: str | None = None,
 
 
 def sql_date(d: dt.date) -> str:
+    """A DuckDB date literal."""
     return f"DATE '{d.isoformat()}'"
 
 
 def sql_nan_null(x: str) -> str:
+    """DuckDB expression turning NaN into NULL."""
     return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
 
 
 def sql_round_whole(x: str) -> str:
+    """DuckDB expression rounding to whole units, ties to even, NaN to NULL."""
     return f"round_even({sql_nan_null(x)}, 0)"
 
 
 def sql_horizon(months: str, d30: str, d90: str, d180: str) -> str:
+    """DuckDB expression picking the 30, 90 or 180-day price for 1, 3 or 6 months."""
     return (f"(CASE WHEN {months} = 1 THEN {d30} WHEN {months} = 3 THEN {d90} "
             f"WHEN {months} = 6 THEN {d180} END)")
 

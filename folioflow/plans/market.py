@@ -234,7 +234,7 @@ def approx_holders_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame
     """Approximate distinct holders per ticker."""
     return sk.approx_holders(tables(spark, tables_dir).holdings)
 
-QUOTE_BOARD_FROM_TICKS_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + ",\ncl AS (" + DAILY_CLOSES_SQL.replace("WITH ", "WITH ", 1) + """)
+QUOTE_BOARD_FROM_TICKS_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + ",\ncl AS (" + DAILY_CLOSES_SQL + """)
 SELECT a.request_id, a.ticker, a.trend,
        round_even(cl.close_price * 100, 0) / 100 AS previous_close,
        coalesce(a.trend = 'Down', false) AS is_down

@@ -65,14 +65,17 @@ def bind_by_header(raw: DataFrame, names: dict[str, list[str]], schema: StructTy
 
 
 def read_recommendations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The recommendations export (display names such as ``Buy/Not``) as the typed table."""
     return bind_by_header(_csv(spark, path), RECOMMENDATION_NAMES, SCHEMAS["recommendations"])
 
 
 def read_sentiment_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The sentiment export as the typed table."""
     return bind_by_header(_csv(spark, path), SENTIMENT_NAMES, SCHEMAS["sentiment"])
 
 
 def read_forecasts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The forecast export as the typed table; ``Volatile`` and ``volatile`` both load ``volatility``."""
     return bind_by_header(_csv(spark, path), FORECAST_NAMES, SCHEMAS["forecasts"])
 
 

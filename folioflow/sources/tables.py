@@ -59,6 +59,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -103,4 +104,5 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
+    """Lazily scanned input tables under ``root``."""
     return Tables(spark, root)
