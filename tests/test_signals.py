@@ -11,9 +11,10 @@ from folioflow.operators import signals as sg
 from folioflow.sources.tables import SCHEMAS, read_table
 
 
-@pytest.fixture(scope="module")
-def t(spark, sf0001):
-    return {n: read_table(spark, sf0001, n) for n in
+@pytest.fixture(scope="module", params=["sf0001", "odd"])
+def t(spark, request):
+    folder = request.getfixturevalue(request.param)
+    return {n: read_table(spark, folder, n) for n in
             ("price_history", "sentiment", "forecasts", "recommendations", "client_profiles",
              "holdings")}
 
