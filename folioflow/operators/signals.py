@@ -48,12 +48,12 @@ def trend_fit(price_history: DataFrame, days: int = FIT_DAYS) -> DataFrame:
     sums = recent.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
-        F.max(F.struct("price_date", "price")).alias("_last"))
+        F.max("price_date").alias("last_date"),
+        F.max_by("price", "price_date").alias("last_price"))
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den) \
         .otherwise(F.lit(0.0))
-    return sums.select("ticker", F.col("_last.price_date").alias("last_date"),
-                       F.col("_last.price").alias("last_price"), slope.alias("slope"), "n")
+    return sums.select("ticker", "last_date", "last_price", slope.alias("slope"), "n")
 
 
 def forecast_prices(price_history: DataFrame, days: int = FIT_DAYS) -> DataFrame:
