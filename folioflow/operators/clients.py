@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import nan_to_null, round_whole, sum_or_zero
 from ..functions.keys import time_then_int_nulls_last
+from .allocation import first_forecast_per_ticker
 from .ordering import global_position
 
 
@@ -129,3 +130,21 @@ def mark_to_market(current: DataFrame, closes: DataFrame) -> DataFrame:
                  sum_or_zero("market_value").alias("stored_aum"),
                  sum_or_zero(round_whole(marked)).alias("market_aum"),
                  F.count(F.when(round_whole(marked).isNull(), 1)).alias("n_unmarked")))
+
+
+def risk_mismatch(current: DataFrame, profiles: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per client with a known class (1-3) and lots: how much it holds in tickers
+    whose volatility class is more aggressive (a lower number) than its profile.
+
+    A ticker's class is that of its first forecast row; lots of tickers with no
+    known class count toward the AUM but never as mismatched.
+    """
+    prof = (first_profiles(profiles).where(F.col("risk_profile").isin(1, 2, 3))
+            .select("client_id", "risk_profile"))
+    classes = first_forecast_per_ticker(forecasts).select("ticker", "volatility")
+    lots = current.join(prof, "client_id").join(classes, "ticker", "left")
+    bad = F.col("volatility").isin(1, 2, 3) & (F.col("volatility") < F.col("risk_profile"))
+    return lots.groupBy("client_id", "risk_profile").agg(
+        F.count(F.lit(1)).alias("n_lots"), sum_or_zero("market_value").alias("aum"),
+        F.count(F.when(bad, 1)).alias("n_mismatched"),
+        sum_or_zero(F.when(bad, F.col("market_value"))).alias("mismatched_value"))

@@ -149,3 +149,29 @@ m AS (SELECT cur.client_id, cur.market_value,
 SELECT client_id, count(*) AS n_lots, coalesce(sum(market_value), 0.0) AS stored_aum,
        coalesce(sum(marked), 0.0) AS market_aum, count(*) FILTER (WHERE marked IS NULL) AS n_unmarked
 FROM m GROUP BY client_id"""
+
+
+def risk_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value each client holds in tickers more aggressive than its risk profile."""
+    t = tables(spark, tables_dir)
+    return ops.risk_mismatch(ops.current_lots(t.holdings, t.client_profiles),
+                             t.client_profiles, t.forecasts)
+
+
+RISK_MISMATCH_SQL = "WITH " + FIRST_PROFILE_CTE + """,
+cur AS (""" + CURRENT_PORTFOLIO_SQL_BODY + """),
+ff AS (
+  SELECT ticker, volatility FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY
+      day_0 ASC NULLS FIRST, day_30 ASC NULLS FIRST, day_90 ASC NULLS FIRST,
+      day_180 ASC NULLS FIRST, trend_180 ASC NULLS FIRST, volatility ASC NULLS FIRST) AS rn
+    FROM forecasts) WHERE rn = 1),
+x AS (
+  SELECT c.client_id, fp.risk_profile, c.market_value,
+         coalesce(ff.volatility IN (1, 2, 3) AND ff.volatility < fp.risk_profile, false) AS bad
+  FROM cur c JOIN fp ON fp.client_id = c.client_id LEFT JOIN ff ON ff.ticker = c.ticker
+  WHERE fp.risk_profile IN (1, 2, 3))
+SELECT client_id, risk_profile, count(*) AS n_lots, coalesce(sum(market_value), 0.0) AS aum,
+       count(*) FILTER (WHERE bad) AS n_mismatched,
+       coalesce(sum(market_value) FILTER (WHERE bad), 0.0) AS mismatched_value
+FROM x GROUP BY client_id, risk_profile"""
