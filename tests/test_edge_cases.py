@@ -246,3 +246,24 @@ def test_quote_snapshot_takes_the_earliest_row(spark):
         "quote_date date, `AAA` double, `B.B` double")
     got = sorted(tuple(r) for r in ex.quote_snapshot(wide).collect())
     assert got == [("AAA", 1.0), ("B.B", None)]
+
+
+def test_first_data_line_is_dropped_once_per_file_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="wide-split-")
+    d0 = dt.date(2020, 1, 1)
+    for part, (start, n) in enumerate([(0, 400), (400, 300)]):
+        with open(os.path.join(folder, f"part-{part}.csv"), "w") as f:
+            f.write("Date,AAA,BBB\n")
+            for i in range(start, start + n):
+                f.write(f"{d0 + dt.timedelta(days=i)},{i}.5,{i}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = ex.read_wide_series(spark, folder, True).where(F.col("ticker") == "AAA").collect()
+        splits = ex._positional(spark, folder, 3).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert splits > 4
+    dates = sorted(r.price_date for r in rows)
+    expected = sorted(d0 + dt.timedelta(days=i) for i in list(range(1, 400)) + list(range(401, 700)))
+    assert dates == expected
