@@ -56,6 +56,8 @@ def build_session(master: str | None = None, app_name: str = "folioflow",
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    # No web UI unless asked for through ``extra``.
+    conf["spark.ui.enabled"] = "false"
     if not shuffle_partitions and input_bytes:
         shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
