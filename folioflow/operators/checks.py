@@ -39,7 +39,7 @@ def tick_faults(ticks: DataFrame) -> DataFrame:
               .when(p <= 0, "price_not_positive")
               .when(t.isNull() | (t == "") | (t != F.upper(_trimmed(t))), "ticker_not_normalized")
               .when(F.col("received_at") < F.col("ts"), "received_before_ts"))
-    return (dedup_ticks(ticks)
+    return (dedup_ticks(ticks.select("tick_id", "ticker", "ts", "price", "received_at"))
             .select("tick_id", "ticker", "ts", "price", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
