@@ -20,10 +20,12 @@ def tables(spark: SparkSession, tables_dir: str) -> Tables:
     return load_tables(spark, tables_dir)
 
 
-def written(df: DataFrame, name: str, path: str | None = None,
-            partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a table (a new folder unless ``path`` is given) and return it."""
-    return write_snapshot(df, path or run_folder(df.sparkSession, name), partition_by)
+def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as the newest snapshot of a table and return it.
+
+    The table lives at ``path``, or in a new folder under the work root.
+    """
+    return write_snapshot(df, path or run_folder(df.sparkSession, name))
 
 
 def sql_date(d: dt.date) -> str:

@@ -1,25 +1,32 @@
 """Writers for result tables.
 
-Results are plain Parquet tables.  ``write_snapshot`` replaces the table at a
-path; ``stage`` writes an intermediate result under the shared work folder and
-reads it back, which cuts the lineage so that a lost executor only recomputes
-from the staged files.
+Writers never remove what is already at a path.  ``write_snapshot`` adds a
+new version of a table and returns the newest version, which is what
+"replacing the snapshot" means to its readers; older versions stay until
+whoever owns the folder drops them.  ``stage`` writes an intermediate result
+under the shared work folder and reads it back, which cuts the lineage so
+that a lost executor only recomputes from the staged files.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 
 from ..session import run_folder
+from ..streaming import versioned
+
+
+def write_snapshot(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the newest snapshot of the table at ``root`` and return it."""
+    versioned.write_batch(df, root, time.time_ns())
+    return read_snapshot(df.sparkSession, root, df)
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the new snapshot at ``path`` (replacing it) and return it re-read."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+def read_snapshot(spark, root: str, like: DataFrame) -> DataFrame:
+    """The newest snapshot at ``root``, with the columns of ``like``."""
+    return versioned.read_last_batch(spark, root, like.schema)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -1,30 +1,41 @@
-"""A keyed result table fed by micro-batches.
+"""A result table fed batch by batch, written append-only.
 
-Each micro-batch writes the new versions of the keys it changed into its own
-folder, ``batch_id=<n>``.  Writing that folder in overwrite mode makes a
-replayed batch (after a failure, on restart from the checkpoint) idempotent.
-Readers take, per key, the row of the highest batch id: an upsert by key.
+Every write goes to a new folder, ``batch_id=<n>/attempt=<id>``, so nothing
+already written is ever removed.  A replayed micro-batch (after a failure, on
+restart from the checkpoint) writes a second attempt with the same rows;
+readers keep one attempt per batch id.  On top of that:
+
+- ``read_latest``: per key, the row of the highest batch id (an upsert by key);
+- ``read_last_batch``: the rows of the highest batch id (a replaced snapshot);
+- ``read_all_batches``: every batch's rows (an append-only table).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as version ``batch_id`` under ``root``."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    """Write one batch's rows as a new attempt of version ``batch_id`` under ``root``."""
+    df.write.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def _read_versions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    """All rows with their batch id, one attempt per batch."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType()),
+                                             StructField("attempt", StringType())])
     try:
-        return spark.read.schema(full).parquet(root)
+        rows = spark.read.schema(full).parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("attempt")
+    # One row per batch id: a bound set by the number of batches written.
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType,

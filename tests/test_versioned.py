@@ -1,0 +1,32 @@
+"""Append-only batch tables: replays count once, newest versions win, nothing is removed."""
+
+import os
+import tempfile
+
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from folioflow.sources.sinks import write_snapshot
+from folioflow.streaming import versioned
+
+SCHEMA = StructType([StructField("k", StringType()), StructField("v", LongType())])
+
+
+def test_replayed_batches_count_once_and_newest_versions_win(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    versioned.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), root, 0)
+    versioned.write_batch(spark.createDataFrame([("a", 2)], SCHEMA), root, 1)
+    versioned.write_batch(spark.createDataFrame([("a", 2)], SCHEMA), root, 1)  # a replay
+    assert sorted(tuple(r) for r in versioned.read_all_batches(spark, root, SCHEMA).collect()) == \
+        [("a", 1), ("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in versioned.read_latest(spark, root, SCHEMA, ["k"]).collect()) == \
+        [("a", 2), ("b", 1)]
+    assert [tuple(r) for r in versioned.read_last_batch(spark, root, SCHEMA).collect()] == [("a", 2)]
+    assert len(os.listdir(os.path.join(root, "batch_id=1"))) == 2
+
+
+def test_a_new_snapshot_replaces_the_old_for_readers_only(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="snapshots-"), "t")
+    write_snapshot(spark.createDataFrame([("a", 1)], SCHEMA), root)
+    newest = write_snapshot(spark.createDataFrame([("b", 2)], SCHEMA), root)
+    assert [tuple(r) for r in newest.collect()] == [("b", 2)]
+    assert len([d for d in os.listdir(root) if d.startswith("batch_id=")]) == 2
