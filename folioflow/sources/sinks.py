@@ -19,9 +19,13 @@ from ..streaming import versioned
 
 
 def write_snapshot(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the newest snapshot of the table at ``root`` and return it."""
-    versioned.write_batch(df, root, time.time_ns())
-    return read_snapshot(df.sparkSession, root, df)
+    """Write ``df`` as the newest snapshot of the table at ``root`` and return it.
+
+    The result is read from the folder just written, so it is this snapshot
+    even if another writer adds a newer one meanwhile.
+    """
+    path = versioned.write_batch(df, root, time.time_ns())
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_snapshot(spark, root: str, like: DataFrame) -> DataFrame:

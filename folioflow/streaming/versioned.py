@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows as a new attempt of version ``batch_id`` under ``root``."""
-    df.write.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one batch's rows as a new attempt of version ``batch_id`` under ``root``.
+
+    Returns the folder written.
+    """
+    path = f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
 
 
 def _read_versions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
