@@ -38,8 +38,13 @@ def _read_versions(spark: SparkSession, root: str, schema: StructType) -> DataFr
         rows = spark.read.schema(full).parquet(root)
     except AnalysisException:
         return spark.createDataFrame([], full).drop("attempt")
-    # One row per batch id: a bound set by the number of batches written.
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    # Attempts of a batch hold the same rows unless one was cut short, so the
+    # fullest attempt is kept.  One row per attempt: a bound set by the number
+    # of writes.
+    sizes = rows.groupBy("batch_id", "attempt").agg(F.count(F.lit(1)).alias("n"))
+    chosen = (sizes.groupBy("batch_id")
+              .agg(F.max(F.struct("n", "attempt")).alias("best"))
+              .select("batch_id", F.col("best.attempt").alias("attempt")))
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 

@@ -30,3 +30,14 @@ def test_a_new_snapshot_replaces_the_old_for_readers_only(spark):
     newest = write_snapshot(spark.createDataFrame([("b", 2)], SCHEMA), root)
     assert [tuple(r) for r in newest.collect()] == [("b", 2)]
     assert len([d for d in os.listdir(root) if d.startswith("batch_id=")]) == 2
+
+
+def test_a_cut_short_attempt_loses_to_the_full_one(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    full = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], SCHEMA)
+    # Made-up partial write: only part of the batch's rows reached the folder.
+    partial = os.path.join(root, "batch_id=0", "attempt=0")
+    full.limit(1).write.parquet(partial)
+    versioned.write_batch(full, root, 0)
+    got = sorted(tuple(r) for r in versioned.read_all_batches(spark, root, SCHEMA).collect())
+    assert got == [("a", 1), ("b", 1), ("c", 1)]
