@@ -85,3 +85,15 @@ def test_quote_board_stream_resumes_and_equals_the_batch_board(spark, sf0001):
                   .select("ticker", "close_price"))
     expected = quote_board(advice_frame(tables(spark, sf0001)), closes_day)
     assert _rows(final) == _rows(expected.select(final.columns))
+
+
+def test_streamed_advice_over_several_batches_in_one_run(spark, sf0001):
+    folder, second_half = _split_copy(spark, sf0001, "submitted_at")
+    second_half()
+    out = tempfile.mkdtemp(prefix="advice-batches-")
+    final = streamed_advice.stream_advice_requests(spark, folder, folder=out,
+                                                   max_files_per_trigger=1)
+    batches = spark.read.parquet(os.path.join(out, "status")).select("batch_id").distinct().count()
+    assert batches >= 2
+    expected = advice_frame(tables(spark, sf0001)).select(final.columns)
+    assert _rows(final) == _rows(expected)
