@@ -8,6 +8,11 @@ readers keep one attempt per batch id.  On top of that:
 - ``read_latest``: per key, the row of the highest batch id (an upsert by key);
 - ``read_last_batch``: the rows of the highest batch id (a replaced snapshot);
 - ``read_all_batches``: every batch's rows (an append-only table).
+
+An upsert table's change log grows with every batch; ``compact`` writes the
+current rows of every key as one more attempt of a finished batch, named
+``compact-<id>``.  ``read_latest`` then starts from the newest compaction and
+lists only the batches after it.
 """
 
 from __future__ import annotations
@@ -30,14 +35,36 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def _read_versions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All rows with their batch id, one attempt per batch."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType()),
+COMPACT_PREFIX = "compact-"
+
+
+def _with_versions(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("batch_id", LongType()),
                                              StructField("attempt", StringType())])
+
+
+def _read_rows(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
     try:
-        rows = spark.read.schema(full).parquet(root)
+        return spark.read.schema(_with_versions(schema)).parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], full).drop("attempt")
+        return None
+
+
+def _newest_compaction(rows: DataFrame) -> int | None:
+    """Batch id of the newest compaction; reads only compaction files' footers."""
+    return (rows.where(F.col("attempt").startswith(COMPACT_PREFIX))
+            .agg(F.max("batch_id")).first()[0])
+
+
+def _read_versions(spark: SparkSession, root: str, schema: StructType,
+                   since: int | None = None) -> DataFrame:
+    """All rows with their batch id, one attempt per batch, from batch ``since`` on."""
+    rows = _read_rows(spark, root, schema)
+    if rows is None:
+        return spark.createDataFrame([], _with_versions(schema)).drop("attempt")
+    if since is not None:
+        # A literal bound on the partition column prunes older batches at listing.
+        rows = rows.where(F.col("batch_id") >= F.lit(since))
     # Attempts of a batch hold the same rows unless one was cut short, so the
     # fullest attempt is kept.  One row per attempt: a bound set by the number
     # of writes.
@@ -51,7 +78,9 @@ def _read_versions(spark: SparkSession, root: str, schema: StructType) -> DataFr
 def read_latest(spark: SparkSession, root: str, schema: StructType,
                 keys: list[str]) -> DataFrame:
     """The newest version of every key: one row per key."""
-    versions = _read_versions(spark, root, schema)
+    rows = _read_rows(spark, root, schema)
+    since = _newest_compaction(rows) if rows is not None else None
+    versions = _read_versions(spark, root, schema, since)
     values = [f.name for f in schema.fields if f.name not in keys]
     # A batch writes each key at most once, so batch ids order a key's versions.
     return versions.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
@@ -67,3 +96,31 @@ def read_last_batch(spark: SparkSession, root: str, schema: StructType) -> DataF
 def read_all_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Every batch's rows: for append-only results."""
     return _read_versions(spark, root, schema).select(schema.fieldNames())
+
+
+def compact(spark: SparkSession, root: str, schema: StructType, keys: list[str]) -> int | None:
+    """Fold an upsert table's change log into one attempt; return its batch id.
+
+    The newest batch may still be in flight, so the compaction covers the
+    batches before it and is written as an attempt of the one just before.
+    A compaction attempt holds every key, a superset of that batch's own rows,
+    so readers keeping the fullest attempt pick it.  Nothing is removed; the
+    older batches are simply no longer listed by ``read_latest``.
+    """
+    rows = _read_rows(spark, root, schema)
+    if rows is None:
+        return None
+    since = _newest_compaction(rows)
+    recent = rows if since is None else rows.where(F.col("batch_id") >= F.lit(since))
+    newest = recent.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest < 1:
+        return None
+    through = newest - 1
+    if since is not None and since >= through:
+        return since
+    versions = _read_versions(spark, root, schema, since).where(F.col("batch_id") <= through)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    current = versions.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+    current.select(schema.fieldNames()).write.parquet(
+        f"{root}/batch_id={through}/attempt={COMPACT_PREFIX}{uuid.uuid4().hex}")
+    return through

@@ -54,6 +54,18 @@ def test_daily_closes_resume_after_restart(spark, scale):
     assert _rows(final) == _rows(expected.select(final.columns))
 
 
+def test_daily_closes_compacted_between_runs_equal_the_batch_closes(spark, sf0001):
+    folder, second_half = _split_copy(spark, sf0001, "received_at")
+    out = tempfile.mkdtemp(prefix="closes-compact-")
+    closes.stream_daily_closes(spark, folder, folder=out)
+    second_half()
+    closes.stream_daily_closes(spark, folder, folder=out)
+    assert closes.compact_closes(spark, f"{out}/table") is not None
+    final = closes.read_closes(spark, f"{out}/table")
+    expected = tk.daily_closes(tk.valid_ticks(read_table(spark, sf0001, "quote_ticks")))
+    assert _rows(final) == _rows(expected.select(final.columns))
+
+
 def test_streamed_advice_resumes_without_losing_or_repeating(spark, sf0001):
     folder, second_half = _split_copy(spark, sf0001, "submitted_at")
     out = tempfile.mkdtemp(prefix="advice-")

@@ -41,3 +41,40 @@ def test_a_cut_short_attempt_loses_to_the_full_one(spark):
     versioned.write_batch(full, root, 0)
     got = sorted(tuple(r) for r in versioned.read_all_batches(spark, root, SCHEMA).collect())
     assert got == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def _latest(spark, root):
+    return sorted((tuple(r) for r in versioned.read_latest(spark, root, SCHEMA, ["k"]).collect()),
+                  key=lambda r: (r[0] is None, r[0] or ""))
+
+
+def test_compaction_keeps_the_newest_versions_and_later_batches_still_win(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="compact-"), "t")
+    versioned.write_batch(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], SCHEMA), root, 0)
+    versioned.write_batch(spark.createDataFrame([("a", 2), (None, 7)], SCHEMA), root, 1)
+    versioned.write_batch(spark.createDataFrame([("b", 3)], SCHEMA), root, 2)
+    before = _latest(spark, root)
+    # The newest batch may still be in flight, so the compaction stands for batch 1.
+    assert versioned.compact(spark, root, SCHEMA, ["k"]) == 1
+    assert _latest(spark, root) == before
+    # Made-up corrupt file in a folded batch: readers that opened batch 0 would fail.
+    bad = os.path.join(root, "batch_id=0", "attempt=corrupt")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-0.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    assert _latest(spark, root) == before
+    versioned.write_batch(spark.createDataFrame([("c", 4)], SCHEMA), root, 3)
+    assert versioned.compact(spark, root, SCHEMA, ["k"]) == 2
+    versioned.write_batch(spark.createDataFrame([("a", 5)], SCHEMA), root, 4)
+    assert _latest(spark, root) == sorted([("a", 5), ("b", 3), ("c", 4), (None, 7)],
+                                          key=lambda r: (r[0] is None, r[0] or ""))
+    # Nothing written before is removed.
+    assert len(os.listdir(os.path.join(root, "batch_id=0"))) == 2
+
+
+def test_compaction_of_a_single_batch_or_no_table_does_nothing(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="compact-"), "t")
+    assert versioned.compact(spark, root, SCHEMA, ["k"]) is None
+    versioned.write_batch(spark.createDataFrame([("a", 1)], SCHEMA), root, 0)
+    assert versioned.compact(spark, root, SCHEMA, ["k"]) is None
+    assert _latest(spark, root) == [("a", 1)]
