@@ -95,7 +95,7 @@ def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
                         at = first - before + match.start()
                         if not first <= at < first + split_bytes or (match.start() == 0 and at):
                             continue
-                        known, read = data[match.start():], 1 << 12
+                        known, read = data[match.start():match.start() + (1 << 12)], 1 << 13
                         while (end := known.find(_END)) < 0 and len(known) < length - at:
                             file.seek(at)  # the header goes on after the split
                             known, read = file.read(read), read * 2
