@@ -28,6 +28,10 @@ class Run:
     n: int
     doc: np.ndarray  # row of each word, relative to ``first``
     hashes: np.ndarray  # 64-bit hash of each word
+    data: np.ndarray  # the texts' bytes
+    offsets: np.ndarray  # where each text starts in them, and the end
+    starts: np.ndarray  # where each word starts
+    ends: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -90,5 +94,6 @@ def runs(column: pa.Array) -> Iterator[Run]:
         up, down = powers(int(_BASE), len(piece) + 1)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[piece] * up[:-1], dtype=np.uint64)])
         hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-        yield Run(first, last - first, np.searchsorted(offsets, starts, "right") - 1, hashes)
+        yield Run(first, last - first, np.searchsorted(offsets, starts, "right") - 1, hashes,
+                  piece, offsets, starts, ends)
         first = last
