@@ -9,7 +9,7 @@ threshold that keeps the estimated number of probes and candidates lowest.  The
 estimate comes from a bounded sample and affects speed alone.
 
 Near copies may come by the thousand, so their pairs are never listed.  Each
-bucket first links its members to one of them; after that, only pairs that would
+bucket first links its members to a few of them; after that, only pairs that would
 join different groups are compared.
 """
 
@@ -103,7 +103,7 @@ def _signed(value: int) -> int:
 
 
 def _links(values: DataFrame, distance: int) -> DataFrame:
-    """Links that connect every group of fingerprints within reach of each other, without listing all pairs."""
+    """Links that connect all ``values(fingerprint, copies)`` within reach of each other, without listing all pairs."""
     spark = values.sparkSession
     sample = [r.fingerprint for r in values.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).collect()]
     plan = plan_parts(np.array(sample, np.int64).view(np.uint64), max(1, values.count()), distance)
@@ -128,9 +128,13 @@ def _links(values: DataFrame, distance: int) -> DataFrame:
                 .drop("at", "flip").withColumnsRenamed({"fingerprint": "a", "root": "root_a"}))
 
     near = f"bit_count(a ^ b) <= {distance}"
-    leaders = index(values).groupBy(*bucket).agg(F.min("fingerprint").alias("b"))
-    stars = staged(probe(values).join(leaders, bucket).filter(f"a != b and {near}").select("a", "b"), "stars")
-    roots = staged(values.join(connected_components(stars).withColumnRenamed("node", "fingerprint"),
+    # The fingerprint of most documents lies in the middle of its near copies; the others catch outliers.
+    leaders = (index(values).groupBy(*bucket)
+               .agg(F.array(F.expr("max_by(fingerprint, struct(copies, fingerprint))"), F.min("fingerprint"),
+                            F.max("fingerprint"), F.expr("min_by(fingerprint, xxhash64(fingerprint))")).alias("b"))
+               .select(*bucket, F.explode(F.array_distinct("b")).alias("b")))
+    stars = staged(probe(values.select("fingerprint")).join(leaders, bucket).filter(f"a != b and {near}").select("a", "b"), "stars")
+    roots = staged(values.select("fingerprint").join(connected_components(stars).withColumnRenamed("node", "fingerprint"),
                                "fingerprint", "left")
                    .select("fingerprint", F.coalesce("root", "fingerprint").alias("root")), "roots")
 
@@ -159,8 +163,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     and ``text`` are read.  An empty table gives an empty table.
     """
     own = staged(fingerprints(documents, shingle), "fingerprints")
-    values = staged(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct_fingerprints")
-    roots = connected_components(_links(values.select("fingerprint"), distance))
+    values = staged(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")),
+                    "distinct_fingerprints")
+    roots = connected_components(_links(values.drop("first"), distance))
     labelled = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint"))
     ids = labelled.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -59,7 +59,7 @@ def test_links_of_random_fingerprints(spark):
                 v ^= 1 << b
             values.add(v)
     values = sorted(values)
-    df = spark.createDataFrame([(simhash._signed(v),) for v in values], "fingerprint long")
+    df = spark.createDataFrame([(simhash._signed(v), 1) for v in values], "fingerprint long, copies long")
     roots = {r.node % 2**64: r.root for r in connected_components(simhash._links(df, 4)).collect()}
     got = [roots.get(v, v) for v in values]
     expected = groups(values, 4)
