@@ -9,7 +9,7 @@ windows without shuffling the others:
    22 words.  Partitions count them in count-min sketches, which Spark adds up.
    A sketch never counts too little.
 2. Windows whose estimate is two documents or more, and only those, are grouped
-   exactly by a 128-bit hash of their words.  No repeated window is lost.
+   exactly by a 96-bit hash of their words.  No repeated window is lost.
 3. Words covered by windows of an earlier document are taken out of the texts.
 
 The merged sketch is a bitmap of ``2 * 2**sketch_bits`` bits, whatever the size
@@ -113,13 +113,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, sketch_bits
             for row, at, words, inside, keys in _windows(batch.column(1), window):
                 hit = _repeated(shared.value, keys, sketch_bits)
                 if hit.any():
-                    a, b = (rolling(words, window, base)[inside[hit]].view(np.int64)
-                            for base in (_FIRST_BASE, _SECOND_BASE))
-                    yield pa.record_batch({"a": a, "b": b, "doc_id": ids[row[hit]], "at": at[hit].astype(np.int32)})
+                    a, b = (rolling(words, window, base)[inside[hit]] for base in (_FIRST_BASE, _SECOND_BASE))
+                    yield pa.record_batch({"a": a.view(np.int64), "b": (b >> np.uint64(32)).astype(np.uint32).view(np.int32), "doc_id": ids[row[hit]], "at": at[hit].astype(np.int32)})
 
-    found = documents.mapInArrow(candidates, "a long, b long, doc_id long, at int")
-    firsts = (found.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").drop("last"))
+    found = documents.mapInArrow(candidates, "a long, b int, doc_id long, at int")
+    firsts = found.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
     repeats = (found.join(firsts, ["a", "b"]).filter("doc_id > first")
                .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
 
