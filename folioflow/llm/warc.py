@@ -27,6 +27,7 @@ from folioflow.session import run_folder
 #: Equal payloads of fewer bytes are stored each time: a revisit record would be as long.
 LEAST_REVISIT_BYTES = 1000
 SPLIT_BYTES = 16 << 20
+MOST_TASKS = 20_000
 _END = b"\r\n\r\n"
 _START = re.compile(rb"(?:\A|(?<=\r\n\r\n))WARC/1\.[01]\r\n")
 _LINES = "\r\n"
@@ -137,7 +138,9 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").filter("length > 0")
     splits = files.select("path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")).alias("first"))
-    records = staged(_candidates(splits.repartition("path", "first"), split_bytes), "record_candidates")
+    # A fixed number of tasks: the rows are few and small, but each stands for a split's bytes.
+    tasks = max(1, min(splits.count(), MOST_TASKS))
+    records = staged(_candidates(splits.repartition(tasks, "path", "first"), split_bytes), "record_candidates")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ExitStack() as files:
@@ -167,7 +170,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
         types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return (_reachable(records).sortWithinPartitions("path", "at").select("path", "at", "next")
+    return (_reachable(records).select("path", "at", "next").repartitionByRange(tasks, "path", "at")
+            .sortWithinPartitions("path", "at")
             .mapInArrow(load, "record_id string, record_type string, url string, refers_to string, "
                               "payload_digest string, payload_bytes long, payload binary"))
 
