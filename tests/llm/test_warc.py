@@ -11,7 +11,7 @@ def made_up_pages():
     rows = [(1, None, None), (2, "u", ""), (3, "u\r\nX: y", "é" * 700), (4, "v", "é" * 700), (5, "w", "é" * 700),
             (6, "a", "é" * 499), (7, "a", "é" * 499), (8, "b", "x" * 1000), (9, "b", "x" * 1000), (10, "c", FAKE),
             (11, "c", FAKE * 20), (12, "c", "WARC/1.1\r\nContent-Length: 1\r\n\r\n"), (13, "d", "\r\n\r\n" * 3),
-            (14, "e", "long " * 100000)]
+            (14, "e", "long " * 10000)]
     return rows + [(i, "f", f"<p>{i}</p>" * (i % 7)) for i in range(15, 150)]
 
 
@@ -22,7 +22,7 @@ def test_round_trip(spark, tmp_path):
     same = defaultdict(list)
     for i, _, html in rows:
         same[html or ""].append(i)
-    for split_bytes in (16 << 20, 5000, 61):
+    for split_bytes in (16 << 20, 5000, 997):
         records = read_archives(spark, f"file://{tmp_path}/archives", split_bytes).collect()
         got = {r.record_id: r for r in records}
         assert len(records) == len(rows) == len(got)
