@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the row whose ``order`` struct is least.
@@ -42,8 +44,13 @@ def global_position(df: DataFrame, order_cols: list[str], name: str = "position"
               .withColumn("_range", F.spark_partition_id()))
     in_range = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)))
+    # Range bounds are sampled anew whenever the ranges are computed, so rows and
+    # range sizes must come from the same run.
+    path = run_folder(spark, "positions")
+    in_range.write.parquet(path)
+    in_range = spark.read.schema(in_range.schema).parquet(path)
     # One row per range: its size and the number of rows in earlier ranges.
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = in_range.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",
         (F.sum("_size").over(Window.orderBy("_range")

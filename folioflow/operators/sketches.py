@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_holders(holdings: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct holders per ticker.
+def approx_holders(holdings: DataFrame) -> DataFrame:
+    """Distinct holders per ticker.
 
-    A HyperLogLog++ sketch per ticker (relative standard deviation ``rsd``)
-    serves every ticker in one map-side-combining pass.  Tickers whose
-    estimate is under ``exact_below`` are then counted exactly from their own
-    lots only, so small counts carry no sketch error while the widely held
-    tickers never shuffle their (ticker, client) pairs.
+    Counted in two steps, first to one row per ticker and client, which combines
+    before each shuffle and spreads a widely held ticker over all tasks.  That is
+    cheap enough to be exact for every ticker.
     """
-    lots = holdings.where(F.col("ticker").isNotNull()).select("ticker", "client_id")
-    est = lots.groupBy("ticker").agg(
-        F.approx_count_distinct("client_id", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("ticker")
-    exact = (lots.join(small, "ticker", "left_semi")
-             .groupBy("ticker").agg(F.count_distinct("client_id").alias("exact")))
-    return (est.join(exact, "ticker", "left")
-            .select("ticker", F.coalesce("exact", "est").cast("double").alias("est_holders")))
+    pairs = holdings.where(F.col("ticker").isNotNull()).groupBy("ticker", "client_id").agg(
+        F.max(F.col("client_id").isNotNull().cast("int")).alias("known"))
+    return pairs.groupBy("ticker").agg(F.sum("known").cast("double").alias("est_holders"))

@@ -1,22 +1,24 @@
 """A result table fed batch by batch, written append-only.
 
 Every write goes to a new folder, ``batch_id=<n>/attempt=<id>``, so nothing
-already written is ever removed.  A replayed micro-batch (after a failure, on
-restart from the checkpoint) writes a second attempt with the same rows;
-readers keep one attempt per batch id.  On top of that:
+already written is ever removed.  Once a write has finished, a record of it is
+added to the table ``<root>-commits``.  Readers open recorded folders only, so a
+write that was cut short is never seen.  A replayed micro-batch (after a failure,
+on restart from the checkpoint) is recorded again and replaces its first attempt.
 
 - ``read_latest``: per key, the row of the highest batch id (an upsert by key);
 - ``read_last_batch``: the rows of the highest batch id (a replaced snapshot);
 - ``read_all_batches``: every batch's rows (an append-only table).
 
 An upsert table's change log grows with every batch; ``compact`` writes the
-current rows of every key as one more attempt of a finished batch, named
-``compact-<id>``.  ``read_latest`` then starts from the newest compaction and
-lists only the batches after it.
+current rows of every key as one more attempt of a finished batch.
+``read_latest`` then starts from the newest compaction and lists only the batches
+after it.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -24,18 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+COMMITS = "batch_id long, attempt string, compact boolean, finished long"
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+
+def _folder(root: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/batch_id={batch_id}/attempt={attempt}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int, compact: bool = False) -> str:
     """Write one batch's rows as a new attempt of version ``batch_id`` under ``root``.
 
     Returns the folder written.
     """
-    path = f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return path
-
-
-COMPACT_PREFIX = "compact-"
+    attempt = uuid.uuid4().hex
+    df.write.parquet(_folder(root, batch_id, attempt))
+    record = df.sparkSession.createDataFrame([(batch_id, attempt, compact, time.time_ns())], COMMITS)
+    record.coalesce(1).write.mode("append").parquet(f"{root}-commits")
+    return _folder(root, batch_id, attempt)
 
 
 def _with_versions(schema: StructType) -> StructType:
@@ -43,43 +50,37 @@ def _with_versions(schema: StructType) -> StructType:
                                              StructField("attempt", StringType())])
 
 
-def _read_rows(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """The finished attempt to read of every batch: a compaction, else the latest."""
     try:
-        return spark.read.schema(_with_versions(schema)).parquet(root)
+        commits = spark.read.schema(COMMITS).parquet(f"{root}-commits")
     except AnalysisException:
         return None
+    return (commits.groupBy("batch_id").agg(F.max(F.struct("compact", "finished", "attempt")).alias("last"))
+            .select("batch_id", "last.attempt", "last.compact"))
 
 
-def _newest_compaction(rows: DataFrame) -> int | None:
-    """Batch id of the newest compaction; reads only compaction files' footers."""
-    return (rows.where(F.col("attempt").startswith(COMPACT_PREFIX))
-            .agg(F.max("batch_id")).first()[0])
+def _newest_compaction(commits: DataFrame | None) -> int | None:
+    return commits.where("compact").agg(F.max("batch_id")).first()[0] if commits is not None else None
 
 
 def _read_versions(spark: SparkSession, root: str, schema: StructType,
                    since: int | None = None) -> DataFrame:
     """All rows with their batch id, one attempt per batch, from batch ``since`` on."""
-    rows = _read_rows(spark, root, schema)
-    if rows is None:
+    commits = _commits(spark, root)
+    if commits is None:
         return spark.createDataFrame([], _with_versions(schema)).drop("attempt")
+    rows = spark.read.schema(_with_versions(schema)).parquet(root)
     if since is not None:
         # A literal bound on the partition column prunes older batches at listing.
         rows = rows.where(F.col("batch_id") >= F.lit(since))
-    # Attempts of a batch hold the same rows unless one was cut short, so the
-    # fullest attempt is kept.  One row per attempt: a bound set by the number
-    # of writes.
-    sizes = rows.groupBy("batch_id", "attempt").agg(F.count(F.lit(1)).alias("n"))
-    chosen = (sizes.groupBy("batch_id")
-              .agg(F.max(F.struct("n", "attempt")).alias("best"))
-              .select("batch_id", F.col("best.attempt").alias("attempt")))
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType,
                 keys: list[str]) -> DataFrame:
     """The newest version of every key: one row per key."""
-    rows = _read_rows(spark, root, schema)
-    since = _newest_compaction(rows) if rows is not None else None
+    since = _newest_compaction(_commits(spark, root))
     versions = _read_versions(spark, root, schema, since)
     values = [f.name for f in schema.fields if f.name not in keys]
     # A batch writes each key at most once, so batch ids order a key's versions.
@@ -88,9 +89,11 @@ def read_latest(spark: SparkSession, root: str, schema: StructType,
 
 def read_last_batch(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All rows of the highest batch id: for results rebuilt whole by each batch."""
-    versions = _read_versions(spark, root, schema)
-    last = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(F.broadcast(last), "batch_id").select(schema.fieldNames())
+    commits = _commits(spark, root)
+    last = commits.orderBy(F.desc("batch_id")).first() if commits is not None else None
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_folder(root, last.batch_id, last.attempt))
 
 
 def read_all_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -103,16 +106,14 @@ def compact(spark: SparkSession, root: str, schema: StructType, keys: list[str])
 
     The newest batch may still be in flight, so the compaction covers the
     batches before it and is written as an attempt of the one just before.
-    A compaction attempt holds every key, a superset of that batch's own rows,
-    so readers keeping the fullest attempt pick it.  Nothing is removed; the
-    older batches are simply no longer listed by ``read_latest``.
+    A compaction holds every key, a superset of that batch's own rows, so readers
+    prefer it.  Nothing is removed; the older batches are simply no longer listed
+    by ``read_latest``.
     """
-    rows = _read_rows(spark, root, schema)
-    if rows is None:
+    commits = _commits(spark, root)
+    if commits is None:
         return None
-    since = _newest_compaction(rows)
-    recent = rows if since is None else rows.where(F.col("batch_id") >= F.lit(since))
-    newest = recent.agg(F.max("batch_id")).first()[0]
+    since, newest = _newest_compaction(commits), commits.agg(F.max("batch_id")).first()[0]
     if newest is None or newest < 1:
         return None
     through = newest - 1
@@ -121,6 +122,5 @@ def compact(spark: SparkSession, root: str, schema: StructType, keys: list[str])
     versions = _read_versions(spark, root, schema, since).where(F.col("batch_id") <= through)
     values = [f.name for f in schema.fields if f.name not in keys]
     current = versions.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
-    current.select(schema.fieldNames()).write.parquet(
-        f"{root}/batch_id={through}/attempt={COMPACT_PREFIX}{uuid.uuid4().hex}")
+    write_batch(current.select(schema.fieldNames()), root, through, compact=True)
     return through

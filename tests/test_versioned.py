@@ -43,6 +43,19 @@ def test_a_cut_short_attempt_loses_to_the_full_one(spark):
     assert got == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_an_empty_snapshot_and_unfinished_writes(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA)
+    versioned.write_batch(rows, root, 0)
+    # Made-up leftovers of writes that never finished: a newer batch and a fuller attempt.
+    rows.write.parquet(os.path.join(root, "batch_id=2", "attempt=cut"))
+    rows.union(rows).write.parquet(os.path.join(root, "batch_id=0", "attempt=cut"))
+    assert versioned.read_all_batches(spark, root, SCHEMA).count() == 2
+    assert versioned.read_last_batch(spark, root, SCHEMA).count() == 2
+    versioned.write_batch(rows.limit(0), root, 1)
+    assert versioned.read_last_batch(spark, root, SCHEMA).count() == 0
+
+
 def _latest(spark, root):
     return sorted((tuple(r) for r in versioned.read_latest(spark, root, SCHEMA, ["k"]).collect()),
                   key=lambda r: (r[0] is None, r[0] or ""))
