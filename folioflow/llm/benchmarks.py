@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.memory import tidy
+
 #: An automaton is sent to all executors; a larger benchmark is searched in several.
 AUTOMATON_CHARS = 32 << 20
 _NORMAL = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 32
@@ -78,6 +80,7 @@ def _scan(documents: DataFrame, automaton: ahocorasick.Automaton | None) -> Data
         return (len(words), [{"word": w, "start": a, "end": b} for w, (a, b) in zip(hit, spans)],
                 sorted({item for _, (_, items) in found for item in items}))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = pa.list_(pa.struct([("word", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:

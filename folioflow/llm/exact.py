@@ -18,8 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.memory import tidy
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 32 << 20
 _FAN_BITS = 4
 _HEAD = struct.Struct("<QqqI")  # hash, newest id, count, bytes of text
 
@@ -94,6 +96,7 @@ def _merge_texts(texts: DataFrame, table_bytes: int) -> DataFrame:
                 raw = text.as_py()
                 yield xxhash.xxh64_intdigest(raw), raw, newest, n
 
+    @tidy
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for _, text, newest, n in merged(records(batches), table_bytes):

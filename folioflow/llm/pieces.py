@@ -26,10 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.memory import tidy
+
 #: Likeliest spellings of one piece that the lattice holds.
 SPELLINGS = 8
 SPACE = "▁"
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
 _RESULT = "doc_id long, samples array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>"
 
 
@@ -161,6 +163,7 @@ def encode(documents: DataFrame, model_path: str | None = None, samples: int = 2
     lattice = build_lattice(sentencepiece.SentencePieceProcessor(model_proto=model), smoothing)
     shared = documents.sparkSession.sparkContext.broadcast((model, lattice))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, lattice = shared.value
         encoder = Encoder(model)
@@ -190,6 +193,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """Return ``doc_id, text`` for rows of ``doc_id, ids``; null or no ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(_model(model_path))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         spelled = [bytes([int(p[3:5], 16)]) if tokenizer.is_byte(i) else b"" if tokenizer.is_control(i)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.memory import tidy
 from folioflow.llm.words import Run, runs
 
 #: Documents that the scorer is fitted on, at most; they are taken by a hash of their ids.
@@ -131,6 +132,7 @@ def quality_scores(documents: DataFrame, training_rows: int = TRAINING_ROWS) ->
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     base = 3 ** np.arange(len(HEURISTICS))
 
+    @tidy
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch.column(0)):
@@ -144,6 +146,7 @@ def quality_scores(documents: DataFrame, training_rows: int = TRAINING_ROWS) ->
     if found:
         good[patterns] = estimate_trust(patterns[:, None] // base % 3, np.array([r.n for r in found], float))
 
+    @tidy
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch.column(0)):
@@ -161,6 +164,7 @@ def quality_scores(documents: DataFrame, training_rows: int = TRAINING_ROWS) ->
         weights = _fit(np.stack([np.frombuffer(r.x, np.float32) for r in rows]), np.array([r.y for r in rows], np.float32))
     shared = context.broadcast((good, weights.astype(np.float64)))
 
+    @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in runs(batch.column(1)):

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioflow.llm.components import connected_components
+from folioflow.llm.memory import tidy
 from folioflow.llm.staging import staged
 
 SAMPLE = 1500
@@ -51,6 +52,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """Return ``doc_id, fingerprint`` with the 64 bits in a signed long."""
+    @tidy
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], np.uint64)

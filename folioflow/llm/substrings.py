@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.memory import tidy
 from folioflow.llm.words import mix, rolling, runs
 
 GRAM = 8
@@ -66,6 +67,7 @@ def _cells(keys: np.ndarray, bits: int) -> list[np.ndarray]:
 
 def _sketch(documents: DataFrame, window: int, bits: int) -> np.ndarray:
     """A bit for each cell that counts two documents or more."""
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -107,6 +109,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, sketch_bits
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared = spark.sparkContext.broadcast(_sketch(documents, window, sketch_bits))
 
+    @tidy
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -121,6 +124,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, sketch_bits
     repeats = (found.join(firsts, ["a", "b"]).filter("doc_id > first")
                .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
 
+    @tidy
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, texts = [], [], []

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.memory import tidy
+
 #: Labelled documents of each class that the scorer is fitted on, at most.
 TRAINING_ROWS = 6000
 MARKERS = 3000
@@ -40,6 +42,7 @@ _SUBSTITUTED, _DROPPED, _KEPT = -1.5, -0.5, -4.0
 
 def character_model(documents: DataFrame) -> np.ndarray:
     """Log-probability of each character after two others, counted over every text."""
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_SYMBOLS ** 3, np.int64)
         for batch in batches:
@@ -147,6 +150,7 @@ def _features(text: str) -> set[str]:
 
 
 def _count_features(training: DataFrame, model) -> DataFrame:
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(model.value)
         for batch in batches:
@@ -216,6 +220,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, training_rows: int
     markers = [r.feature for r in chosen.collect()]
     finder = context.broadcast(_automaton(markers))
 
+    @tidy
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(model.value)
         for batch in batches:

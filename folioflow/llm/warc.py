@@ -21,6 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioflow.llm.memory import tidy
 from folioflow.llm.staging import staged
 from folioflow.session import run_folder
 
@@ -83,6 +84,7 @@ def _headers(block: bytes) -> dict[str, str]:
 
 def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
     """``path, at, next`` for each place in the splits that looks like a record."""
+    @tidy
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, length, first in zip(*(c.to_pylist() for c in batch.columns)):
@@ -142,6 +144,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
     tasks = max(1, min(splits.count(), MOST_TASKS))
     records = staged(_candidates(splits.repartition(tasks, "path", "first"), split_bytes), "record_candidates")
 
+    @tidy
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ExitStack() as files:
             opened: dict = {}
