@@ -77,11 +77,13 @@ def _read_versions(spark: SparkSession, root: str, schema: StructType,
     return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType,
-                keys: list[str]) -> DataFrame:
-    """The newest version of every key: one row per key."""
+def read_latest(spark: SparkSession, root: str, schema: StructType, keys: list[str],
+                before: int | None = None) -> DataFrame:
+    """The newest version of every key, or the newest from batches ``before`` one: one row per key."""
     since = _newest_compaction(_commits(spark, root))
     versions = _read_versions(spark, root, schema, since)
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
     values = [f.name for f in schema.fields if f.name not in keys]
     # A batch writes each key at most once, so batch ids order a key's versions.
     return versions.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])

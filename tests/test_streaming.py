@@ -1,5 +1,6 @@
 """Streams equal their batch definitions, including after a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -54,6 +55,26 @@ def test_daily_closes_resume_after_restart(spark, scale):
     assert _rows(final) == _rows(expected.select(final.columns))
 
 
+def _ticks(spark, rows):
+    """Made-up ticks: id, ticker, time, price."""
+    return spark.createDataFrame([(i, k, dt.datetime.fromisoformat(ts), p) for i, k, ts, p in rows],
+                                 "tick_id long, ticker string, ts timestamp, price double")
+
+
+def test_closes_count_late_repeated_and_replayed_ticks_once(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="closes-late-"), "t")
+    first = _ticks(spark, [(1, "A", "2025-03-03 15:00:00", 10.0), (2, "A", "2025-03-03 16:00:00", 11.0),
+                           (2, "A", "2025-03-03 16:00:00", 11.0), (3, "A", "2025-03-20 15:00:00", 12.0)])
+    late = _ticks(spark, [(2, "A", "2025-03-03 16:00:00", 11.0), (4, "A", "2025-03-03 16:00:00", 9.0),
+                          (5, "B", "2025-01-02 16:00:00", 5.0), (6, "B", "2025-01-02 17:00:00", 0.0)])
+    closes.update_closes(first, table, 0)
+    for _ in range(2):  # the second time is a replay
+        closes.update_closes(late, table, 1)
+    got = {(r.ticker, str(r.trade_date)): (r.close_price, r.n_ticks)
+           for r in closes.read_closes(spark, table).collect()}
+    assert got == {("A", "2025-03-03"): (9.0, 3), ("A", "2025-03-20"): (12.0, 1), ("B", "2025-01-02"): (5.0, 1)}
+
+
 def test_daily_closes_compacted_between_runs_equal_the_batch_closes(spark, sf0001):
     folder, second_half = _split_copy(spark, sf0001, "received_at")
     out = tempfile.mkdtemp(prefix="closes-compact-")
@@ -89,8 +110,6 @@ def test_quote_board_stream_resumes_and_equals_the_batch_board(spark, sf0001):
     board.stream_quote_board(spark, folder, folder=out)
     second_half()
     final = board.stream_quote_board(spark, folder, folder=out)
-    import datetime as dt
-
     day = DEFAULT_AS_OF - dt.timedelta(days=1)
     ticks = read_table(spark, sf0001, "quote_ticks")
     closes_day = (tk.daily_closes(tk.valid_ticks(ticks)).where(F.col("trade_date") == F.lit(day))
