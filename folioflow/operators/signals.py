@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .allocation import first_forecast_per_ticker
 from .series import daily_returns
 
-# Trading days of history the trend is fitted on.
-FIT_DAYS = 120
+# Calendar days after which a price counts half as much in a fit.
+HALF_LIFE = 60
 # Calendar days of the forecast series and the quoted horizons.
 SERIES_DAYS = 180
 HORIZON_DAYS = (30, 90, 180)
@@ -28,37 +28,41 @@ SENTIMENT_RANKS = {"Positive": 1, "Neutral": 2, "Negative": 3}
 LIST_LENGTH = 5
 
 
-def _recent_prices(price_history: DataFrame, days: int) -> DataFrame:
-    """Each ticker's last ``days`` daily prices (greatest non-NULL price per date)."""
-    day = (price_history.where(F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0))
-           .groupBy("ticker", "price_date").agg(F.max("price").alias("price")))
-    w = Window.partitionBy("ticker").orderBy(F.desc("price_date"))
-    return day.withColumn("_back", F.row_number().over(w)).where(F.col("_back") <= days)
+def _day_and_weight(half_life: float) -> tuple[Column, Column]:
+    """A row's day number and its weight, which halves with every ``half_life`` days of age.
+
+    Days count from a fixed date: a ticker's fit depends on the ratios of its
+    weights alone.
+    """
+    day = F.datediff("price_date", F.lit(dt.date(2025, 1, 1))).cast("double")
+    return day, F.pow(F.lit(2.0), day / F.lit(float(half_life)))
 
 
-def trend_fit(price_history: DataFrame, days: int = FIT_DAYS) -> DataFrame:
-    """Least-squares fit of log price on calendar day per ticker.
+def trend_fit(price_history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
+    """Weighted least-squares fit of log price on calendar day per ticker.
 
-    The fit is closed form from five sums, so it is one aggregate.  Columns:
-    ticker, last_date, last_price, slope (log change per calendar day), n.
+    The whole history counts, newer prices more.  The fit is closed form from
+    five sums, so it is one aggregate.  Columns: ticker, last_date, last_price,
+    slope (log change per calendar day), n.
     """
-    recent = _recent_prices(price_history, days)
-    x = F.datediff("price_date", F.lit(dt.date(2000, 1, 1))).cast("double")
+    daily = (price_history.where(F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0))
+             .groupBy("ticker", "price_date").agg(F.max("price").alias("price")))
+    x, w = _day_and_weight(half_life)
     y = F.log("price")
-    sums = recent.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
+    sums = daily.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("s"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
         F.max("price_date").alias("last_date"),
         F.max_by("price", "price_date").alias("last_price"))
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den) \
+    den = F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("n") > 1, (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / den) \
         .otherwise(F.lit(0.0))
     return sums.select("ticker", "last_date", "last_price", slope.alias("slope"), "n")
 
 
-def forecast_prices(price_history: DataFrame, days: int = FIT_DAYS) -> DataFrame:
+def forecast_prices(price_history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
     """Price today and 30, 90 and 180 days ahead from the fitted trend, per ticker."""
-    fit = trend_fit(price_history, days)
+    fit = trend_fit(price_history, half_life)
 
     def ahead(h: int):
         return F.round(F.col("last_price") * F.exp(F.col("slope") * h), 4)
@@ -70,10 +74,10 @@ def forecast_prices(price_history: DataFrame, days: int = FIT_DAYS) -> DataFrame
                       ahead(90).alias("day_90"), d180.alias("day_180"), trend.alias("trend_180"))
 
 
-def forecast_series(price_history: DataFrame, days: int = FIT_DAYS,
+def forecast_series(price_history: DataFrame, half_life: float = HALF_LIFE,
                     horizon: int = SERIES_DAYS) -> DataFrame:
     """One forecast price per ticker and future calendar day, for ``horizon`` days."""
-    fit = trend_fit(price_history, days)
+    fit = trend_fit(price_history, half_life)
     step = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
     return (fit.select("ticker", "last_date", "last_price", "slope", step)
             .select("ticker", F.date_add("last_date", F.col("k")).alias("price_date"),
@@ -81,18 +85,21 @@ def forecast_series(price_history: DataFrame, days: int = FIT_DAYS,
                     .alias("price")))
 
 
-def volatility_classes(price_history: DataFrame, days: int = FIT_DAYS) -> DataFrame:
+def volatility_classes(price_history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
     """Class 1 (aggressive), 2 (moderate) or 3 (conservative) per ticker.
 
-    Tickers are ordered by the sample deviation of their recent daily returns
-    and cut into three equal groups, most volatile first.  The ordering window
+    Tickers are ordered by the deviation of all their daily returns, newer ones
+    weighing more, and cut into three equal groups, most volatile first.  The ordering window
     runs over the per-ticker table, one row per listed ticker.
     """
     returns = daily_returns(price_history)
-    w = Window.partitionBy("ticker").orderBy(F.desc("price_date"))
-    recent = returns.withColumn("_back", F.row_number().over(w)).where(F.col("_back") <= days)
-    vol = (recent.groupBy("ticker").agg(F.stddev_samp("ret").alias("vol_daily"))
-           .where(F.col("vol_daily").isNotNull()))
+    _, w = _day_and_weight(half_life)
+    r = F.col("ret")
+    sums = returns.where(r.isNotNull()).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(w).alias("s"), F.sum(w * r).alias("sr"), F.sum(w * r * r).alias("srr"))
+    mean = F.col("sr") / F.col("s")
+    vol = sums.where("n > 1").select(
+        "ticker", F.sqrt(F.greatest(F.lit(0.0), F.col("srr") / F.col("s") - mean * mean)).alias("vol_daily"))
     order = Window.orderBy(F.desc("vol_daily"), F.asc("ticker"))
     return vol.select("ticker", "vol_daily",
                       F.ntile(3).over(order).cast("int").alias("volatility"))

@@ -33,11 +33,11 @@ def _daily(price_history):
 def test_forecast_prices_match_a_numpy_fit(t):
     got = {r.ticker: r for r in sg.forecast_prices(t["price_history"]).collect()}
     for ticker, days in _daily(t["price_history"]).items():
-        recent = sorted(days.items())[-sg.FIT_DAYS:]
-        x = np.array([(d - dt.date(2000, 1, 1)).days for d, _ in recent], dtype=float)
-        y = np.log([p for _, p in recent])
-        slope = np.polyfit(x, y, 1)[0] if len(recent) > 1 else 0.0
-        last = recent[-1][1]
+        history = sorted(days.items())
+        x = np.array([(d - history[-1][0]).days for d, _ in history], dtype=float)
+        y = np.log([p for _, p in history])
+        slope = np.polyfit(x, y, 1, w=np.sqrt(0.5 ** (-x / sg.HALF_LIFE)))[0] if len(history) > 1 else 0.0
+        last = history[-1][1]
         row = got[ticker]
         assert row.day_0 == last
         for h, v in ((30, row.day_30), (90, row.day_90), (180, row.day_180)):
@@ -62,10 +62,11 @@ def test_volatility_classes_split_tickers_into_terciles(t):
            for r in sg.volatility_classes(t["price_history"]).collect()}
     vols = {}
     for ticker, days in _daily(t["price_history"]).items():
-        ps = [p for _, p in sorted(days.items())]
-        rets = [b / a - 1 for a, b in zip(ps, ps[1:]) if a != 0][-sg.FIT_DAYS:]
+        ps = sorted(days.items())
+        rets = np.array([b / a - 1 for (_, a), (_, b) in zip(ps, ps[1:])])
         if len(rets) > 1:
-            vols[ticker] = float(np.std(rets, ddof=1))
+            w = np.array([0.5 ** ((ps[-1][0] - d).days / sg.HALF_LIFE) for d, _ in ps[1:]])
+            vols[ticker] = float(np.sqrt(np.average((rets - np.average(rets, weights=w)) ** 2, weights=w)))
     assert got.keys() == vols.keys()
     order = sorted(vols, key=lambda k: (-vols[k], k))
     n = len(order)
