@@ -64,7 +64,7 @@ def matched_recommendations(requests: DataFrame, recommendations: DataFrame) ->
     joined = requests.select("request_id", "client_id", "resolved_risk", "months").join(
         reco, ["client_id", "resolved_risk"], "inner")
     return joined.select(
-        "request_id", "ticker", F.col("trend_180").alias("trend"),
+        "request_id", "client_id", "ticker", F.col("trend_180").alias("trend"),
         horizon_price("months", "day_30", "day_90", "day_180").alias("predicted_price"),
         F.col("resolved_risk").alias("volatility"), "sentiment",
         F.col("buy_flag").alias("action"), "months")
@@ -75,18 +75,18 @@ def held_advice(requests: DataFrame, labelled: DataFrame) -> DataFrame:
     joined = requests.select("request_id", "client_id", "months").join(
         labelled, "client_id", "inner")
     return joined.select(
-        "request_id", F.lit("held").alias("origin"), "ticker", "trend",
+        "request_id", "client_id", F.lit("held").alias("origin"), "ticker", "trend",
         horizon_price("months", "day_30", "day_90", "day_180").alias("predicted_price"),
         "volatility", "sentiment", "action", "months")
 
 
 def advice_before_quotes(ok: DataFrame, recommendations: DataFrame, holdings: DataFrame,
                          sentiment: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Recommended and held advice stacked by name, repeats kept (keeps ``months``)."""
+    """Recommended and held advice stacked by name, repeats kept (keeps ``client_id`` and ``months``)."""
     recommended = (matched_recommendations(ok, recommendations)
                    .withColumn("origin", F.lit("recommended")))
     held = held_advice(ok, labelled_lots_full(holdings, sentiment, forecasts))
-    cols = ADVICE_COLUMNS + ["months"]
+    cols = ["client_id", *ADVICE_COLUMNS, "months"]
     return recommended.select(cols).unionByName(held.select(cols))
 
 
@@ -101,6 +101,23 @@ def filter_quoted(advice: DataFrame, quotes: DataFrame, as_of: dt.date) -> DataF
     return advice.join(quoted_tickers(quotes, as_of), "ticker", "left_semi")
 
 
+def sell_orders(ok: DataFrame, holdings: DataFrame, sentiment: DataFrame, forecasts: DataFrame,
+                quoted: DataFrame) -> DataFrame:
+    """Every lot of each request's client whose ticker the advice says to sell.
+
+    The rule depends on the ticker alone, so it is decided once per ticker: one
+    sentiment and forecast row that say Sell are enough.  A lot is listed once.
+    """
+    pairs = default_sentiment(forecasts.select("ticker", "trend_180")
+                              .join(sentiment.select("ticker", "sentiment", "ss_rank"), "ticker", "left"))
+    selling = (pairs.where(hold_or_sell(F.col("trend_180"), F.col("ss_rank")) == "Sell")
+               .join(quoted, "ticker", "left_semi").select("ticker").distinct())
+    lots = holdings.join(selling, "ticker", "left_semi")
+    return (ok.select("request_id", "client_id").join(lots, "client_id")
+            .select("request_id", "client_id", "ticker", "units", "unit_price",
+                    F.when(~F.isnan("market_value"), F.col("market_value")).alias("market_value")))
+
+
 def advised_tickers(advice: DataFrame) -> DataFrame:
     """Distinct (request_id, ticker) of materialised advice rows."""
     return advice.select("request_id", "ticker").distinct()

@@ -29,13 +29,13 @@ def resolve_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
                     "amount", "months"))
 
 
-def client_facts(profiles: DataFrame, holdings: DataFrame,
+def client_facts(profiles: DataFrame, holdings: DataFrame | None,
                  recommendations: DataFrame) -> DataFrame:
     """Per client id: known, first profile, holds lots, has recommendations.
 
     The three inputs are projected to one shape and reduced in a single hash
     aggregation that combines map-side, so large accounts shrink before the
-    shuffle.  The first profile is ``min_by`` over the packed (load time,
+    shuffle.  Without ``holdings``, no client counts as holding lots.  The first profile is ``min_by`` over the packed (load time,
     class with NULL last) key, which only profile rows carry.
     """
     no, yes = F.lit(False), F.lit(True)
@@ -45,12 +45,13 @@ def client_facts(profiles: DataFrame, holdings: DataFrame,
     flags = (profiles.select("client_id", yes.alias("known"), no.alias("holds"),
                              no.alias("recommended"), F.col("risk_profile").alias("p"),
                              order.alias("k"))
-             .unionByName(holdings.select("client_id", no.alias("known"), yes.alias("holds"),
-                                          no.alias("recommended"), none_int.alias("p"),
-                                          none_key.alias("k")))
              .unionByName(recommendations.select("client_id", no.alias("known"), no.alias("holds"),
                                                  yes.alias("recommended"), none_int.alias("p"),
                                                  none_key.alias("k"))))
+    if holdings is not None:
+        flags = flags.unionByName(holdings.select(
+            "client_id", no.alias("known"), yes.alias("holds"), no.alias("recommended"),
+            none_int.alias("p"), none_key.alias("k")))
     return (flags.where(F.col("client_id").isNotNull()).groupBy("client_id")
             .agg(F.bool_or("known").alias("known"), F.min_by("p", "k").alias("profile"),
                  F.bool_or("holds").alias("holds"),
@@ -86,7 +87,7 @@ def status_from_facts(requests: DataFrame, facts: DataFrame, classes: DataFrame)
         "amount", "months")
 
 
-def request_status(requests: DataFrame, profiles: DataFrame, holdings: DataFrame,
+def request_status(requests: DataFrame, profiles: DataFrame, holdings: DataFrame | None,
                    recommendations: DataFrame) -> DataFrame:
     """Every request with its resolved risk, status and whether the client holds lots.
 

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from ..operators import advice as adv
 from ..operators import clients as cl
 from ..operators import requests as rq
+from ..operators.quotes import attach_quote
 from .common import (
     CURRENT_PORTFOLIO_SQL_BODY, DEFAULT_AS_OF, FIRST_PROFILE_CTE, LABELLED_CTE,
-    STATUS_CTE, advice_ctes, tables, written,
+    STATUS_CTE, advice_ctes, sql_date, sql_nan_null, tables, written,
 )
 
 
-def _status(t) -> DataFrame:
-    return rq.request_status(t.requests, t.client_profiles, t.holdings, t.recommendations)
+def _status(t, with_holdings: bool = False) -> DataFrame:
+    return rq.request_status(t.requests, t.client_profiles, t.holdings if with_holdings else None,
+                             t.recommendations)
 
 
 def advice_frame(t, as_of: dt.date | None = None, quoted: bool = True) -> DataFrame:
@@ -30,7 +32,7 @@ def advice_frame(t, as_of: dt.date | None = None, quoted: bool = True) -> DataFr
 
 def request_status(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Status of every request, checked before any advice is made; written as a table."""
-    status = _status(tables(spark, tables_dir)).select(
+    status = _status(tables(spark, tables_dir), with_holdings=True).select(
         "request_id", "client_id", "resolved_risk", "status", "has_holdings")
     return written(status, "request_status", path)
 
@@ -53,7 +55,7 @@ FROM requests r LEFT JOIN fp ON fp.client_id = r.client_id"""
 
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per status, and how many of them come from clients with lots."""
-    return rq.status_summary(_status(tables(spark, tables_dir)))
+    return rq.status_summary(_status(tables(spark, tables_dir), with_holdings=True))
 
 
 STATUS_SUMMARY_SQL = "WITH " + STATUS_CTE + """
@@ -83,6 +85,56 @@ ADVICE_TABLE_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + """
 SELECT request_id, origin, ticker, trend, predicted_price, volatility, sentiment, action FROM adv"""
 
 
+def advice_for_client(spark: SparkSession, tables_dir: str, client_id: str | None = None,
+                      path: str | None = None) -> DataFrame:
+    """The advice page of every client, or of ``client_id`` alone; written as a table.
+
+    Rows are stored in the order of their clients, so a filter on ``client_id``
+    opens only the files and row groups that hold that client.
+    """
+    rows = advice_frame(tables(spark, tables_dir)).select("client_id", *adv.ADVICE_COLUMNS)
+    order = ["client_id", "request_id", "ticker"]
+    pages = written(rows.repartitionByRange(*order).sortWithinPartitions(*order), "advice_for_client", path)
+    return pages if client_id is None else cl.for_client(pages, client_id)
+
+
+ADVICE_FOR_CLIENT_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + """
+SELECT r.client_id, a.request_id, a.origin, a.ticker, a.trend, a.predicted_price, a.volatility,
+       a.sentiment, a.action
+FROM adv a JOIN requests r ON r.request_id = a.request_id"""
+
+
+def advice_market_prices(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Advice rows with the day's adjusted price and the closes of yesterday and today."""
+    t = tables(spark, tables_dir)
+    return attach_quote(advice_frame(t, quoted=False).select(adv.ADVICE_COLUMNS), t.quotes,
+                        as_of or DEFAULT_AS_OF)
+
+
+ADVICE_MARKET_PRICES_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + """
+SELECT a.request_id, a.origin, a.ticker, a.trend, a.predicted_price, a.volatility, a.sentiment, a.action,
+       d.adj_close AS market_price, y.close_price AS yesterday_close, d.close_price AS today_close
+FROM adv a
+LEFT JOIN quotes d ON d.ticker = a.ticker AND d.quote_date = """ + sql_date(DEFAULT_AS_OF) + """
+LEFT JOIN quotes y ON y.ticker = a.ticker
+  AND y.quote_date = """ + sql_date(DEFAULT_AS_OF - dt.timedelta(days=1))
+
+
+def sell_orders(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The lots that each valid request's advice says to sell."""
+    t = tables(spark, tables_dir)
+    return adv.sell_orders(rq.ok_requests(_status(t)), t.holdings, t.sentiment, t.forecasts,
+                           adv.quoted_tickers(t.quotes, as_of or DEFAULT_AS_OF))
+
+
+SELL_ORDERS_SQL = "WITH " + advice_ctes(DEFAULT_AS_OF) + """
+SELECT ok.request_id, h.client_id, h.ticker, h.units, h.unit_price,
+       """ + sql_nan_null("h.market_value") + """ AS market_value
+FROM ok JOIN holdings h ON h.client_id = ok.client_id
+WHERE EXISTS (SELECT 1 FROM adv a WHERE a.request_id = ok.request_id AND a.ticker = h.ticker
+                AND a.origin = 'held' AND a.action = 'Sell')"""
+
+
 def advice_before_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice rows before the quote filter: the rows purchases are drawn from."""
     return advice_frame(tables(spark, tables_dir), quoted=False).select(adv.ADVICE_COLUMNS)
@@ -96,7 +148,7 @@ def matched_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk-matched recommendations of every request that is not invalid."""
     t = tables(spark, tables_dir)
     valid = _status(t).where(F.col("status") != rq.INVALID)
-    return adv.matched_recommendations(valid, t.recommendations).drop("months")
+    return adv.matched_recommendations(valid, t.recommendations).drop("client_id", "months")
 
 
 MATCHED_RECOMMENDATIONS_SQL = "WITH " + STATUS_CTE + """,

@@ -16,7 +16,7 @@ class _Allocation:
     def __init__(self, spark: SparkSession, tables_dir: str):
         t = self.t = tables(spark, tables_dir)
         self.ok = rq.ok_requests(
-            rq.request_status(t.requests, t.client_profiles, t.holdings, t.recommendations))
+            rq.request_status(t.requests, t.client_profiles, None, t.recommendations))
         self.buys = al.buy_candidates(self.ok, t.recommendations)
         self.counts = al.buy_counts(self.ok, self.buys)
         self.split = al.cash_split(self.ok, self.counts)

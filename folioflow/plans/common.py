@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import run_folder
+from ..session import work_root
 from ..sources.sinks import write_snapshot
 from ..sources.tables import Tables, load_tables
 
@@ -23,9 +23,10 @@ def tables(spark: SparkSession, tables_dir: str) -> Tables:
 def written(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as the newest snapshot of a table and return it.
 
-    The table lives at ``path``, or in a new folder under the work root.
+    The table lives at ``path``, or under its name in the shared work folder, where
+    each run replaces the snapshot that readers see.
     """
-    return write_snapshot(df, path or run_folder(df.sparkSession, name))
+    return write_snapshot(df, path or f"{work_root(df.sparkSession)}/folioflow/tables/{name}")
 
 
 def sql_date(d: dt.date) -> str:

@@ -11,6 +11,7 @@ from ..operators import series as sr
 from ..operators import sketches as sk
 from ..operators import ticks as tk
 from ..operators import advice as adv
+from ..sources.sinks import stage
 from .advice import advice_frame, advice_sides
 from .common import DEFAULT_AS_OF, advice_ctes, sql_date, tables, written
 
@@ -55,7 +56,7 @@ def ticker_history(spark: SparkSession, tables_dir: str,
     """Recent history of each advised ticker that has a forecast series, per horizon."""
     t = tables(spark, tables_dir)
     ok, labelled, quoted = advice_sides(t, as_of)
-    pairs = adv.advised_pairs(ok, t.recommendations, labelled, quoted, "months")
+    pairs = stage(adv.advised_pairs(ok, t.recommendations, labelled, quoted, "months"), "advised_pairs")
     return sr.ticker_history(pairs, t.price_history, t.forecast_series)
 
 
