@@ -35,28 +35,27 @@ FORECAST_NAMES = {
 }
 
 
-def _csv(spark: SparkSession, path: str, header: bool = True):
-    return (spark.read.option("header", header).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE").csv(path))
-
-
 def _q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def bind_by_header(raw: DataFrame, names: dict[str, list[str]], schema: StructType) -> DataFrame:
-    """Select each schema column from the header names that spell it, cast by name."""
+def read_headed(spark: SparkSession, path: str, names: dict[str, list[str]], schema: StructType) -> DataFrame:
+    """Load each schema column from the header names that spell it, cast by name.
+
+    Where a header has several spellings of a name, the first filled cell counts.
+    A column that no header name spells is an error.
+    """
+    header = header_names(spark, path)
+    raw = _positional(spark, path, len(header))
     by_lower: dict[str, list[str]] = {}
-    for c in raw.columns:
-        by_lower.setdefault(c.lower(), []).append(c)
+    for i, c in enumerate(header):
+        by_lower.setdefault(c.lower(), []).append(f"_c{i}")
     out = []
     for f in schema.fields:
         sources = [c for alias in dict.fromkeys(a.lower() for a in names[f.name])
                    for c in by_lower.get(alias, [])]
         if not sources:
-            out.append(F.lit(None).cast(f.dataType).alias(f.name))
-            continue
+            raise ValueError(f"{path} has no column {' or '.join(names[f.name])}")
         cells = [F.when(_q(c) != "", _q(c)) for c in sources]
         cell = cells[0] if len(cells) == 1 else F.coalesce(*cells)
         typed = cell if isinstance(f.dataType, StringType) else cell.try_cast(f.dataType)
@@ -66,17 +65,17 @@ def bind_by_header(raw: DataFrame, names: dict[str, list[str]], schema: StructTy
 
 def read_recommendations_csv(spark: SparkSession, path: str) -> DataFrame:
     """The recommendations export (display names such as ``Buy/Not``) as the typed table."""
-    return bind_by_header(_csv(spark, path), RECOMMENDATION_NAMES, SCHEMAS["recommendations"])
+    return read_headed(spark, path, RECOMMENDATION_NAMES, SCHEMAS["recommendations"])
 
 
 def read_sentiment_csv(spark: SparkSession, path: str) -> DataFrame:
     """The sentiment export as the typed table."""
-    return bind_by_header(_csv(spark, path), SENTIMENT_NAMES, SCHEMAS["sentiment"])
+    return read_headed(spark, path, SENTIMENT_NAMES, SCHEMAS["sentiment"])
 
 
 def read_forecasts_csv(spark: SparkSession, path: str) -> DataFrame:
     """The forecast export as the typed table; ``Volatile`` and ``volatile`` both load ``volatility``."""
-    return bind_by_header(_csv(spark, path), FORECAST_NAMES, SCHEMAS["forecasts"])
+    return read_headed(spark, path, FORECAST_NAMES, SCHEMAS["forecasts"])
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
@@ -140,11 +139,14 @@ def quote_snapshot(wide: DataFrame, date_col: str = "quote_date") -> DataFrame:
     """The earliest row of a wide quote table as (ticker, market_price).
 
     Only one row is kept, found by a top-1 that keeps one row per partition.
+    Columns are taken by position: tickers may differ in case alone.
     """
-    first = wide.orderBy(_q(date_col).asc_nulls_last()).limit(1)
-    tickers = [c for c in wide.columns if c != date_col]
-    return (first.select(*[_q(c).cast("double").alias(c) for c in tickers])
-            .unpivot([], [_q(c) for c in tickers], "ticker", "market_price"))
+    names = wide.columns
+    date_at = names.index(date_col)
+    first = wide.toDF(*[f"_c{i}" for i in range(len(names))]).orderBy(F.col(f"_c{date_at}").asc_nulls_last()).limit(1)
+    cells = F.array(*[F.struct(F.lit(n).alias("ticker"), F.col(f"_c{i}").cast("double").alias("market_price"))
+                      for i, n in enumerate(names) if i != date_at])
+    return first.select(F.explode(cells).alias("c")).select("c.ticker", "c.market_price")
 
 
 def load_wide_series(spark: SparkSession, path: str, out: str, skip_first_line: bool,

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from folioflow.functions.rules import hold_or_sell
@@ -173,6 +174,23 @@ def test_headed_csv_binds_columns_by_name_in_any_case(spark):
     assert got == [("AAA", 1.0, 2.0, 3.0, 4.0, "Up", 2), ("B,B", 1.5, None, None, None, "Down ", None)]
 
 
+def test_headed_csv_merges_spellings_and_names_missing_columns(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    both, short = os.path.join(folder, "both.csv"), os.path.join(folder, "short.csv")
+    with open(both, "w") as f:
+        f.write("Volatile,volatile,Ticker,Day_0,Day_30,Day_90,Day_180,Trend_180\n1,,AAA,1,2,3,4,Up\n,3,BBB,1,2,3,4,Up\n")
+    assert sorted((r.ticker, r.volatility) for r in ex.read_forecasts_csv(spark, both).collect()) == [("AAA", 1), ("BBB", 3)]
+    with open(short, "w") as f:
+        f.write("Ticker,Sentiment\nAAA,Positive\n")
+    with pytest.raises(ValueError, match="ss_rank"):
+        ex.read_sentiment_csv(spark, short)
+
+
+def test_quote_snapshot_keeps_tickers_that_differ_in_case(spark):
+    wide = spark.createDataFrame([(dt.date(2025, 3, 3), 1.0, 2.0)], ["quote_date", "AAA", "aaa"])
+    assert sorted(tuple(r) for r in ex.quote_snapshot(wide).collect()) == [("AAA", 1.0), ("aaa", 2.0)]
+
+
 def test_daily_close_is_latest_by_time_then_tick_id(spark):
     ts = dt.datetime(2025, 3, 13, 15, 0, 0)
     ticks = spark.createDataFrame(
