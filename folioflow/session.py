@@ -25,12 +25,6 @@ RECOMMENDED_CONF = {
     # Shuffle partitions start at the configured count and are merged at run
     # time toward this size, so one setting serves small and large inputs.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
-    # Stream state (tick ids inside the watermark, open days per ticker) can
-    # outgrow executor heaps; RocksDB keeps it on local disk and checkpoints
-    # only the changes of each micro-batch.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
