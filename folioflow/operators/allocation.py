@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import horizon_price, round_cents, round_whole, safe_divide
+from ..functions.money import horizon_price, nan_to_null, round_cents, round_whole, safe_divide
 from .advice import matched_recommendations
 from .ordering import first_per_key
 
@@ -33,23 +33,26 @@ def buy_candidates(ok: DataFrame, recommendations: DataFrame) -> DataFrame:
             .select("request_id", "ticker", "predicted_price", "months"))
 
 
-def buy_counts(ok: DataFrame, buys: DataFrame) -> DataFrame:
-    """Buys per valid request, 0 when it has none."""
-    counts = buys.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    return (ok.select("request_id").join(counts, "request_id", "left")
-            .select("request_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_buys")))
+def buy_counts(ok: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """The valid requests with ``n_buys``, their number of buys, 0 when they have none.
+
+    Buys are counted per client and class before they meet the requests, so a
+    client's requests never multiply its recommendations.
+    """
+    counts = (recommendations.where(F.col("buy_flag") == "Buy")
+              .groupBy("client_id", F.col("volatility").alias("resolved_risk"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return (ok.join(counts, ["client_id", "resolved_risk"], "left")
+            .withColumn("n_buys", F.coalesce("n", F.lit(0)).cast("bigint")).drop("n"))
 
 
-def cash_split(ok: DataFrame, counts: DataFrame) -> DataFrame:
-    """Cash per buy, ``amount / n_buys`` to cents (ties to even), for requests with buys."""
-    return (counts.where(F.col("n_buys") > 0)
-            .join(ok.select("request_id", "amount"), "request_id")
-            .select("request_id", "n_buys",
-                    (F.rint(F.col("amount") * F.lit(100) / F.col("n_buys")) / F.lit(100))
-                    .alias("cash_per_buy")))
+def cash_split(counted: DataFrame) -> DataFrame:
+    """The requests that have buys, with ``cash_per_buy``: ``amount / n_buys`` to cents (ties to even)."""
+    cash = F.rint(F.col("amount") * F.lit(100) / F.col("n_buys")) / F.lit(100)
+    return counted.where(F.col("n_buys") > 0).withColumn("cash_per_buy", cash)
 
 
-def priced_buys(buys: DataFrame, split: DataFrame, forecasts: DataFrame) -> DataFrame:
+def priced_buys(split: DataFrame, recommendations: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Units bought today and their value at the horizon, per buy.
 
     ``raw_units`` is cash over the first forecast row's ``day_0`` (NULL when it
@@ -59,11 +62,11 @@ def priced_buys(buys: DataFrame, split: DataFrame, forecasts: DataFrame) -> Data
     first = first_forecast_per_ticker(forecasts).select(
         "ticker", F.col("day_0").alias("unit_price"), F.col("day_30").alias("f30"),
         F.col("day_90").alias("f90"), F.col("day_180").alias("f180"))
-    joined = (buys.join(split.select("request_id", F.col("cash_per_buy").alias("cash")),
-                        "request_id")
-              .join(first, "ticker", "left"))
-    raw = safe_divide("cash", "unit_price")
-    return (joined.withColumn("raw_units", raw)
+    flagged = (recommendations.where(F.col("buy_flag") == "Buy")
+               .select("client_id", F.col("volatility").alias("resolved_risk"), "ticker"))
+    joined = (split.withColumnRenamed("cash_per_buy", "cash")
+              .join(flagged, ["client_id", "resolved_risk"]).join(first, "ticker", "left"))
+    return (joined.withColumn("raw_units", safe_divide("cash", "unit_price"))
             .select("request_id", "ticker", "cash", "unit_price", "raw_units",
                     round_cents("raw_units").alias("units"),
                     (F.col("raw_units") * horizon_price("months", "f30", "f90", "f180"))
@@ -71,6 +74,30 @@ def priced_buys(buys: DataFrame, split: DataFrame, forecasts: DataFrame) -> Data
                     "months"))
 
 
+def growth_by_choice(profiles: DataFrame, recommendations: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """What a unit of new cash becomes under each risk class and horizon that a known client can choose.
+
+    The cash is split equally over the class's buys; ``growth`` is the mean of
+    horizon price over today's price in their tickers' first forecast rows.  Buys
+    without usable prices count in ``n_buys`` alone.
+    """
+    prices = first_forecast_per_ticker(forecasts).select(
+        "ticker", *[nan_to_null(c).alias(c) for c in ("day_0", "day_30", "day_90", "day_180")])
+    offered = (recommendations.where(F.col("volatility").isNotNull())
+               .join(profiles.select("client_id").distinct(), "client_id", "left_semi")
+               .select("client_id", F.col("volatility").alias("risk"), "ticker",
+                       F.coalesce(F.col("buy_flag") == "Buy", F.lit(False)).alias("buy")))
+    growth = {m: F.when(F.col("buy") & (F.col("day_0") > 0), F.col(c) / F.col("day_0"))
+              for m, c in ((1, "day_30"), (3, "day_90"), (6, "day_180"))}
+    totals = (offered.join(prices, "ticker", "left").groupBy("client_id", "risk")
+              .agg(F.count_if("buy").alias("n_buys"),
+                   *[F.count(g).alias(f"n_{m}") for m, g in growth.items()],
+                   *[F.avg(g).alias(f"growth_{m}") for m, g in growth.items()]))
+    rows = F.array(*[F.struct(F.lit(m).alias("months"), "n_buys", F.col(f"n_{m}").alias("n_priced"),
+                              F.col(f"growth_{m}").alias("growth")) for m in growth])
+    return totals.select("client_id", "risk", F.inline(rows))
+
+
 def target_portfolio(ok: DataFrame, holdings: DataFrame, priced: DataFrame) -> DataFrame:
     """Held lots at stored value plus one new lot per buy at its horizon value."""
     held = (ok.select("request_id", "client_id").join(holdings, "client_id")

@@ -17,12 +17,11 @@ class _Allocation:
         t = self.t = tables(spark, tables_dir)
         self.ok = rq.ok_requests(
             rq.request_status(t.requests, t.client_profiles, None, t.recommendations))
-        self.buys = al.buy_candidates(self.ok, t.recommendations)
-        self.counts = al.buy_counts(self.ok, self.buys)
-        self.split = al.cash_split(self.ok, self.counts)
+        self.counts = al.buy_counts(self.ok, t.recommendations)
+        self.split = al.cash_split(self.counts)
 
     def priced(self) -> DataFrame:
-        return al.priced_buys(self.buys, self.split, self.t.forecasts)
+        return al.priced_buys(self.split, self.t.recommendations, self.t.forecasts)
 
     def target(self) -> DataFrame:
         return al.target_portfolio(self.ok, self.t.holdings, self.priced())
@@ -30,7 +29,8 @@ class _Allocation:
 
 def buy_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk-matched recommendations flagged exactly Buy, per valid request."""
-    return _Allocation(spark, tables_dir).buys.drop("months")
+    a = _Allocation(spark, tables_dir)
+    return al.buy_candidates(a.ok, a.t.recommendations).drop("months")
 
 
 BUYS_CTE = STATUS_CTE + """,
@@ -79,7 +79,7 @@ SELECT request_id, ticker, predicted_price FROM buys"""
 
 def buy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buys per valid request, zero when none."""
-    return _Allocation(spark, tables_dir).counts
+    return _Allocation(spark, tables_dir).counts.select("request_id", "n_buys")
 
 
 BUY_COUNTS_SQL = "WITH " + BUYS_CTE + """
@@ -88,7 +88,7 @@ SELECT request_id, n_buys FROM counts"""
 
 def cash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cash per buy for each valid request with buys."""
-    return _Allocation(spark, tables_dir).split
+    return _Allocation(spark, tables_dir).split.select("request_id", "n_buys", "cash_per_buy")
 
 
 CASH_SPLIT_SQL = "WITH " + BUYS_CTE + """
@@ -168,3 +168,22 @@ BUY_DEMAND_BY_TICKER_SQL = "WITH " + BUYS_CTE + """
 SELECT ticker, count(*) AS n_buys, count(DISTINCT request_id) AS n_requests,
        sum(cash) AS total_cash, sum(raw_units) AS total_units
 FROM priced GROUP BY ticker"""
+
+
+def compare_risk_and_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What new cash would become under every risk class and horizon each client can choose."""
+    t = tables(spark, tables_dir)
+    return al.growth_by_choice(t.client_profiles, t.recommendations, t.forecasts)
+
+
+COMPARE_RISK_AND_HORIZON_SQL = "WITH " + BUYS_CTE + """,
+x AS (
+  SELECT r.client_id, r.volatility AS risk, m.months, coalesce(r.buy_flag = 'Buy', false) AS buy, f.day_0,
+         """ + sql_horizon("m.months", "f.day_30", "f.day_90", "f.day_180") + """ AS later
+  FROM recommendations r CROSS JOIN (VALUES (1), (3), (6)) m(months)
+  LEFT JOIN ff f ON f.ticker = r.ticker
+  WHERE r.volatility IS NOT NULL AND r.client_id IN (SELECT client_id FROM client_profiles)),
+y AS (SELECT *, buy AND coalesce(day_0 > 0 AND NOT isnan(day_0) AND NOT isnan(later), false) AS priced FROM x)
+SELECT client_id, risk, CAST(months AS INTEGER) AS months, count(*) FILTER (buy) AS n_buys,
+       count(*) FILTER (priced) AS n_priced, avg(later / day_0) FILTER (priced) AS growth
+FROM y GROUP BY client_id, risk, months"""

@@ -83,18 +83,18 @@ def test_repeated_buys_count_twice_and_cash_rounds_to_cents(spark):
         SCHEMAS["recommendations"])
     buys = al.buy_candidates(ok, reco)
     assert sorted(r.ticker for r in buys.collect()) == ["AAA", "AAA", "BBB"]
-    [split] = al.cash_split(ok, al.buy_counts(ok, buys)).collect()
+    [split] = al.cash_split(al.buy_counts(ok, reco)).collect()
     assert (split.n_buys, split.cash_per_buy) == (3, 33.33)
 
 
 def test_zero_price_and_missing_forecast_keep_the_buy_with_nulls(spark):
     ok = _ok(spark, [(1, "C1", 1, 100, 1)])
-    buys = spark.createDataFrame([(1, "AAA", 1.0, 1), (1, "ZZZ", 1.0, 1)],
-                                 "request_id bigint, ticker string, predicted_price double, months int")
-    split = al.cash_split(ok, al.buy_counts(ok, buys))
+    reco = spark.createDataFrame([("C1", k, "Up", 1.0, 1.0, 1.0, 1, "Positive", "Buy") for k in ("AAA", "ZZZ")],
+                                 SCHEMAS["recommendations"])
+    split = al.cash_split(al.buy_counts(ok, reco))
     forecasts = spark.createDataFrame([("AAA", 0.0, 1.0, 1.0, 1.0, "Up", 1)], SCHEMAS["forecasts"])
     got = {r.ticker: (r.cash, r.unit_price, r.raw_units, r.units, r.value)
-           for r in al.priced_buys(buys, split, forecasts).collect()}
+           for r in al.priced_buys(split, reco, forecasts).collect()}
     assert got == {"AAA": (50.0, 0.0, None, None, None), "ZZZ": (50.0, None, None, None, None)}
 
 

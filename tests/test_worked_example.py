@@ -67,9 +67,8 @@ def test_quote_board_for_request_one(t, ok):
 
 
 def test_target_portfolios_and_aum(t, ok):
-    buys = al.buy_candidates(ok, t["recommendations"])
-    split = al.cash_split(ok, al.buy_counts(ok, buys))
-    priced = al.priced_buys(buys, split, t["forecasts"])
+    split = al.cash_split(al.buy_counts(ok, t["recommendations"]))
+    priced = al.priced_buys(split, t["recommendations"], t["forecasts"])
     target = al.target_portfolio(ok, t["holdings"], priced)
     new = sorted((r.request_id, r.ticker, r.units, r.unit_price, r.market_value)
                  for r in target.where(F.col("origin") == "new").collect())
