@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .allocation import first_forecast_per_ticker
+from .ordering import global_position
 from .series import daily_returns
 
 # Calendar days after which a price counts half as much in a fit.
@@ -89,8 +90,8 @@ def volatility_classes(price_history: DataFrame, half_life: float = HALF_LIFE) -
     """Class 1 (aggressive), 2 (moderate) or 3 (conservative) per ticker.
 
     Tickers are ordered by the deviation of all their daily returns, newer ones
-    weighing more, and cut into three equal groups, most volatile first.  The ordering window
-    runs over the per-ticker table, one row per listed ticker.
+    weighing more, and cut into three equal groups, most volatile first; the first groups take
+    what is left over.
     """
     returns = daily_returns(price_history)
     _, w = _day_and_weight(half_life)
@@ -100,9 +101,11 @@ def volatility_classes(price_history: DataFrame, half_life: float = HALF_LIFE) -
     mean = F.col("sr") / F.col("s")
     vol = sums.where("n > 1").select(
         "ticker", F.sqrt(F.greatest(F.lit(0.0), F.col("srr") / F.col("s") - mean * mean)).alias("vol_daily"))
-    order = Window.orderBy(F.desc("vol_daily"), F.asc("ticker"))
-    return vol.select("ticker", "vol_daily",
-                      F.ntile(3).over(order).cast("int").alias("volatility"))
+    placed = global_position(vol.withColumn("calm", -F.col("vol_daily")), ["calm", "ticker"])
+    size, extra = divmod(placed.count(), 3)
+    at = F.col("position") - 1
+    group = F.when(at < extra * (size + 1), F.floor(at / (size + 1))).otherwise(F.floor((at - extra) / max(1, size)))
+    return placed.select("ticker", "vol_daily", (group + 1).cast("int").alias("volatility"))
 
 
 def sentiment_ranks(sentiment: DataFrame) -> DataFrame:
@@ -147,16 +150,18 @@ def ranked_tickers(forecasts: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Tickers per volatility class ranked by expected 180-day return, best first.
 
     Only tickers with a known class, a positive price today and a 180-day
-    price are ranked.  Each class's window holds that class's tickers.
+    price are ranked.  All are numbered at once; a class's ranks start at its first number.
     """
     fc = first_forecast_per_ticker(forecasts).where(
         F.col("volatility").isin(1, 2, 3) & (F.col("day_0") > 0) & ~F.isnan("day_0")
         & F.col("day_180").isNotNull() & ~F.isnan("day_180"))
     ranks = sentiment_ranks(sentiment)
     scored = fc.join(ranks, "ticker", "left").withColumn(
-        "expected", F.col("day_180") / F.col("day_0") - F.lit(1))
-    w = Window.partitionBy("volatility").orderBy(F.desc("expected"), F.asc("ticker"))
-    return scored.withColumn("pos", F.row_number().over(w))
+        "loss", F.lit(1) - F.col("day_180") / F.col("day_0"))
+    placed = global_position(scored, ["volatility", "loss", "ticker"])
+    firsts = placed.groupBy("volatility").agg(F.min("position").alias("first"))  # three rows at most
+    return (placed.join(F.broadcast(firsts), "volatility")
+            .withColumn("pos", (F.col("position") - F.col("first") + 1).cast("int")).drop("position", "first", "loss"))
 
 
 def recommendation_lists(profiles: DataFrame, holdings: DataFrame, forecasts: DataFrame,

@@ -38,7 +38,7 @@ def buy_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.buy_flags(t.recommendations, t.forecasts, t.sentiment)
 
 
-def client_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every client, the tickers to recommend at each volatility class."""
+def client_recommendation_lists(spark: SparkSession, tables_dir: str, length: int = sg.LIST_LENGTH) -> DataFrame:
+    """For every client, the ``length`` tickers to recommend at each volatility class."""
     t = tables(spark, tables_dir)
-    return sg.recommendation_lists(t.client_profiles, t.holdings, t.forecasts, t.sentiment)
+    return sg.recommendation_lists(t.client_profiles, t.holdings, t.forecasts, t.sentiment, length)
