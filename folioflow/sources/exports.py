@@ -81,10 +81,20 @@ def read_forecasts_csv(spark: SparkSession, path: str) -> DataFrame:
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """The names on a CSV export's header line, exactly as written.
 
-    Only the first line of the first file is read.
+    The files of a folder must share one header, since columns go by position.
     """
-    line = spark.read.text(path).first()
-    return next(csv.reader([line[0]])) if line else []
+    lines = spark.read.text(path)
+    if len(spark.read.format("binaryFile").load(path).select("path").take(2)) < 2:
+        heads = lines.take(1)
+    else:  # a file's header is the first row that its first split yields
+        heads = (lines.select("value", F.col("_metadata.file_path").alias("file"),
+                              F.col("_metadata.file_block_start").alias("block"),
+                              F.monotonically_increasing_id().alias("row"))
+                 .where("block = 0").groupBy("file").agg(F.min_by("value", "row").alias("head"))
+                 .select("head").distinct().take(2))
+        if len(heads) > 1:
+            raise ValueError(f"the files in {path} have different headers")
+    return next(csv.reader([heads[0][0]])) if heads else []
 
 
 def _positional(spark: SparkSession, path: str, width: int) -> DataFrame:

@@ -68,6 +68,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name])
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read the catalog table ``table`` (such as ``warehouse.clients``) as the input table ``name``.
+
+    Columns are found by name, whatever their case and order.
+    """
+    df = spark.table(table)
+    return conform(df.toDF(*[c.lower() for c in df.columns]), SCHEMAS[name])
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its fixed schema.
@@ -79,10 +88,9 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
-    if single:
-        parent, base = path.rstrip("/").rsplit("/", 1)
+    parent, base = path.rsplit("/", 1)
+    first = spark.read.format("binaryFile").load(path).select("path").first()
+    if first and first.path.endswith(f"/{base}"):
         return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
 
