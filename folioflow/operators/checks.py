@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.money import nan_to_null, round_cents
 from .allocation import first_forecast_per_ticker
 from .clients import known_clients
 from .ticks import dedup_ticks
@@ -68,3 +69,22 @@ def stale_recommendations(recommendations: DataFrame, forecasts: DataFrame) -> D
             .select("client_id", "ticker", F.col("day_180").alias("reco_day_180"),
                     F.col("trend_180").alias("reco_trend"),
                     F.col("f180").alias("forecast_day_180"), F.col("ftrend").alias("forecast_trend")))
+
+
+def repaired_holdings(holdings: DataFrame, forecasts: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Every lot, with badly written tickers and missing market values put right where possible.
+
+    A ticker that neither table has is trimmed and put in upper case (a-z), if they
+    have it then.  A missing value becomes units times unit price, to cents.
+    """
+    known = forecasts.select("ticker").unionByName(price_history.select("ticker")).distinct()
+    trimmed = F.regexp_replace("ticker", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    clean = F.translate(trimmed, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    rows = (holdings.withColumn("clean", clean)
+            .join(known.withColumn("is_known", F.lit(True)), "ticker", "left")
+            .join(known.select(F.col("ticker").alias("clean"), F.lit(True).alias("clean_known")), "clean", "left"))
+    renamed = F.col("is_known").isNull() & F.col("clean_known").isNotNull()
+    stored, computed = nan_to_null("market_value"), nan_to_null(round_cents(F.col("units") * F.col("unit_price")))
+    return rows.select("client_id", F.when(renamed, F.col("clean")).otherwise(F.col("ticker")).alias("ticker"),
+                       "units", "unit_price", F.coalesce(stored, computed).alias("market_value"),
+                       (renamed | (stored.isNull() & computed.isNotNull())).alias("repaired"))

@@ -148,3 +148,24 @@ def risk_mismatch(current: DataFrame, profiles: DataFrame, forecasts: DataFrame)
         F.count(F.lit(1)).alias("n_lots"), sum_or_zero("market_value").alias("aum"),
         F.count(F.when(bad, 1)).alias("n_mismatched"),
         sum_or_zero(F.when(bad, F.col("market_value"))).alias("mismatched_value"))
+
+
+def value_history(holdings: DataFrame, profiles: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What the lots that each known client holds now were worth at every close of the feed.
+
+    A missing bar takes the ticker's last close before it.  Lots without units, and
+    days before a ticker's first bar, are left out.  Units are added up per client
+    and ticker before they meet the days.
+    """
+    units = (holdings.where(F.col("units").isNotNull() & ~F.isnan("units"))
+             .join(known_clients(profiles), "client_id", "left_semi")
+             .groupBy("client_id", "ticker").agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("n")))
+    last_day = quotes.agg(F.max("quote_date")).first()[0]
+    following = F.lead("quote_date").over(Window.partitionBy("ticker").orderBy("quote_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last_day).cast("date"))
+    closes = (quotes.groupBy("ticker", "quote_date").agg(F.max("close_price").alias("price"))
+              .withColumn("until", until)
+              .select("ticker", "price", F.explode(F.sequence("quote_date", "until")).alias("quote_date"))
+              .join(quotes.select("quote_date").distinct(), "quote_date", "left_semi"))
+    return (units.join(closes, "ticker").groupBy("client_id", "quote_date")
+            .agg(F.sum(F.col("units") * F.col("price")).alias("value"), F.sum("n").alias("n_lots")))

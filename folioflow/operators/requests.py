@@ -129,3 +129,19 @@ def risk_options(recommendations: DataFrame) -> DataFrame:
             F.lit(0).cast("int").alias("risk"), F.lit(1).alias("_last")))
     w = Window.orderBy("_last", "risk")
     return offered.select(F.row_number().over(w).cast("bigint").alias("position"), "risk")
+
+
+def outdated_risk(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Requests advised at a stored risk class that the client no longer had when it asked.
+
+    A request without a risk takes the client's first profile.  The valid one is the
+    last loaded up to the request; of several loaded at once, the lowest.
+    """
+    loads = profiles.groupBy("client_id", "loaded_at").agg(F.min("risk_profile").alias("risk_profile"))
+    first = first_profiles(profiles).select("client_id", F.col("risk_profile").alias("used_profile"))
+    return (requests.where(F.col("risk").isNull()).select("request_id", "client_id", "submitted_at")
+            .join(loads, "client_id").where(F.col("loaded_at") <= F.col("submitted_at"))
+            .groupBy("request_id", "client_id", "submitted_at")
+            .agg(F.max_by("risk_profile", "loaded_at").alias("valid_profile"), F.max("loaded_at").alias("valid_since"))
+            .join(first, "client_id").where(~F.col("used_profile").eqNullSafe(F.col("valid_profile")))
+            .select("request_id", "client_id", "submitted_at", "used_profile", "valid_profile", "valid_since"))

@@ -229,3 +229,19 @@ SELECT ticker, count(*) AS n_lots, count(DISTINCT client_id) AS n_clients,
 FROM cur WHERE ticker IS NULL OR ticker NOT IN (SELECT ticker FROM forecasts)
 GROUP BY ticker"""
 
+
+def outdated_risk_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests advised at a stored risk class that the client no longer had when it asked."""
+    t = tables(spark, tables_dir)
+    return rq.outdated_risk(t.requests, t.client_profiles)
+
+
+OUTDATED_RISK_REQUESTS_SQL = "WITH " + FIRST_PROFILE_CTE + """,
+v AS (
+  SELECT r.request_id, r.client_id, r.submitted_at, p.risk_profile AS valid_profile, p.loaded_at AS valid_since
+  FROM requests r JOIN client_profiles p ON p.client_id = r.client_id AND p.loaded_at <= r.submitted_at
+  WHERE r.risk IS NULL
+  QUALIFY row_number() OVER (PARTITION BY r.request_id
+                             ORDER BY p.loaded_at DESC, p.risk_profile ASC NULLS LAST) = 1)
+SELECT v.request_id, v.client_id, v.submitted_at, fp.risk_profile AS used_profile, v.valid_profile, v.valid_since
+FROM v JOIN fp ON fp.client_id = v.client_id WHERE fp.risk_profile IS DISTINCT FROM v.valid_profile"""

@@ -80,3 +80,26 @@ SELECT r.client_id, r.ticker, r.day_180 AS reco_day_180, r.trend_180 AS reco_tre
 FROM recommendations r JOIN ff f ON f.ticker = r.ticker
 WHERE r.day_30 IS DISTINCT FROM f.day_30 OR r.day_90 IS DISTINCT FROM f.day_90
    OR r.day_180 IS DISTINCT FROM f.day_180 OR r.trend_180 IS DISTINCT FROM f.trend_180"""
+
+
+def repair_holdings(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Lots with known tickers and market values put right; written as a table of their own."""
+    t = tables(spark, tables_dir)
+    return written(ck.repaired_holdings(t.holdings, t.forecasts, t.price_history), "repaired_holdings", path)
+
+
+REPAIR_HOLDINGS_SQL = r"""
+WITH known AS (SELECT ticker FROM forecasts UNION SELECT ticker FROM price_history),
+h AS (
+  SELECT *, upper(trim(ticker, E' \t\r\n')) AS clean,
+         CASE WHEN NOT isnan(market_value) THEN market_value END AS stored,
+         round_even(units * unit_price * 100, 0) / 100 AS computed
+  FROM holdings),
+r AS (
+  SELECT *, ticker NOT IN (SELECT ticker FROM known) AND clean IN (SELECT ticker FROM known) AS renamed,
+         CASE WHEN NOT isnan(computed) THEN computed END AS usable
+  FROM h)
+SELECT client_id, CASE WHEN renamed THEN clean ELSE ticker END AS ticker, units, unit_price,
+       coalesce(stored, usable) AS market_value,
+       coalesce(renamed, false) OR (stored IS NULL AND usable IS NOT NULL) AS repaired
+FROM r"""

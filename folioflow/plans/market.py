@@ -241,3 +241,18 @@ SELECT a.request_id, a.ticker, a.trend,
        coalesce(a.trend = 'Down', false) AS is_down
 FROM adv a LEFT JOIN cl
   ON cl.ticker = a.ticker AND cl.trade_date = """ + sql_date(DEFAULT_AS_OF - dt.timedelta(days=1))
+
+
+def refresh_price_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The price history brought up to date with the feed's bars; written as a new snapshot."""
+    t = tables(spark, tables_dir)
+    return written(sr.refreshed_history(t.price_history, t.quotes), "price_history", path)
+
+
+REFRESH_PRICE_HISTORY_SQL = """
+WITH h AS (SELECT ticker, price_date, max(price) FILTER (NOT isnan(price)) AS price
+           FROM price_history GROUP BY ticker, price_date),
+q AS (SELECT ticker, quote_date AS price_date, max(close_price) AS price FROM quotes GROUP BY ticker, quote_date)
+SELECT ticker, price_date, coalesce(h.price, q.price) AS price,
+       CASE WHEN h.price IS NULL AND q.price IS NOT NULL THEN 'feed' ELSE 'history' END AS source
+FROM h FULL JOIN q USING (ticker, price_date)"""

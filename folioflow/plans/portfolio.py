@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clients as ops
 from ..operators.quotes import closes_on
+from ..sources.tables import read_catalog_table
 from .common import (
     CURRENT_PORTFOLIO_SQL_BODY, DEFAULT_AS_OF, FIRST_PROFILE_CTE, sql_date, tables, written,
 )
@@ -175,3 +176,26 @@ SELECT client_id, risk_profile, count(*) AS n_lots, coalesce(sum(market_value),
        count(*) FILTER (WHERE bad) AS n_mismatched,
        coalesce(sum(market_value) FILTER (WHERE bad), 0.0) AS mismatched_value
 FROM x GROUP BY client_id, risk_profile"""
+
+
+def portfolio_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value of each client's present lots at every daily close of the feed."""
+    t = tables(spark, tables_dir)
+    return ops.value_history(t.holdings, t.client_profiles, t.quotes)
+
+
+PORTFOLIO_VALUE_HISTORY_SQL = """
+WITH px AS (
+  SELECT d.quote_date, q.ticker, arg_max(q.close_price, q.quote_date) AS price
+  FROM (SELECT DISTINCT quote_date FROM quotes) d JOIN quotes q ON q.quote_date <= d.quote_date
+  GROUP BY d.quote_date, q.ticker)
+SELECT h.client_id, px.quote_date, sum(h.units * px.price) AS value, count(*) AS n_lots
+FROM holdings h JOIN px ON px.ticker = h.ticker
+WHERE NOT isnan(h.units) AND h.client_id IN (SELECT client_id FROM client_profiles)
+GROUP BY h.client_id, px.quote_date"""
+
+
+def holdings_from_catalog(spark: SparkSession, profiles_table: str, holdings_table: str) -> DataFrame:
+    """Every lot of a known client with its first risk profile, from a warehouse's catalog tables."""
+    return ops.client_holdings(read_catalog_table(spark, holdings_table, "holdings"),
+                               read_catalog_table(spark, profiles_table, "client_profiles"))

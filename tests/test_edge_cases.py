@@ -285,3 +285,15 @@ def test_first_data_line_is_dropped_once_per_file_across_splits(spark):
     dates = sorted(r.price_date for r in rows)
     expected = sorted(d0 + dt.timedelta(days=i) for i in list(range(1, 400)) + list(range(401, 700)))
     assert dates == expected
+
+
+def test_wide_files_of_a_folder_must_share_their_header(spark):
+    folder = tempfile.mkdtemp(prefix="wide-")
+    for name, header in (("a.csv", "Date,AAA,BBB"), ("b.csv", "Date,AAA,BBB")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(f"{header}\n2024-01-02,1.0,2.0\n")
+    assert ex.read_wide_series(spark, folder, skip_first_line=False).count() == 4
+    with open(os.path.join(folder, "c.csv"), "w") as f:
+        f.write("Date,BBB,AAA\n2024-01-03,1.0,2.0\n")
+    with pytest.raises(ValueError, match="different headers"):
+        ex.read_wide_series(spark, folder, skip_first_line=False)

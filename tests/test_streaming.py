@@ -128,3 +128,18 @@ def test_streamed_advice_over_several_batches_in_one_run(spark, sf0001):
     assert batches >= 2
     expected = advice_frame(tables(spark, sf0001)).select(final.columns)
     assert _rows(final) == _rows(expected)
+
+
+def test_streamed_advice_reads_only_the_folders_of_its_clients(spark, sf0001):
+    import contextlib
+    import io
+
+    from folioflow.plans.common import DEFAULT_AS_OF
+
+    context = streamed_advice.AdviceContext(tables(spark, sf0001), DEFAULT_AS_OF)
+    client = read_table(spark, sf0001, "holdings").select("client_id").limit(1)
+    [lots] = context.rows_of(client, context.labelled)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        lots.explain("formatted")
+    assert "PartitionFilters: [isnotnull(client_part" in out.getvalue()
