@@ -2,8 +2,9 @@
 
 Disguised words are restored by a noisy channel: each suspicious piece ("1d10t",
 "i d i o t", "idioooot") becomes a lattice of the letters that may have been
-meant, and Viterbi decoding picks the likeliest path under a character trigram
-model counted over all documents.  Other words have a single path and stay.
+meant, with a possible word's edge between spaced-out letters, and Viterbi
+decoding picks the likeliest path under a model of four characters in a row,
+counted over all documents.  Other words have a single path and stay.
 
 The score is a logistic regression on marker words and word beginnings, chosen
 from labelled documents.
@@ -11,8 +12,9 @@ from labelled documents.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -37,52 +39,96 @@ _WORDS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _LETTER, _CODE, _GAP = 1, 2, 4
 _KIND = np.array([_LETTER if 97 <= b <= 122 else _CODE if chr(b) in LEET else _GAP if chr(b) in " ._-*" else 0
                   for b in range(256)], np.uint8)
-_SUBSTITUTED, _DROPPED, _KEPT = -1.5, -0.5, -4.0
+_SUBSTITUTED, _DROPPED, _KEPT = -1.5, -0.5, -8.0
+_ENDINGS = "!|+"  # often follow a word as themselves
+_CACHED_LETTERS = 64
+
+
+def _grams(text: str) -> Iterator[np.ndarray]:
+    """Codes of every four characters in a row; neighbouring edges count as one."""
+    raw = np.frombuffer(f" {text} ".encode(), np.uint8)
+    last = np.full(3, _EDGE)
+    for at in range(0, len(raw), 1 << 18):
+        s = np.concatenate([last, _SYMBOL[raw[at:at + (1 << 18)]]])
+        again = (s[1:] == _EDGE) & (s[:-1] == _EDGE)
+        again[:2] = False
+        s = s[np.concatenate([[True], ~again])]
+        yield ((s[:-3] * _SYMBOLS + s[1:-2]) * _SYMBOLS + s[2:-1]) * _SYMBOLS + s[3:]
+        last = s[-3:]
 
 
 def character_model(documents: DataFrame) -> np.ndarray:
-    """Log-probability of each character after two others, counted over every text."""
+    """Log-probability of each character after three others, counted over every text."""
     @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_SYMBOLS ** 3, np.int64)
+        total = np.zeros(_SYMBOLS ** 4, np.int64)
         for batch in batches:
             for text in batch.column(0):
                 if text.as_py():
-                    raw = np.frombuffer(f"  {text.as_py()}  ".encode(), np.uint8)
-                    for at in range(0, len(raw) - 2, 1 << 18):
-                        s = _SYMBOL[raw[at:at + (1 << 18) + 2]]
-                        total += np.bincount((s[:-2] * _SYMBOLS + s[1:-1]) * _SYMBOLS + s[2:], minlength=len(total))
+                    for grams in _grams(text.as_py()):
+                        np.add.at(total, grams, 1)
         seen = np.flatnonzero(total)
         yield pa.record_batch({"gram": pa.array(seen), "n": pa.array(total[seen])})
 
-    counts = np.full(_SYMBOLS ** 3, 0.1)
-    for gram, n in documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
-        counts[gram] += n
-    counts = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
+    counts = np.zeros(_SYMBOLS ** 4)
+    found = documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["gram"].to_numpy()] = found["n"].to_numpy()
+    shorter = [counts.reshape(-1, _SYMBOLS)]
+    while len(shorter[-1]) > 1:
+        shorter.append(shorter[-1].reshape(_SYMBOLS, -1, _SYMBOLS).sum(axis=0))
+    chance = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
+    for own in reversed(shorter):  # rare contexts lean on shorter ones
+        chance = np.tile(chance, (len(own) // len(chance), 1))
+        chance = (own + 2 * chance) / (own.sum(axis=1, keepdims=True) + 2)
+    return np.log(chance).astype(np.float32).ravel()
+
 
+def decode(piece: str, model: Sequence[float], spaced: bool = False) -> str:
+    """The likeliest words behind a disguised piece of lower-case text.
+
+    ``spaced`` letters had gaps between them, any of which may be a word's edge.
+    """
+    # A state is the code of the last three characters; a path links each letter to those before it.
+    best: dict = {(_EDGE * _SYMBOLS + _EDGE) * _SYMBOLS + _EDGE: (0.0, None)}
+    stretched = {char for char in set(piece) if char * 3 in piece}
+    ending = len(piece.rstrip(_ENDINGS))
+
+    def add(states: dict, state: int, score: float, symbol: int, path: tuple) -> None:
+        if symbol != _EDGE or state % _SYMBOLS != _EDGE:
+            state = state * _SYMBOLS + symbol
+            score += model[state]
+            state %= _SYMBOLS ** 3
+        if state not in states or states[state][0] < score:
+            states[state] = (score, path)
 
-def decode(piece: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised piece of lower-case text."""
-    best = {(_EDGE, _EDGE): (0.0, "")}
     for at, char in enumerate(piece):
+        if spaced and at:
+            for state, (score, path) in list(best.items()):
+                if state % _SYMBOLS != _EDGE:
+                    add(best, state, score, _EDGE, (" ", path))
         if char in LEET:
-            choices = [(ord(c) - 97, c, _SUBSTITUTED) for c in LEET[char]] + [(_EDGE, " ", _KEPT)]
+            choices = [(ord(c) - 97, c, _SUBSTITUTED) for c in LEET[char]] + [(_EDGE, " ", 0.0 if at >= ending else _KEPT)]
         elif "a" <= char <= "z":
             choices = [(ord(char) - 97, char, 0.0)]
         else:
             choices = [(_EDGE, " ", 0.0)]
-        repeated = at > 0 and piece[at - 1] == char and piece.count(char * 3) > 0
+        repeated = at > 0 and piece[at - 1] == char and char in stretched
         after: dict = {}
-        for (a, b), (score, text) in best.items():
-            options = [((b, s), score + model[a, b, s] + cost, text + c) for s, c, cost in choices]
-            if repeated:
-                options.append(((a, b), score + _DROPPED, text))
-            for state, new, own in options:
-                if state not in after or after[state][0] < new:
-                    after[state] = (new, own)
+        for state, (score, path) in best.items():
+            for symbol, letter, cost in choices:
+                add(after, state, score + cost, symbol, (letter, path))
+            if repeated and (state not in after or after[state][0] < score + _DROPPED):
+                after[state] = (score + _DROPPED, path)
         best = after
-    return max((score + model[a, b, _EDGE], text) for (a, b), (score, text) in best.items())[1]
+    ends: dict = {}
+    for state, (score, path) in best.items():
+        add(ends, state, score, _EDGE, path)
+    path = max(ends.values(), key=lambda end: end[0])[1]
+    letters = []
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def _disguised(kind: np.ndarray, low: np.ndarray) -> list[tuple[int, int, bool]]:
@@ -108,8 +154,7 @@ def _disguised(kind: np.ndarray, low: np.ndarray) -> list[tuple[int, int, bool]]
             continue
         start = end_at = seed
         if spaced[seed]:
-            gap = low[seed + 1]
-            while end_at + 2 < n and low[end_at + 1] == gap and body[end_at + 2] and (end_at + 3 >= n or not body[end_at + 3]):
+            while end_at + 2 < n and kind[end_at + 1] == _GAP and body[end_at + 2] and (end_at + 3 >= n or not body[end_at + 3]):
                 end_at += 2
         else:
             while start > end and body[start - 1]:
@@ -122,22 +167,26 @@ def _disguised(kind: np.ndarray, low: np.ndarray) -> list[tuple[int, int, bool]]
 
 
 class Restorer:
-    """Restores disguised words; repeated pieces are decoded once."""
+    """Restores disguised words; short pieces that repeat are decoded once."""
 
     def __init__(self, model: np.ndarray) -> None:
-        self.decode = lru_cache(50_000)(lambda piece: decode(piece, model))
+        self.model = array("f", model.tobytes())
+        self.cached = lru_cache(50_000)(lambda piece, spaced: decode(piece, self.model, spaced))
+
+    def decode(self, piece: str, spaced: bool) -> str:
+        return self.cached(piece, spaced) if len(piece) <= _CACHED_LETTERS else decode(piece, self.model, spaced)
 
     def __call__(self, text: str | None) -> str:
         """The text's words in lower case, each UTF-8 byte as one character."""
         low = (text or "").encode().lower()
         if not low:
             return " "
-        array = np.frombuffer(low, np.uint8)
+        codes = np.frombuffer(low, np.uint8)
         parts, last = [], 0
-        for start, end, spaced in _disguised(_KIND[array], array):
+        for start, end, spaced in _disguised(_KIND[codes], codes):
             piece = low[start:end].decode()
             # No word is as long as 64 letters; longer pieces are keys or noise and have no hidden reading.
-            restored = self.decode(piece[::2] if spaced else piece) if end - start <= 64 * (1 + spaced) else piece
+            restored = self.decode(piece[::2] if spaced else piece, spaced) if end - start <= 64 * (1 + spaced) else piece
             parts += [low[last:start], restored.encode()]
             last = end
         return f" {' '.join(b''.join([*parts, low[last:]]).translate(_WORDS).decode('latin-1').split(' '))} "

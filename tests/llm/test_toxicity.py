@@ -32,6 +32,21 @@ def test_restores_disguised_words(spark, corpus):
     assert restore("é$ 4 " + "a1" * 5000)
 
 
+@pytest.fixture(scope="module")
+def restore(spark):
+    """Made-up rude sentences, plain and later disguised for the tests."""
+    rude = ["what a moron you are", "you are an idiot and a loser", "what an ass", "i am a moron", "this is shit, you idiot"]
+    texts = [(i, rude[i % len(rude)]) for i in range(50)]
+    return toxicity.Restorer(toxicity.character_model(spark.createDataFrame(texts, "doc_id long, text string")))
+
+
+def test_finds_word_edges_between_spaced_letters(restore):
+    assert restore("What a m o r o n").split() == ["what", "a", "moron"]
+    assert restore("what a m.o.r.o.n").split() == ["what", "a", "moron"]
+    assert restore("y o u i d i o t").split() == ["you", "idiot"]
+    assert restore("y o u a r e a n 1 d i o t a n d a l o s e r").split() == "you are an idiot and a loser".split()
+
+
 def test_disguised_toxic_texts_score_high(spark, corpus):
     odd = [(1000, None, None), (1001, "", 1), (1002, "what an 1d10t you are", None), (1003, "the m o r o n said", None),
            (1004, "the river and the market " * 20000, None)]
