@@ -137,9 +137,7 @@ def _disguised(kind: np.ndarray, low: np.ndarray) -> list[tuple[int, int, bool]]
     padded = np.concatenate([np.zeros(1, np.uint8), kind, np.zeros(8, np.uint8)])
     at = lambda k: padded[k + 1:k + 1 + n]
     letter, code = at(0) == _LETTER, at(0) == _CODE
-    inside = letter & (at(1) == _CODE) & ((at(2) == _LETTER) | ((at(2) == _CODE) & (at(3) == _LETTER)))
-    front = code & (at(1) == _LETTER) & (at(2) == _LETTER) & (at(-1) & (_LETTER | _CODE) == 0)
-    seeds = inside | front
+    seeds = (letter & (at(1) == _CODE)) | (code & (at(1) == _LETTER))
     if n > 2:
         seeds[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
     single = (at(0) & (_LETTER | _CODE) > 0) & (at(1) == _GAP)
@@ -185,9 +183,7 @@ class Restorer:
         parts, last = [], 0
         for start, end, spaced in _disguised(_KIND[codes], codes):
             piece = low[start:end].decode()
-            # No word is as long as 64 letters; longer pieces are keys or noise and have no hidden reading.
-            restored = self.decode(piece[::2] if spaced else piece, spaced) if end - start <= 64 * (1 + spaced) else piece
-            parts += [low[last:start], restored.encode()]
+            parts += [low[last:start], self.decode(piece[::2] if spaced else piece, spaced).encode()]
             last = end
         return f" {' '.join(b''.join([*parts, low[last:]]).translate(_WORDS).decode('latin-1').split(' '))} "
 

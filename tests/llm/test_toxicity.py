@@ -47,6 +47,12 @@ def test_finds_word_edges_between_spaced_letters(restore):
     assert restore("y o u a r e a n 1 d i o t a n d a l o s e r").split() == "you are an idiot and a loser".split()
 
 
+def test_decodes_every_mixed_piece_of_any_length(restore):
+    for disguised, meant in (("l053r", "loser"), ("1d107", "idiot"), ("a55", "ass"), ("sh17", "shit"), ("m" + "o" * 70 + "ron", "moron")):
+        assert restore(f"you {disguised}!").split() == ["you", meant]
+    assert restore("y o u a r e a n i d i o t " * 500).split() == "you are an idiot".split() * 500
+
+
 def test_disguised_toxic_texts_score_high(spark, corpus):
     odd = [(1000, None, None), (1001, "", 1), (1002, "what an 1d10t you are", None), (1003, "the m o r o n said", None),
            (1004, "the river and the market " * 20000, None)]
