@@ -8,10 +8,14 @@ lines, where short licence notices stand.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Full licence texts and usual one-line notices: identifier, text.
+#: Short licence texts and usual one-line notices: identifier, text.  The folder licence_texts holds longer ones.
 KNOWN_LICENCES = [
     ("MIT", """MIT License
 
@@ -36,26 +40,61 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 #: Spellings that licence lists treat as equal: pattern, common form.
 EQUIVALENT = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
               ("organisation", "organization"), ("merchantibility", "merchantability"), ("copyright owner", "copyright holder")]
+#: Where licences name their holder, in canonical form.
+_HOLDER = r"(neither the names? of|provided by|in no event shall) .{1,200}? (nor the names? of|as is|be liable)"
+#: What follows "copyright" in running text, where a line may break before it.
+_RUNNING = ("notice|also|holder|owner|law|license|licence|and|or|in|on|to|is|of|the software|resulting|interest|permission|"
+            "treat|disclaimer|statement|status|doctrine|protection|like|as|for|under|does|may|applies|material|action")
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """Every known text as ``licence_id, text``, also without its optional parts."""
+    found = list(KNOWN_LICENCES)
+    for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda file: file.name):
+        name = file.name.removesuffix(".txt")
+        found.append((name, file.read_text(encoding="utf-8")))
+        found += [(name, f"SPDX-License-Identifier: {name}{end}") for end in ("", *(("-only", "-or-later") if "GPL" in name else ()))]
+    return sorted({(name, form) for name, text in found for form in _forms(text)})
+
+
+def _forms(text: str) -> Iterator[str]:
+    """The text with and without a title of its own, list numbers, and advice on how to apply it."""
+    title, _, rest = text.partition("\n\n")
+    for body in (text, rest) if re.fullmatch(r"[\w -]+ License", title) else (text,):
+        terms = re.match(r"(?s).*END OF TERMS AND CONDITIONS", body)
+        for part in (body, *((terms[0], terms[0].removesuffix("END OF TERMS AND CONDITIONS")) if terms else ())):
+            yield part
+            yield re.sub(r"(?m)^\d\. ", "", part)
+
+
+def _respelled(text: Column) -> Column:
+    for spelling, common in EQUIVALENT:
+        text = F.replace(text, F.lit(spelling), F.lit(common))
+    return text
 
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form, without empty ones and copyright lines."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b(?! (?:notice|holder|owner))|\(c\)|©|all rights reserved).*$", "")
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b(?![ ,.;)\"-]*(?:$|(?:" + _RUNNING + r")))"
+                            r"|\(c\)(?! +(?:you must|under patent|the licen[sc]es granted|representations))|©|all rights reserved).*$", "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    for spelling, common in EQUIVALENT:
-        text = F.replace(text, F.lit(spelling), F.lit(common))
+    text = _respelled(text)
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def _whole(lines: str) -> Column:
-    return F.sha2(F.array_join(lines, " "), 256)
+    # A spelling may have been broken over two lines.
+    return F.sha2(F.regexp_replace(_respelled(F.array_join(lines, " ")), _HOLDER, "$1 $2"), 256)
 
 
 def find_licences(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -63,11 +102,11 @@ def find_licences(documents: DataFrame, known: DataFrame | None = None) -> DataF
 
     ``line`` is null where the whole document is the licence, else the number of
     the line that is, empty and copyright lines not counted.  ``known`` has
-    ``licence_id, text`` and defaults to the texts above.  Null and empty texts
+    ``licence_id, text`` and defaults to ``known_licences()``.  Null and empty texts
     hold no licence, and known texts without words match nothing.
     """
     if known is None:
-        known = documents.sparkSession.createDataFrame(KNOWN_LICENCES, "licence_id string, text string")
+        known = documents.sparkSession.createDataFrame(known_licences(), "licence_id string, text string")
     digests = (known.select("licence_id", canonical_lines(F.col("text")).alias("lines")).filter("size(lines) > 0")
                .select("licence_id", _whole("lines").alias("digest")).distinct())
     lines = documents.select(F.col("doc_id").cast("long").alias("doc_id"), canonical_lines(F.col("text")).alias("lines"))
