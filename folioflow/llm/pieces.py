@@ -1,23 +1,23 @@
 """Encode texts into SentencePiece ids with sampled segmentations, and decode ids.
 
-A tokenizer's own segmentation is refined into a lattice: each of its pieces may
-stay whole or be spelled out by smaller pieces of the vocabulary.  All paths
-decode to the same text.  A path's probability follows from the frequency ranks
-of its pieces, flattened by ``smoothing``.
+The lattice of a text holds every way to put it together from pieces of the
+vocabulary; characters without a piece are spelled in bytes.  All paths decode to
+the same text.  A path's probability follows from the frequency ranks of its
+pieces, flattened by ``smoothing``.
 
 Distinct paths are drawn by Gumbel top-k sampling without replacement.  An A*
 search keeps a queue of subtrees, each with the perturbed score of its best path,
-and always opens the best one; numpy handles a whole text's pieces at a time.
+and always opens the best one; numpy handles a whole text's words at a time.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
-from math import exp, expm1, inf, log
-from typing import NamedTuple
+from math import exp, expm1, inf, log, prod
 
 import numpy as np
 import pyarrow as pa
@@ -28,86 +28,179 @@ from pyspark.sql import functions as F
 
 from folioflow.llm.memory import tidy
 
-#: Likeliest spellings of one piece that the lattice holds.
-SPELLINGS = 8
 SPACE = "▁"
-_CACHED_WORDS = 150_000
+_CACHED_NODES = 1_000_000
+_SHARED_LETTERS = 32
+_STEPS = 1 << 32  # in which chances are counted, so that a draw doesn't depend on its node's number
 _RESULT = "doc_id long, samples array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>"
 
 
-class Lattice(NamedTuple):
-    """Every piece's spellings: log-probabilities, running totals of probability, and ids in a flat array."""
-
-    log_p: np.ndarray
-    total: np.ndarray
-    start: np.ndarray
-    size: np.ndarray
-    ids: np.ndarray
-
-
-def build_lattice(tokenizer: sentencepiece.SentencePieceProcessor, smoothing: float, spellings: int = SPELLINGS) -> Lattice:
-    n = tokenizer.get_piece_size()
-    pieces = tokenizer.id_to_piece(list(range(n)))
-    plain = [not (tokenizer.is_byte(i) or tokenizer.is_control(i) or tokenizer.is_unknown(i)) for i in range(n)]
-    weight = {p: (-smoothing * log(10 + min(n, -tokenizer.get_score(i))), i) for i, p in enumerate(pieces) if plain[i]}
-    log_p = np.full((n, spellings), -inf)
-    start, size, flat = np.zeros((n, spellings), np.int32), np.zeros((n, spellings), np.int32), []
-    for i, piece in enumerate(pieces):
-        paths = [(0.0, (i,))]
-        if plain[i]:
-            best: list[list] = [[(0.0, ())]]
-            for end in range(1, len(piece) + 1):
-                found = [(score + own[0], (*ids, own[1])) for at in range(end)
-                         if (own := weight.get(piece[at:end])) for score, ids in best[at]]
-                best.append(heapq.nlargest(spellings, found))
-            paths = best[-1]
-        scores = np.array([score for score, _ in paths])
-        log_p[i, :len(paths)] = scores - np.logaddexp.reduce(scores)
-        for k, (_, ids) in enumerate(paths):
-            start[i, k], size[i, k] = len(flat), len(ids)
-            flat += ids
-    total = np.cumsum(np.exp(log_p), axis=1)
-    total[:, -1] = 1
-    total[np.isneginf(np.roll(log_p, -1, axis=1))] = 1
-    return Lattice(log_p, total, start, size, np.array(flat, np.int32))
-
-
-def sample_paths(lattice: Lattice, pieces: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple]:
-    """Draw up to ``k`` distinct paths as (spelling of each piece, log-probability, log of its chance to be drawn)."""
-    if not len(pieces):
-        return [(pieces, 0.0, 0.0)]
-    log_p, total = lattice.log_p[pieces], lattice.total[pieces]
+class Lattice:
+    """All segmentations of words into vocabulary pieces; words that end alike share their nodes.
+
+    A node is the rest of a word.  Its edges are the pieces it may begin with, each
+    with its share of the summed weight of all segmentations of that rest, so that a
+    walk from a word's node draws from exactly all of its segmentations.
+    """
+
+    def __init__(self, tokenizer: sentencepiece.SentencePieceProcessor, smoothing: float) -> None:
+        self.tokenizer = tokenizer
+        n = tokenizer.get_piece_size()
+        pieces = tokenizer.id_to_piece(list(range(n)))
+        plain = [not (tokenizer.is_byte(i) or tokenizer.is_control(i) or tokenizer.is_unknown(i)) for i in range(n)]
+        self.weight = {p: ((10 + min(n, -tokenizer.get_score(i))) ** -smoothing, i) for i, p in enumerate(pieces) if plain[i]}
+        self.rare = (10 + n) ** -smoothing
+        self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if tokenizer.is_byte(i)}
+        self.longest = max(map(len, self.weight))
+        self.beginnings = {p[:k]: (0.0, -1) for p in self.weight for k in range(1, len(p))} | self.weight
+        # Pieces hold spaces only in front, and no line breaks, so words are independent.
+        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.weight):
+            self.words = re.compile("(?s).+")
+        self.clear()
+
+    def clear(self) -> None:
+        self.nodes = {"": 0}
+        self.mass = array("d", [1.0])
+        self.reach, self.chance = array("d", [1.0]), array("d", [1.0])  # node 0 is a word's end
+        self.piece, self.next = array("i", [-1]), array("i", [0])
+
+    def _add(self, weights: list[float], pieces: list[int], to: list[int]) -> int:
+        """A new node with edges of the given weights, pieces and next nodes."""
+        node = len(self.mass)
+        total = sum(weights)
+        self.mass.append(total)
+        if len(weights) == 1:
+            self.chance.append(1.0)
+        else:
+            share, last = 0.0, weights[-1]
+            for w in weights[:-1]:
+                w /= total
+                self.chance.append(w)
+                share += w
+                self.reach.append(node + int(share * _STEPS) / _STEPS)
+            self.chance.append(last / total)
+        self.reach.append(node + 1.0)
+        self.piece.extend(pieces)
+        self.next.extend(to)
+        return node
+
+    def _node(self, word: str) -> int:
+        size, longest, nodes, beginnings = len(word), self.longest, self.nodes, self.beginnings
+        after, mass = [0] * (size + 1), [1.0] * (size + 1)
+        for at in range(size - 1, -1, -1):
+            short = size - at <= _SHARED_LETTERS
+            if short and (known := nodes.get(word[at:])):
+                after[at], mass[at] = known, self.mass[known]
+                continue
+            weights, pieces, to = [], [], []
+            for end in range(at + 1, min(size, at + longest) + 1):
+                own = beginnings.get(word[at:end])
+                if own is None:
+                    break
+                if own[0]:
+                    weights.append(own[0] * mass[end])
+                    pieces.append(own[1])
+                    to.append(after[end])
+            if word[at] not in self.weight:  # spelled in bytes
+                ids = [self.bytes.get(b, self.tokenizer.unk_id()) for b in word[at].encode()] if self.bytes else [self.tokenizer.unk_id()]
+                next_, whole = after[at + 1], mass[at + 1]
+                for i in reversed(ids[1:]):
+                    whole *= self.rare
+                    next_ = self._add([whole], [i], [next_])
+                weights.append(whole * self.rare)
+                pieces.append(ids[0])
+                to.append(next_)
+            after[at] = self._add(weights, pieces, to)
+            mass[at] = self.mass[after[at]]
+            if short:
+                nodes[word[at:]] = after[at]
+            elif not 1e-100 < mass[at] < 1e100:  # only ratios between neighbours count
+                mass[at:at + longest] = [m / mass[at] for m in mass[at:at + longest]]
+        nodes[word] = after[0]
+        return after[0]
+
+    def __call__(self, text: str) -> np.ndarray:
+        """The nodes of a text's words; they hold until the next text."""
+        if len(self.mass) > _CACHED_NODES:
+            self.clear()
+        words = self.words.findall(self.tokenizer.normalize(text)) if text else []
+        nodes = self.nodes
+        return np.array([nodes.get(w) or self._node(w) for w in words], np.int64)
+
+    def draw(self, words: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """A segmentation of every word: the edges in order, and how many each word has."""
+        reach, to = np.frombuffer(self.reach), np.frombuffer(self.next, np.int32)
+        left, node, steps = np.arange(len(words)), words, []
+        size = np.zeros(len(words), np.int64)
+        while len(left):
+            edge = np.searchsorted(reach, node + rng.integers(0, _STEPS, len(left)) / _STEPS, "right")
+            steps.append((left, edge))
+            size[left] += 1
+            node = to[edge]
+            on = np.flatnonzero(node)
+            left, node = left[on], node[on]
+        start = np.cumsum(size) - size
+        edges = np.empty(int(size.sum()), np.int64)
+        for k, (word, edge) in enumerate(steps):
+            edges[start[word] + k] = edge
+        return edges, size
+
+    def draw_other(self, word: int, used: tuple, rng: np.random.Generator) -> np.ndarray:
+        """A segmentation of one word that is none of the ``used`` ones."""
+        found, node, before = [], word, 1.0
+        live = [(own.tolist(), prod(self.chance[e] for e in own.tolist())) for own in used]
+        while node and live:
+            first = int(np.searchsorted(np.frombuffer(self.reach), node, "right"))
+            chance = []
+            while not chance or self.reach[first + len(chance) - 1] < node + 1:
+                edge = first + len(chance)
+                whole = before * self.chance[edge]
+                rest = whole - sum(p for own, p in live if own[len(found)] == edge)
+                chance.append(rest if rest > 1e-13 * whole else 0.0)
+            edge = first + min(int(np.searchsorted(np.cumsum(chance), rng.random() * sum(chance), "right")), len(chance) - 1)
+            before *= self.chance[edge]
+            live = [(own, p) for own, p in live if own[len(found)] == edge]
+            found.append(edge)
+            node = self.next[edge]
+        rest = self.draw(np.array([node]), rng)[0] if node else []
+        return np.array([*found, *rest], np.int64)
+
+
+def sample_paths(lattice: Lattice, words: np.ndarray, k: int, rng: np.random.Generator) -> list[tuple]:
+    """Draw up to ``k`` distinct paths as (piece ids, log-probability, log of the chance to be drawn)."""
+    if not len(words):
+        return [(np.zeros(0, np.int32), 0.0, 0.0)]
+    chance, piece = np.frombuffer(lattice.chance), np.frombuffer(lattice.piece, np.int32)
     queue: list[tuple] = []
     drawn = []
 
-    def spell(at: int) -> np.ndarray:
-        return (rng.random(len(pieces) - at)[:, None] >= total[at:]).sum(axis=1)
-
-    def open_path(path: np.ndarray, top: float, at: int, used: tuple) -> None:
-        """Emit the best path below a node and queue what branches off it from piece ``at`` on."""
-        own = np.take_along_axis(log_p, path[:, None], 1)[:, 0]
+    def open_path(edges: np.ndarray, size: np.ndarray, top: float, at: int, used: tuple) -> None:
+        """Emit the best path below a node and queue what branches off it from word ``at`` on."""
+        start = np.cumsum(size) - size
+        own = np.add.reduceat(np.log(chance[edges]), start)
         before = np.concatenate([[0.0], np.cumsum(own)])
-        drawn.append((path, float(before[-1]), top))
+        drawn.append((piece[edges], float(before[-1]), top))
+        segment = lambda i: edges[start[i]:start[i] + size[i]]
+        used = (*used, segment(at))
         left = -np.expm1(np.minimum(own[at:], 0))
-        left[0] = 1 - np.exp(log_p[at, list(used)]).sum() if len(used) < np.isfinite(log_p[at]).sum() else 0
-        left[1:][np.isneginf(log_p[at + 1:, 1])] = 0  # a single spelling
+        if len(used) > 1:
+            left[0] = 1 - sum(chance[u].prod() for u in used)
         sides = np.flatnonzero(left > 1e-12)
         if len(sides):
             mass = before[at + sides] + np.log(left[sides])
             score = -np.logaddexp(-top, np.log(rng.standard_exponential(len(sides))) - mass)
             for s in np.argsort(-score)[:k + 1].tolist():
                 where = at + int(sides[s])
-                heapq.heappush(queue, (-float(score[s]), rng.random(), where, used if where == at else (int(path[where]),), path))
+                heapq.heappush(queue, (-float(score[s]), rng.random(), where, used if where == at else (segment(where),), edges, size))
 
-    first = spell(0)
-    open_path(first, -log(rng.standard_exponential()), 0, (int(first[0]),))
+    open_path(*lattice.draw(words, rng), -log(rng.standard_exponential()), 0, ())
     while len(drawn) < k and queue:
-        top, _, at, used, path = heapq.heappop(queue)
-        chance = np.exp(log_p[at])
-        chance[list(used)] = 0
-        path = np.concatenate([path[:at], spell(at)])
-        path[at] = int(np.searchsorted(np.cumsum(chance), rng.random() * chance.sum(), "right"))
-        open_path(path, -top, at, (*used, int(path[at])))
+        top, _, at, used, edges, size = heapq.heappop(queue)
+        other = lattice.draw_other(int(words[at]), used, rng)
+        later, sizes = lattice.draw(words[at + 1:], rng)
+        edges = np.concatenate([edges[:size[:at].sum()], other, later])
+        open_path(edges, np.concatenate([size[:at], [len(other)], sizes]), -top, at, used)
     bar = -queue[0][0] if queue else -inf
 
     def inclusion(score: float) -> float:
@@ -123,25 +216,6 @@ def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(end[-1] if len(end) else 0) + np.repeat(start - (end - size), size)
 
 
-class Encoder:
-    """The tokenizer's segmentation of whole texts; words that repeat are encoded once."""
-
-    def __init__(self, model: bytes) -> None:
-        self.tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.words: dict[str, list[int]] = {}
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        # Pieces never run on over a space, so words between single spaces are independent.
-        split = [None if not t or "  " in t or t[0] == " " or t[-1] == " " or SPACE in t else t.split(" ") for t in texts]
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
-        new = list({w for words in split if words for w in words if w not in self.words})
-        self.words.update(zip(new, self.tokenizer.encode(new, num_threads=1)))
-        for text, words in zip(texts, split):
-            ids = self.tokenizer.encode(text) if words is None else chain.from_iterable(map(self.words.__getitem__, words))
-            yield np.fromiter(ids, np.int32)
-
-
 def _model(path: str | None) -> bytes:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
@@ -159,24 +233,19 @@ def encode(documents: DataFrame, model_path: str | None = None, samples: int = 2
     sample without ids.  ``model_path`` names a SentencePiece BPE model on the
     driver; it defaults to one in the folder that TOKENIZER_DIR names.
     """
-    model = _model(model_path)
-    lattice = build_lattice(sentencepiece.SentencePieceProcessor(model_proto=model), smoothing)
-    shared = documents.sparkSession.sparkContext.broadcast((model, lattice))
+    shared = documents.sparkSession.sparkContext.broadcast(_model(model_path))
 
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, lattice = shared.value
-        encoder = Encoder(model)
+        lattice = Lattice(sentencepiece.SentencePieceProcessor(model_proto=shared.value), smoothing)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
                 keys = part.column(0).to_pylist()
                 counts, found = [0], []
-                for key, pieces in zip(keys, encoder([x or "" for x in part.column(1).to_pylist()])):
+                for key, text in zip(keys, part.column(1).to_pylist()):
                     rng = np.random.Generator(np.random.SFC64(xxhash.xxh64_intdigest(str(key), seed)))
-                    for path, log_prob, inclusion in sample_paths(lattice, pieces, samples, rng):
-                        ids = lattice.ids[_spread(lattice.start[pieces, path], lattice.size[pieces, path])]
-                        found.append((ids, log_prob, inclusion))
+                    found += sample_paths(lattice, lattice(text or ""), samples, rng)
                     counts.append(len(found))
                 ids, log_prob, inclusion = zip(*found)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)

@@ -27,25 +27,57 @@ def test_round_trip_and_distinct_samples(documents):
     assert all(r.text == (TEXTS[r.doc_id] or "").replace("▁", " ") for r in pieces.decode(flat, MODEL).collect())
 
 
-def test_encoder_equals_the_tokenizer():
-    with open(MODEL, "rb") as file:
-        model = file.read()
-    own = sentencepiece.SentencePieceProcessor(model_proto=model)
-    texts = [t or "" for t in TEXTS]
-    assert [x.tolist() for x in pieces.Encoder(model)(texts)] == [own.encode(t) for t in texts]
+def _lattice(smoothing=0.2):
+    return pieces.Lattice(sentencepiece.SentencePieceProcessor(model_file=MODEL), smoothing)
+
+
+def _all_paths(lattice, words):
+    """Every segmentation and its chance, by following all edges."""
+    first = np.searchsorted(np.array(lattice.reach), np.arange(len(lattice.mass) + 1), "right")
+    found, open_ = {}, [((), 0.0, 0, int(words[0]))]
+    while open_:
+        ids, score, at, node = open_.pop()
+        if not node:
+            at += 1
+            if at == len(words):
+                found[ids] = np.exp(score)
+                continue
+            node = int(words[at])
+        for e in range(first[node], first[node + 1]):
+            open_.append(((*ids, lattice.piece[e]), score + np.log(lattice.chance[e]), at, lattice.next[e]))
+    return found
+
+
+def test_lattice_holds_the_tokenizers_own_segmentation():
+    lattice = _lattice()
+    for text in [*TEXTS, "unbroken" * 5000]:
+        node, rest = None, lattice(text or "").tolist()
+        first = np.searchsorted(np.array(lattice.reach), np.arange(len(lattice.mass) + 1), "right")
+        for i in lattice.tokenizer.encode(text or ""):
+            node = node or rest.pop(0)
+            node = next(lattice.next[e] for e in range(first[node], first[node + 1]) if lattice.piece[e] == i)
+        assert not node and not rest
+
+
+def test_lattice_holds_every_segmentation():
+    lattice = _lattice()
+    word = "▁there"
+    cuts = itertools.product([False, True], repeat=len(word) - 1)
+    spelled = [tuple("".join(c + "|" * cut for c, cut in zip(word, (*cut, False))).split("|")) for cut in cuts]
+    want = {tuple(lattice.weight[p][1] for p in parts) for parts in spelled if all(p in lattice.weight for p in parts)}
+    found = _all_paths(lattice, lattice("there"))
+    assert set(found) == want and len(want) > 8
+    assert abs(sum(found.values()) - 1) < 1e-9
 
 
 def test_samples_follow_the_distribution():
     """First draws follow the paths' probabilities, and chances to be drawn weigh samples without bias."""
-    log_p = np.log([[0.6, 0.3, 0.1], [0.5, 0.5, 1e-300], [1.0, 1e-300, 1e-300]])
-    log_p[log_p < -600] = -np.inf
-    total = np.cumsum(np.exp(log_p), axis=1)
-    lattice = pieces.Lattice(log_p, total, None, None, None)
-    own, rng, n = np.array([0, 1, 2, 0]), np.random.default_rng(1), 6000
-    chance = {p: np.exp(sum(log_p[i, k] for i, k in zip(own, p))) for p in itertools.product(range(3), range(2), [0], range(3))}
+    lattice, rng, n = _lattice(), np.random.default_rng(1), 6000
+    words = lattice("the a on")
+    chance = _all_paths(lattice, words)
     first, weighted = Counter(), Counter()
     for _ in range(n):
-        drawn = pieces.sample_paths(lattice, own, 5, rng)
+        drawn = pieces.sample_paths(lattice, words, 5, rng)
         assert len({tuple(p) for p, _, _ in drawn}) == 5
         first[tuple(drawn[0][0].tolist())] += 1 / n
         for path, score, inclusion in drawn:
@@ -53,7 +85,7 @@ def test_samples_follow_the_distribution():
     for path, p in chance.items():
         assert abs(first[path] - p) < 0.025
         assert abs(weighted[path] - p) < 0.025
-    assert len(pieces.sample_paths(lattice, own, 50, rng)) == len(chance)
+    assert len(pieces.sample_paths(lattice, words, 500, rng)) == len(chance)
 
 
 def test_empty_table(documents):
