@@ -75,16 +75,44 @@ def test_closes_count_late_repeated_and_replayed_ticks_once(spark):
     assert got == {("A", "2025-03-03"): (9.0, 3), ("A", "2025-03-20"): (12.0, 1), ("B", "2025-01-02"): (5.0, 1)}
 
 
-def test_daily_closes_compacted_between_runs_equal_the_batch_closes(spark, sf0001):
+def test_closes_read_only_ids_near_those_of_the_batch(spark):
+    import contextlib
+    import io
+
+    from folioflow.streaming.counted import first_deliveries
+
+    table = os.path.join(tempfile.mkdtemp(prefix="ids-"), "t")
+    batch = _ticks(spark, [(7, "A", "2025-03-03 15:00:00", 10.0), (9, "A", "2025-03-03 16:00:00", 11.0)])
+    with first_deliveries(batch, ["tick_id", "ts"], table, 0):
+        pass
+    out = io.StringIO()
+    with first_deliveries(batch, ["tick_id", "ts"], table, 1) as new, contextlib.redirect_stdout(out):
+        assert new.count() == 0
+        new.explain("formatted")
+    assert "GreaterThanOrEqual(tick_id,7)" in out.getvalue() and "LessThanOrEqual(tick_id,9)" in out.getvalue()
+
+
+def test_refresh_lags_do_not_depend_on_how_the_stream_is_split(spark, sf0001):
+    from folioflow.streaming import board
+
     folder, second_half = _split_copy(spark, sf0001, "received_at")
-    out = tempfile.mkdtemp(prefix="closes-compact-")
-    closes.stream_daily_closes(spark, folder, folder=out)
+    out = tempfile.mkdtemp(prefix="lags-")
+    early = board.board_refresh_latency(spark, folder, folder=out, max_files_per_trigger=1).count()
     second_half()
-    closes.stream_daily_closes(spark, folder, folder=out)
-    assert closes.compact_closes(spark, f"{out}/table") is not None
-    final = closes.read_closes(spark, f"{out}/table")
-    expected = tk.daily_closes(tk.valid_ticks(read_table(spark, sf0001, "quote_ticks")))
-    assert _rows(final) == _rows(expected.select(final.columns))
+    final = board.board_refresh_latency(spark, folder, folder=out, max_files_per_trigger=1)
+    whole = board.board_refresh_latency(spark, sf0001)
+    assert _rows(final) == _rows(whole) and 0 < early < whole.count()
+
+
+def test_refresh_lags_of_late_and_repeated_ticks(spark):
+    from folioflow.streaming import board
+
+    at = lambda text: dt.datetime.fromisoformat(f"2025-03-03 {text}")
+    parts = [(at("15:05:00"), 2, at("15:04:59")), (at("15:10:00"), 1, at("15:01:00")), (at("15:05:00"), 1, at("15:04:00")),
+             (at("15:20:00"), 1, at("15:20:01"))]
+    got = board.refresh_lags(spark.createDataFrame(parts, board.LAGS))
+    assert _rows(got) == [(at("15:05:00"), 3, at("15:04:59"), 1.0), (at("15:10:00"), 1, at("15:04:59"), 301.0),
+                          (at("15:20:00"), 1, at("15:20:01"), -1.0)]
 
 
 def test_streamed_advice_resumes_without_losing_or_repeating(spark, sf0001):
@@ -136,7 +164,7 @@ def test_streamed_advice_reads_only_the_folders_of_its_clients(spark, sf0001):
 
     from folioflow.plans.common import DEFAULT_AS_OF
 
-    context = streamed_advice.AdviceContext(tables(spark, sf0001), DEFAULT_AS_OF)
+    context = streamed_advice.AdviceContext(tables(spark, sf0001), DEFAULT_AS_OF, tempfile.mkdtemp(prefix="inputs-"))
     client = read_table(spark, sf0001, "holdings").select("client_id").limit(1)
     [lots] = context.rows_of(client, context.labelled)
     out = io.StringIO()
