@@ -155,7 +155,8 @@ def value_history(holdings: DataFrame, profiles: DataFrame, quotes: DataFrame) -
 
     A missing bar takes the ticker's last close before it.  Lots without units, and
     days before a ticker's first bar, are left out.  Units are added up per client
-    and ticker before they meet the days.
+    and ticker before they meet the days, and clients are brought together before their
+    rows are repeated for every day.
     """
     units = (holdings.where(F.col("units").isNotNull() & ~F.isnan("units"))
              .join(known_clients(profiles), "client_id", "left_semi")
@@ -167,5 +168,5 @@ def value_history(holdings: DataFrame, profiles: DataFrame, quotes: DataFrame) -
               .withColumn("until", until)
               .select("ticker", "price", F.explode(F.sequence("quote_date", "until")).alias("quote_date"))
               .join(quotes.select("quote_date").distinct(), "quote_date", "left_semi"))
-    return (units.join(closes, "ticker").groupBy("client_id", "quote_date")
+    return (units.repartition("client_id").join(closes, "ticker").groupBy("client_id", "quote_date")
             .agg(F.sum(F.col("units") * F.col("price")).alias("value"), F.sum("n").alias("n_lots")))

@@ -25,6 +25,8 @@ SERIES_DAYS = 180
 HORIZON_DAYS = (30, 90, 180)
 # Sentiment ranks by text: 1 positive, 2 neutral, 3 negative.
 SENTIMENT_RANKS = {"Positive": 1, "Neutral": 2, "Negative": 3}
+# Copies of the small ranking, so that clients' joins with it spread over as many tasks per position.
+RANKING_COPIES = 64
 # Tickers recommended per client and volatility class.
 LIST_LENGTH = 5
 
@@ -39,6 +41,26 @@ def _day_and_weight(half_life: float) -> tuple[Column, Column]:
     return day, F.pow(F.lit(2.0), day / F.lit(float(half_life)))
 
 
+def usable_prices(price_history: DataFrame) -> DataFrame:
+    """One price per ticker and date: the greatest above 0."""
+    return (price_history.where(F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0))
+            .groupBy("ticker", "price_date").agg(F.max("price").alias("price")))
+
+
+def fit_sums(half_life: float = HALF_LIFE) -> dict[str, Column]:
+    """The sums that a weighted fit of log price on calendar day needs, as aggregates."""
+    x, w = _day_and_weight(half_life)
+    y = F.log("price")
+    return {"n": F.count(F.lit(1)), "s": F.sum(w), "sx": F.sum(w * x), "sy": F.sum(w * y),
+            "sxx": F.sum(w * x * x), "sxy": F.sum(w * x * y)}
+
+
+def fitted_slope() -> Column:
+    """Log change per calendar day from the columns of ``fit_sums``; 0 for a single price."""
+    den = F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx")
+    return F.when(F.col("n") > 1, (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
+
+
 def trend_fit(price_history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
     """Weighted least-squares fit of log price on calendar day per ticker.
 
@@ -46,19 +68,10 @@ def trend_fit(price_history: DataFrame, half_life: float = HALF_LIFE) -> DataFra
     five sums, so it is one aggregate.  Columns: ticker, last_date, last_price,
     slope (log change per calendar day), n.
     """
-    daily = (price_history.where(F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0))
-             .groupBy("ticker", "price_date").agg(F.max("price").alias("price")))
-    x, w = _day_and_weight(half_life)
-    y = F.log("price")
-    sums = daily.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(w).alias("s"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
-        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
-        F.max("price_date").alias("last_date"),
-        F.max_by("price", "price_date").alias("last_price"))
-    den = F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(F.col("n") > 1, (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / den) \
-        .otherwise(F.lit(0.0))
-    return sums.select("ticker", "last_date", "last_price", slope.alias("slope"), "n")
+    sums = usable_prices(price_history).groupBy("ticker").agg(
+        *[x.alias(name) for name, x in fit_sums(half_life).items()],
+        F.max("price_date").alias("last_date"), F.max_by("price", "price_date").alias("last_price"))
+    return sums.select("ticker", "last_date", "last_price", fitted_slope().alias("slope"), "n")
 
 
 def forecast_prices(price_history: DataFrame, half_life: float = HALF_LIFE) -> DataFrame:
@@ -185,7 +198,9 @@ def recommendation_lists(profiles: DataFrame, holdings: DataFrame, forecasts: Da
              .select("client_id", "volatility",
                      F.explode(F.sequence(F.lit(1), F.lit(length) + F.coalesce("h", F.lit(0))))
                      .alias("pos")))
-    candidates = (slots.join(ranked, ["volatility", "pos"])
+    copies = ranked.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(RANKING_COPIES - 1))))
+    candidates = (slots.withColumn("copy", F.pmod(F.hash("client_id"), F.lit(RANKING_COPIES)))
+                  .join(copies, ["volatility", "pos", "copy"]).drop("copy")
                   .join(held, ["client_id", "ticker"], "left_anti"))
     w = Window.partitionBy("client_id", "volatility").orderBy("pos")
     chosen = candidates.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= length)
