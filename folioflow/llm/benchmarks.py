@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from folioflow.llm.memory import tidy
 
-#: An automaton is sent to all executors; a larger benchmark is searched in several.
-AUTOMATON_CHARS = 32 << 20
+#: An automaton is sent to all executors and takes about 36 bytes a character there; a larger
+#: benchmark is searched in several.
+AUTOMATON_CHARS = 4 << 20
 _NORMAL = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 32
                 for b in range(256))
 _RESULT = "doc_id long, n_words long, hits array<struct<word:int,start:int,end:int>>, items array<string>"

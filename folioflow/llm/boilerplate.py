@@ -14,8 +14,6 @@ from folioflow.llm.staging import staged
 
 #: Lines on more than this share of a host's pages are boilerplate.
 BOILERPLATE_RATIO = 0.2
-#: A host with fewer pages doesn't show what it repeats.
-LEAST_PAGES = 5
 _HIDDEN = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 _BREAKS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|head|header"
            r"|hr|html|li|main|nav|ol|p|pre|section|table|tbody|td|th|thead|title|tr|ul)\b[^>]*>")
@@ -36,18 +34,18 @@ def _key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit("line"), line).alias("b"))
 
 
-def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO) -> DataFrame:
     """Return ``page_id, host, n_lines, n_dropped, text`` for every row of ``pages(page_id, url, html)``.
 
-    A line that occurs several times on a page counts once.  Pages without a host
-    (a null or broken url) keep all lines, as do hosts with fewer than
-    ``least_pages`` pages.  A null html has no lines.  ``ratio`` also bounds the
+    A line that occurs several times on a page counts once, and one that stands on a
+    single page of its host stays.  Pages without a host (a null or broken url) keep all
+    lines.  A null html has no lines.  ``ratio`` also bounds the
     boilerplate of a host: at most an average page's lines divided by it.
     """
     host = F.nullif(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     lines = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), page_lines(F.col("html")).alias("lines"))
     sited = lines.filter("host is not null")
-    totals = sited.groupBy("host").agg(F.count("*").alias("pages")).filter(F.col("pages") >= least_pages)
+    totals = sited.groupBy("host").agg(F.count("*").alias("pages"))
     repeated = (sited.select("host", F.explode(F.array_distinct(F.transform("lines", _key))).alias("line"))
                 .groupBy("host", "line").agg(F.count("*").alias("n")).filter("n > 1"))
     boilerplate = staged(repeated.join(totals, "host").filter(F.col("n") > ratio * F.col("pages"))

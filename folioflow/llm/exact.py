@@ -23,6 +23,7 @@ from folioflow.llm.memory import tidy
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TABLE_BYTES = 32 << 20
 _FAN_BITS = 4
+_NO_ID = -2 ** 63
 _HEAD = struct.Struct("<QqqI")  # hash, newest id, count, bytes of text
 
 
@@ -120,18 +121,20 @@ def equal_texts(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     """Return ``doc_id, keep_id, group_size, kept, text_sha256`` for every document.
 
     Texts are equal when they are identical after A-Z are put in lower case; a
-    null text equals an empty one.  Of equal texts the largest ``doc_id`` is kept.
+    null text equals an empty one.  Of equal texts the largest ``doc_id`` is kept; rows
+    without one go if another copy has one.  Rows that repeat the kept ``doc_id`` all
+    stay, as ids are expected to be unique.
     The digest is that of the lower-cased text.  Only ``doc_id`` and ``text`` are
     read.  An empty table gives an empty table.
     """
     own = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                            F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER).alias("text"))
-    once = _merge_texts(own.select(F.col("text").cast("binary").alias("text"), F.col("doc_id").alias("newest"),
+    once = _merge_texts(own.select(F.col("text").cast("binary").alias("text"), F.coalesce("doc_id", F.lit(_NO_ID)).alias("newest"),
                                    F.lit(1).cast("long").alias("n")), table_bytes)
     groups = _merge_texts(once.repartition("text"), table_bytes).select(
-        F.sha2("text", 256).alias("text_sha256"), F.col("newest").alias("keep_id"), F.col("n").alias("group_size"))
+        F.sha2("text", 256).alias("text_sha256"), F.nullif(F.col("newest"), F.lit(_NO_ID)).alias("keep_id"), F.col("n").alias("group_size"))
     return (own.select("doc_id", F.sha2("text", 256).alias("text_sha256")).join(groups, "text_sha256")
-            .select("doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id").alias("kept"), "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"))
 
 
 def equal_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

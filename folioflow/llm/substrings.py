@@ -12,9 +12,9 @@ windows without shuffling the others:
    exactly by a 96-bit hash of their words.  No repeated window is lost.
 3. Words covered by windows of an earlier document are taken out of the texts.
 
-The merged sketch is a bitmap of ``2 * 2**sketch_bits`` bits, whatever the size
-of the corpus.  When a corpus outgrows it, more windows are grouped exactly and
-the result stays the same.
+The merged sketch is a bitmap with about three cells for each key of the corpus, up to
+256 MB, which serves some 60 GB of text.  When a corpus outgrows it, more windows
+are grouped exactly and the result stays the same.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ GRAM = 8
 _GRAM_BASE, _FIRST_BASE, _SECOND_BASE = 0xC2B2AE3D27D4EB4D, 0xD6E8FEB86659FD95, 0xA0761D6478BD642D
 _ROW_SEEDS = (np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0x589965CC75374CC3))
 _BUCKET_BITS = 32768
+_LEAST_BITS, _MOST_BITS = 20, 30
+_LETTERS_PER_CELL = 48  # a text has a key for about 130 letters
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -97,16 +99,20 @@ def _repeated(sketch: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
     return hit
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 50, sketch_bits: int = 26) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 50, sketch_bits: int | None = None) -> DataFrame:
     """Return ``doc_id, n_words, n_removed, text`` with repeated passages taken out.
 
     ``documents`` has a unique ``doc_id`` and a ``text``; other columns are left
     aside.  The kept words are joined by single spaces.  A null or empty text has
     no words; a text of fewer than ``window`` words loses none.  Repeats inside
-    one document stay.  An empty table gives an empty table.
+    one document stay.  An empty table gives an empty table.  The sketch has two rows of
+    ``2**sketch_bits`` cells, by default as many as the corpus needs.
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if sketch_bits is None:
+        letters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+        sketch_bits = min(_MOST_BITS, max(_LEAST_BITS, (letters // _LETTERS_PER_CELL).bit_length()))
     shared = spark.sparkContext.broadcast(_sketch(documents, window, sketch_bits))
 
     @tidy

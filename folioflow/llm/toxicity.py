@@ -27,6 +27,7 @@ from folioflow.llm.memory import tidy
 
 #: Labelled documents of each class that the scorer is fitted on, at most.
 TRAINING_ROWS = 6000
+#: Words and word beginnings that the scorer weighs, at most: the strongest signs of toxic texts.
 MARKERS = 3000
 THRESHOLD = 0.7
 #: Letters that a character may stand for.
@@ -37,11 +38,13 @@ _SYMBOL = np.array([b - 97 if 97 <= b <= 122 else b - 65 if 65 <= b <= 90 else _
                     for b in range(256)])
 _WORDS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _LETTER, _CODE, _GAP = 1, 2, 4
-_KIND = np.array([_LETTER if 97 <= b <= 122 else _CODE if chr(b) in LEET else _GAP if chr(b) in " ._-*" else 0
+_KIND = np.array([_LETTER if 97 <= b <= 122 else _CODE if chr(b) in LEET else _GAP if chr(b) in " \t\r\n._-*" else 0
                   for b in range(256)], np.uint8)
 _SUBSTITUTED, _DROPPED, _KEPT = -1.5, -0.5, -8.0
 _ENDINGS = "!|+"  # often follow a word as themselves
 _CACHED_LETTERS = 64
+_WIDEST_GAP = 3
+_FLUENT = -3.0  # words of the language are above, random letters below
 
 
 def _grams(text: str) -> Iterator[np.ndarray]:
@@ -131,37 +134,39 @@ def decode(piece: str, model: Sequence[float], spaced: bool = False) -> str:
     return "".join(reversed(letters))
 
 
-def _disguised(kind: np.ndarray, low: np.ndarray) -> list[tuple[int, int, bool]]:
-    """Where pieces with more than one reading start and end, and whether they are spaced out."""
-    n = len(low)
-    padded = np.concatenate([np.zeros(1, np.uint8), kind, np.zeros(8, np.uint8)])
-    at = lambda k: padded[k + 1:k + 1 + n]
-    letter, code = at(0) == _LETTER, at(0) == _CODE
-    seeds = (letter & (at(1) == _CODE)) | (code & (at(1) == _LETTER))
-    if n > 2:
-        seeds[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
-    single = (at(0) & (_LETTER | _CODE) > 0) & (at(1) == _GAP)
-    spaced = single & (at(-1) & (_LETTER | _CODE) == 0)
-    for k in (2, 4):
-        spaced &= np.concatenate([single[k:], np.zeros(min(k, n), bool)])[:n]
-    spaced &= at(6) & (_LETTER | _CODE) > 0
-    found, end = [], 0
-    body = kind & (_LETTER | _CODE) > 0
-    for seed in np.flatnonzero(seeds | spaced).tolist():
-        if seed < end:
-            continue
-        start = end_at = seed
-        if spaced[seed]:
-            while end_at + 2 < n and kind[end_at + 1] == _GAP and body[end_at + 2] and (end_at + 3 >= n or not body[end_at + 3]):
-                end_at += 2
-        else:
-            while start > end and body[start - 1]:
-                start -= 1
-            while end_at + 1 < n and body[end_at + 1]:
-                end_at += 1
-        end = end_at + 1
-        found.append((start, end, bool(spaced[seed])))
-    return found
+def fluency(word: str, model: Sequence[float]) -> float:
+    """Mean log-probability of a word's letters and its end."""
+    state, total = (_EDGE * _SYMBOLS + _EDGE) * _SYMBOLS + _EDGE, 0.0
+    for symbol in [*(ord(c) - 97 for c in word), _EDGE]:
+        state = state * _SYMBOLS + symbol
+        total += model[state]
+        state %= _SYMBOLS ** 3
+    return total / (len(word) + 1)
+
+
+def _disguised(kind: np.ndarray, low: np.ndarray) -> list[tuple[int, int, bytes | None]]:
+    """Where pieces with more than one reading start and end, with the letters of spaced-out ones."""
+    body = np.concatenate([[False], kind & (_LETTER | _CODE) > 0, [False]])
+    starts, ends = np.flatnonzero(np.diff(body.astype(np.int8))).reshape(-1, 2).T
+    if not len(starts):
+        return []
+    letter, code = kind == _LETTER, kind == _CODE
+    seeds = np.zeros(len(kind), bool)
+    seeds[:-1] = (letter[:-1] & code[1:]) | (code[:-1] & letter[1:])
+    seeds[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
+    # Letters that stand alone, with little but gaps between them.
+    single = ends - starts == 1
+    others = np.concatenate([[0], np.cumsum((kind == 0))])
+    near = single[:-1] & single[1:] & (starts[1:] - ends[:-1] <= _WIDEST_GAP) & (others[starts[1:]] == others[ends[:-1]])
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], near, [False]]).astype(np.int8))).reshape(-1, 2)
+    found = []
+    for a, b in edge.tolist():
+        if b - a >= 2 and letter[starts[a:b + 1]].any():
+            found.append((int(starts[a]), int(ends[b]), low[starts[a:b + 1]].tobytes()))
+    for i in np.unique(np.searchsorted(starts, np.flatnonzero(seeds), "right") - 1).tolist():
+        if not single[i]:
+            found.append((int(starts[i]), int(ends[i]), None))
+    return sorted(found, key=lambda piece: piece[0])
 
 
 class Restorer:
@@ -181,9 +186,11 @@ class Restorer:
             return " "
         codes = np.frombuffer(low, np.uint8)
         parts, last = [], 0
-        for start, end, spaced in _disguised(_KIND[codes], codes):
-            piece = low[start:end].decode()
-            parts += [low[last:start], self.decode(piece[::2] if spaced else piece, spaced).encode()]
+        for start, end, letters in _disguised(_KIND[codes], codes):
+            restored = self.decode((letters or low[start:end]).decode(), letters is not None)
+            if letters and len(letters) == 3 and (" " in restored or fluency(restored, self.model) < _FLUENT):
+                continue  # a short list, not a word
+            parts += [low[last:start], restored.encode()]
             last = end
         return f" {' '.join(b''.join([*parts, low[last:]]).translate(_WORDS).decode('latin-1').split(' '))} "
 
@@ -243,11 +250,12 @@ def _fit(rows: list[tuple[int, list[int]]], markers: int) -> np.ndarray:
     return weights
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def toxicity_scores(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+                    markers: int = MARKERS) -> DataFrame:
     """Return ``doc_id, score`` for every document, from 0 (clean) to 1 (toxic).
 
     ``labels(doc_id, toxic)`` names documents to learn from; at most
-    ``training_rows`` of each class are used.  Rows with a null label are left
+    ``training_rows`` of each class are used, and the ``markers`` strongest signs.  Rows with a null label are left
     aside, and without labels every score is 0.5.  Null and empty texts are scored
     as texts without words.  Only ``doc_id`` and ``text`` are read.
     """
@@ -261,9 +269,9 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, training_rows: int
     rate = (F.col("toxic") / max(1, n_toxic), F.col("clean") / max(1, n_clean))
     strength = F.col("toxic") * F.log((rate[0] + 1e-9) / (rate[0] + rate[1] + 0.5 / max(1, n_clean)) * 2)
     chosen = (_count_features(training, model).filter((F.col("toxic") > 2) & (rate[0] > 4 * rate[1]))
-              .orderBy(strength.desc(), "feature").limit(MARKERS))
-    markers = [r.feature for r in chosen.collect()]
-    finder = context.broadcast(_automaton(markers))
+              .orderBy(strength.desc(), "feature").limit(markers))
+    features = [r.feature for r in chosen.collect()]
+    finder = context.broadcast(_automaton(features))
 
     @tidy
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +281,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, training_rows: int
             yield pa.record_batch({"key": batch.column(0), "markers": pa.array(found, pa.list_(pa.int32()))})
 
     rows = training.select("toxic", "text").mapInArrow(find, "key int, markers array<int>").collect()
-    weights = _fit([(r.key, r.markers) for r in rows], len(markers)).tolist() if rows else [0.0]
+    weights = _fit([(r.key, r.markers) for r in rows], len(features)).tolist() if rows else [0.0]
     total = F.aggregate("markers", F.lit(float(weights[-1])), lambda sum_, i: sum_ + F.get(F.lit(weights), i).cast("double"))
     return (documents.mapInArrow(find, "key long, markers array<int>")
             .select(F.col("key").alias("doc_id"), (1 / (1 + F.exp(-total))).alias("score")))

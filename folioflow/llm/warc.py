@@ -82,6 +82,14 @@ def _headers(block: bytes) -> dict[str, str]:
             for k, _, v in (line.partition(b":") for line in block.split(b"\r\n")[1:])}
 
 
+def _bytes_at(file, at: int, data: bytes, start: int) -> bytes:
+    """Four bytes of a file, of which ``data`` was read from ``start`` on."""
+    if start <= at and at + len(_END) <= start + len(data):
+        return data[at - start:at - start + len(_END)]
+    file.seek(at)
+    return file.read(len(_END))
+
+
 def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
     """``path, at, next`` for each place in the splits that looks like a record."""
     @tidy
@@ -105,8 +113,10 @@ def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
                         block = known[:max(end, 0)]
                         size = _headers(block).get("content-length", "")
                         if end > 0 and size.isdecimal():
-                            starts.append(at)
-                            nexts.append(at + end + len(_END) + int(size) + len(_END))
+                            after = at + end + len(_END) + int(size) + len(_END)
+                            if after <= length and _bytes_at(file, after - len(_END), data, first - before) == _END:
+                                starts.append(at)
+                                nexts.append(after)
                     yield pa.record_batch({"path": pa.array([path] * len(starts), pa.string()),
                                            "at": pa.array(starts, pa.int64()), "next": pa.array(nexts, pa.int64())})
 
@@ -135,8 +145,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
 
     The columns are ``record_id, record_type, url, refers_to, payload_digest,
     payload_bytes, payload``.  A revisit has no payload of its own; its digest and
-    size are those of the payload it refers to.  Bytes after a broken record are
-    not read, and an empty file has no records.
+    size are those of the payload it refers to.  A record that is cut off or not followed
+    by its closing blank lines is broken; neither it nor the bytes after it are read, and an empty file has no records.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").filter("length > 0")
     splits = files.select("path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")).alias("first"))

@@ -13,8 +13,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 RUN_BYTES = 1 << 18
+#: Certain longer words defeat a polynomial hash, whatever its base.
+_LONG = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -94,6 +97,8 @@ def runs(column: pa.Array) -> Iterator[Run]:
         up, down = powers(int(_BASE), len(piece) + 1)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[piece] * up[:-1], dtype=np.uint64)])
         hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts > _LONG).tolist():
+            hashes[i] = xxhash.xxh3_64_intdigest(piece[starts[i]:ends[i]].tobytes())
         yield Run(first, last - first, np.searchsorted(offsets, starts, "right") - 1, hashes,
                   piece, offsets, starts, ends)
         first = last

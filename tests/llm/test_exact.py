@@ -31,3 +31,9 @@ def test_equal_hashes_with_different_texts_stay_apart():
 
 def test_empty_table(documents):
     assert equal_texts(documents([])).count() == 0
+
+
+def test_rows_without_an_id_and_repeated_rows(documents):
+    df = documents([(None, "a"), (3, "A"), (2, "a"), (None, "b"), (None, "B"), (5, "c"), (5, "c")]).selectExpr("*", "0 as n", "1 as newest", "2 as keep_id")
+    got = sorted(((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in equal_texts(df).collect()), key=str)
+    assert got == [(0, 3, 3, False), (0, None, 2, True), (0, None, 2, True), (2, 3, 3, False), (3, 3, 3, True), (5, 5, 2, True), (5, 5, 2, True)]

@@ -42,3 +42,23 @@ def test_equals_brute_force_for_any_sketch_size(documents):
 
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).count() == 0
+
+
+def _defeating_words():
+    """Two long words whose letters follow the Thue-Morse sequence, which polynomial hashes can't tell apart."""
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    return ["".join("ab"[x] for x in signs), "".join("ba"[x] for x in signs)]
+
+
+def test_long_words_that_defeat_polynomial_hashes_stay(documents):
+    one, other = _defeating_words()
+    rest = " ".join(f"w{i}" for i in range(49))
+    rows = [(1, f"{one} {rest}"), (2, f"{other} {rest}"), (3, f"{other} {rest}")]
+    got = {r.doc_id: r.n_removed for r in remove_repeated_passages(documents(rows)).collect()}
+    assert got == {1: 0, 2: 0, 3: 50}
+
+
+def test_other_columns_of_the_same_names_are_left_aside(documents):
+    df = documents(made_up_rows()[:9]).selectExpr("*", "1 as a", "2 as b", "3 as at", "4 as n_words", "5 as starts")
+    assert remove_repeated_passages(df).columns == ["doc_id", "n_words", "n_removed", "text"]
+    assert remove_repeated_passages(df).count() == 9

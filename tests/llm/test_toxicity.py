@@ -47,6 +47,12 @@ def test_finds_word_edges_between_spaced_letters(restore):
     assert restore("y o u a r e a n 1 d i o t a n d a l o s e r").split() == "you are an idiot and a loser".split()
 
 
+def test_finds_short_and_widely_spaced_words(restore):
+    assert restore("what an a s s").split() == ["what", "an", "ass"]
+    assert restore("you i  d  i  o  t").split() == restore("you i\nd\ni\no\nt").split() == ["you", "idiot"]
+    assert restore("points a b c and 1 2 3").split() == ["points", "a", "b", "c", "and"]
+
+
 def test_decodes_every_mixed_piece_of_any_length(restore):
     for disguised, meant in (("l053r", "loser"), ("1d107", "idiot"), ("a55", "ass"), ("sh17", "shit"), ("m" + "o" * 70 + "ron", "moron")):
         assert restore(f"you {disguised}!").split() == ["you", meant]

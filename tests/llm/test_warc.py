@@ -39,3 +39,17 @@ def test_round_trip(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{tmp_path}/none")
     assert read_archives(spark, f"file://{tmp_path}/none").count() == 0
+
+
+def test_a_shortened_archive_gives_its_whole_records(spark, tmp_path):
+    # Made-up archives, cut off at any place.
+    records = [f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: {i}\r\nContent-Length: {100 * i}\r\n\r\n{'x' * 100 * i}\r\n\r\n".encode() for i in range(5)]
+    whole = b"".join(records)
+    for cut in (1, 5, 401):
+        folder = tmp_path / str(cut)
+        folder.mkdir()
+        (folder / "a.warc").write_bytes(whole[:len(whole) - cut])
+        left = sum(len(b"".join(records[:k + 1])) <= len(whole) - cut for k in range(5))
+        for split_bytes in (1 << 20, 150):
+            got = read_archives(spark, f"file://{folder}", split_bytes).collect()
+            assert sorted((r.record_id, len(r.payload)) for r in got) == [(str(i), 100 * i) for i in range(left)], (cut, split_bytes)
