@@ -19,6 +19,7 @@ def test_round_trip_and_distinct_samples(documents):
     rows = {r.doc_id: r.samples for r in encoded.collect()}
     assert rows == {r.doc_id: r.samples for r in encoded.repartition(2).collect()}
     assert len(rows) == len(TEXTS)
+    assert encoded.filter("decodes").count() == len(TEXTS)
     for i, samples in rows.items():
         assert len({tuple(s.ids) for s in samples}) == len(samples) >= 1
         assert all(s.log_prob <= 1e-9 and s.log_inclusion <= 1e-9 for s in samples)
@@ -31,9 +32,12 @@ def _lattice(smoothing=0.2):
     return pieces.Lattice(sentencepiece.SentencePieceProcessor(model_file=MODEL), smoothing)
 
 
+def _edges(lattice, node):
+    return range(lattice.first[node], lattice.first[node] + lattice.count[node])
+
+
 def _all_paths(lattice, words):
     """Every segmentation and its chance, by following all edges."""
-    first = np.searchsorted(np.array(lattice.reach), np.arange(len(lattice.mass) + 1), "right")
     found, open_ = {}, [((), 0.0, 0, int(words[0]))]
     while open_:
         ids, score, at, node = open_.pop()
@@ -43,8 +47,8 @@ def _all_paths(lattice, words):
                 found[ids] = np.exp(score)
                 continue
             node = int(words[at])
-        for e in range(first[node], first[node + 1]):
-            open_.append(((*ids, lattice.piece[e]), score + np.log(lattice.chance[e]), at, lattice.next[e]))
+        for e in _edges(lattice, node):
+            open_.append(((*ids, int(lattice.piece[e])), score + lattice.log_share[e], at, int(lattice.next[e])))
     return found
 
 
@@ -52,10 +56,9 @@ def test_lattice_holds_the_tokenizers_own_segmentation():
     lattice = _lattice()
     for text in [*TEXTS, "unbroken" * 5000]:
         node, rest = None, lattice(text or "").tolist()
-        first = np.searchsorted(np.array(lattice.reach), np.arange(len(lattice.mass) + 1), "right")
         for i in lattice.tokenizer.encode(text or ""):
             node = node or rest.pop(0)
-            node = next(lattice.next[e] for e in range(first[node], first[node + 1]) if lattice.piece[e] == i)
+            node = next(lattice.next[e] for e in _edges(lattice, node) if lattice.piece[e] == i)
         assert not node and not rest
 
 
@@ -64,7 +67,7 @@ def test_lattice_holds_every_segmentation():
     word = "▁there"
     cuts = itertools.product([False, True], repeat=len(word) - 1)
     spelled = [tuple("".join(c + "|" * cut for c, cut in zip(word, (*cut, False))).split("|")) for cut in cuts]
-    want = {tuple(lattice.weight[p][1] for p in parts) for parts in spelled if all(p in lattice.weight for p in parts)}
+    want = {tuple(lattice.plain[p] for p in parts) for parts in spelled if all(p in lattice.plain for p in parts)}
     found = _all_paths(lattice, lattice("there"))
     assert set(found) == want and len(want) > 8
     assert abs(sum(found.values()) - 1) < 1e-9
