@@ -12,8 +12,8 @@ windows without shuffling the others:
    exactly by a 96-bit hash of their words.  No repeated window is lost.
 3. Words covered by windows of an earlier document are taken out of the texts.
 
-The merged sketch is a bitmap with about three cells for each key of the corpus, up to
-256 MB, which serves some 60 GB of text.  When a corpus outgrows it, more windows
+The merged sketch is a bitmap with five to ten cells for each key of the corpus, up to
+256 MB, which serves some 50 GB of text.  When a corpus outgrows it, more windows
 are grouped exactly and the result stays the same.
 """
 
@@ -34,7 +34,7 @@ _GRAM_BASE, _FIRST_BASE, _SECOND_BASE = 0xC2B2AE3D27D4EB4D, 0xD6E8FEB86659FD95,
 _ROW_SEEDS = (np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0x589965CC75374CC3))
 _BUCKET_BITS = 32768
 _LEAST_BITS, _MOST_BITS = 20, 30
-_LETTERS_PER_CELL = 48  # a text has a key for about 130 letters
+_LETTERS_PER_CELL = 24  # a text has a key for about 130 letters
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
