@@ -7,6 +7,10 @@ stage at most.
 A stage takes the session, the documents (``doc_id, text, lang, source, n_chars``)
 and the folder with the labels and benchmark tables, and returns documents with
 the same columns; the last one returns their token ids.
+
+Null and empty texts count as texts without words, of which one stays.  Ids are expected to be
+unique; rows without one go, as no stage could name them.  Empty tables give an empty
+result.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from folioflow.llm.staging import staged
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Leave out the documents whose ids are rejected."""
-    return docs.join(staged(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return docs.filter("doc_id is not null").join(staged(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
