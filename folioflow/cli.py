@@ -4,8 +4,8 @@
         --tables /data/book --out /data/out/advice
     python -m folioflow.cli --list
 
-Every public function of the ``plans`` modules and the ``stream_*`` functions
-whose first two parameters are ``(spark, tables_dir)`` is a job.  The result
+Every public function of the ``plans`` modules and the streams'
+functions whose first two parameters are ``(spark, tables_dir)`` is a job.  The result
 is written as Parquet to ``--out``, which must not exist yet.
 """
 
@@ -15,13 +15,13 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from folioflow.plans import advice, allocation, checks, market, portfolio, signals
+from folioflow.plans import advice, allocation, checks, market, nightly, performance, portfolio, signals
 from folioflow.streaming import advice as streamed_advice
-from folioflow.streaming import board, closes
+from folioflow.streaming import board, closes, silences
 
-_MODULES = (portfolio, advice, allocation, market, checks, signals)
+_MODULES = (portfolio, advice, allocation, market, checks, signals, performance, nightly)
 _STREAMS = (closes.stream_daily_closes, board.stream_quote_board,
-            streamed_advice.stream_advice_requests)
+            streamed_advice.stream_advice_requests, board.board_refresh_latency, silences.silent_tickers)
 
 
 def _is_job(fn) -> bool:
