@@ -101,18 +101,22 @@ def filter_quoted(advice: DataFrame, quotes: DataFrame, as_of: dt.date) -> DataF
     return advice.join(quoted_tickers(quotes, as_of), "ticker", "left_semi")
 
 
-def sell_orders(ok: DataFrame, holdings: DataFrame, sentiment: DataFrame, forecasts: DataFrame,
-                quoted: DataFrame) -> DataFrame:
-    """Every lot of each request's client whose ticker the advice says to sell.
+def selling_tickers(sentiment: DataFrame, forecasts: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The quoted tickers whose lots the advice says to sell.
 
     The rule depends on the ticker alone, so it is decided once per ticker: one
-    sentiment and forecast row that say Sell are enough.  A lot is listed once.
+    sentiment and forecast row that say Sell are enough.
     """
     pairs = default_sentiment(forecasts.select("ticker", "trend_180")
                               .join(sentiment.select("ticker", "sentiment", "ss_rank"), "ticker", "left"))
-    selling = (pairs.where(hold_or_sell(F.col("trend_180"), F.col("ss_rank")) == "Sell")
-               .join(quoted, "ticker", "left_semi").select("ticker").distinct())
-    lots = holdings.join(selling, "ticker", "left_semi")
+    return (pairs.where(hold_or_sell(F.col("trend_180"), F.col("ss_rank")) == "Sell")
+            .join(quoted, "ticker", "left_semi").select("ticker").distinct())
+
+
+def sell_orders(ok: DataFrame, holdings: DataFrame, sentiment: DataFrame, forecasts: DataFrame,
+                quoted: DataFrame) -> DataFrame:
+    """Every lot of each request's client whose ticker the advice says to sell; a lot is listed once."""
+    lots = holdings.join(selling_tickers(sentiment, forecasts, quoted), "ticker", "left_semi")
     return (ok.select("request_id", "client_id").join(lots, "client_id")
             .select("request_id", "client_id", "ticker", "units", "unit_price",
                     F.when(~F.isnan("market_value"), F.col("market_value")).alias("market_value")))

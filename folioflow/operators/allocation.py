@@ -108,6 +108,24 @@ def target_portfolio(ok: DataFrame, holdings: DataFrame, priced: DataFrame) -> D
     return held.unionByName(new)
 
 
+def settled_holdings(ok: DataFrame, holdings: DataFrame, selling: DataFrame, priced: DataFrame) -> DataFrame:
+    """The holdings once every client with a valid request has sold and bought as advised.
+
+    ``selling`` lists the tickers to sell.  Lots are marked and filtered where they
+    are, so a client's requests never multiply its lots.  New lots carry their ``request_id``
+    and are valued at what they cost; a buy without units adds none.
+    """
+    advised = ok.select("client_id").distinct().withColumn("advised", F.lit(True))
+    kept = (holdings.join(selling.select("ticker", F.lit(True).alias("sell")), "ticker", "left")
+            .join(advised, "client_id", "left").where("sell is null or advised is null")
+            .select("client_id", "ticker", *[nan_to_null(c).alias(c) for c in ("units", "unit_price", "market_value")],
+                    F.lit(None).cast("long").alias("request_id")))
+    new = (priced.where((F.col("units") > 0) & ~F.isnan("units")).join(ok.select("request_id", "client_id"), "request_id")
+           .select("client_id", "ticker", "units", "unit_price",
+                   round_cents(F.col("units") * F.col("unit_price")).alias("market_value"), "request_id"))
+    return kept.unionByName(new)
+
+
 def target_aum(ok: DataFrame, target: DataFrame) -> DataFrame:
     """Sum of the target lots' rounded values per valid request, 0.0 when none."""
     sums = target.groupBy("request_id").agg(F.sum("market_value").alias("s"))

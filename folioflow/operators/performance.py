@@ -16,6 +16,22 @@ from .ticks import is_valid_tick
 STRETCH_SECONDS = 300
 
 
+def daily_gains(price_history: DataFrame) -> tuple[int, DataFrame]:
+    """The number of days with a return of any ticker, and every ticker's returns on them as one vector.
+
+    Columns: ticker, gains (0.0 on days without a return), n_gains (days with one).
+    """
+    before = F.lag("price").over(Window.partitionBy("ticker").orderBy("price_date"))
+    returns = (usable_prices(price_history).withColumn("gain", F.col("price") / before - 1)
+               .where("gain is not null").select("ticker", "price_date", "gain", F.lit(1).alias("n")))
+    days = [r.price_date for r in returns.select("price_date").distinct().collect()]  # the calendar
+    quiet = returns.select("ticker").distinct().select("ticker", F.explode(F.lit(days).cast("array<date>")).alias("price_date"),
+                                                       F.lit(0.0).alias("gain"), F.lit(0).alias("n"))
+    in_order = F.array_sort(F.collect_list(F.struct("price_date", "gain")))
+    return len(days), (returns.unionByName(quiet).groupBy("ticker", "price_date").agg(F.sum("gain").alias("gain"), F.sum("n").alias("n"))
+                       .groupBy("ticker").agg(F.transform(in_order, lambda x: x.gain).alias("gains"), F.sum("n").alias("n_gains")))
+
+
 def value_at_risk(exposure: DataFrame, price_history: DataFrame, one_day_in: int = 20) -> DataFrame:
     """The one-day loss that each client's tickers exceeded on at most one past day in ``one_day_in``.
 
@@ -27,16 +43,11 @@ def value_at_risk(exposure: DataFrame, price_history: DataFrame, one_day_in: int
     ticker, so they are joined to clients that are already together; rows per client,
     ticker and day never exist.
     """
-    before = F.lag("price").over(Window.partitionBy("ticker").orderBy("price_date"))
-    returns = (usable_prices(price_history).withColumn("gain", F.col("price") / before - 1)
-               .where("gain is not null").select("ticker", "price_date", "gain"))
-    days = [r.price_date for r in returns.select("price_date").distinct().collect()]  # the calendar
-    quiet = returns.select("ticker").distinct().select("ticker", F.explode(F.lit(days).cast("array<date>")).alias("price_date"), F.lit(0.0).alias("gain"))
-    vectors = (returns.unionByName(quiet).groupBy("ticker", "price_date").agg(F.sum("gain").alias("gain"))
-               .groupBy("ticker").agg(F.transform(F.array_sort(F.collect_list(F.struct("price_date", "gain"))), lambda x: x.gain).alias("gains")))
-    scaled = F.aggregate("parts", F.array_repeat(F.lit(0.0), len(days)),
+    days, vectors = daily_gains(price_history)
+    vectors = vectors.drop("n_gains")
+    scaled = F.aggregate("parts", F.array_repeat(F.lit(0.0), days),
                          lambda sum_, x: F.when(x.gains.isNull(), sum_).otherwise(F.zip_with(sum_, x.gains, lambda a, b: a + b * x.value)))
-    worst = F.get(F.array_sort("gains"), F.lit(-(-len(days) // one_day_in) - 1))
+    worst = F.get(F.array_sort("gains"), F.lit(-(-days // one_day_in) - 1))
     return (exposure.where("ticker is not null").select("client_id", "ticker", "value").repartition("client_id")
             .join(vectors, "ticker", "left").groupBy("client_id")
             .agg(F.sum("value").alias("value"), F.coalesce(F.sum(F.when(F.col("gains").isNotNull(), F.col("value"))), F.lit(0.0)).alias("covered_value"),

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import advice as adv
 from ..operators import allocation as al
 from ..operators import clients as cl
+from ..operators import hedging
 from ..operators import requests as rq
-from .common import CURRENT_PORTFOLIO_SQL_BODY, STATUS_CTE, sql_horizon, tables
+from .advice import SELL_ORDERS_SQL
+from .common import CURRENT_PORTFOLIO_SQL_BODY, DEFAULT_AS_OF, STATUS_CTE, sql_horizon, sql_nan_null, tables, written
 
 
 class _Allocation:
@@ -187,3 +192,26 @@ y AS (SELECT *, buy AND coalesce(day_0 > 0 AND NOT isnan(day_0) AND NOT isnan(la
 SELECT client_id, risk, CAST(months AS INTEGER) AS months, count(*) FILTER (buy) AS n_buys,
        count(*) FILTER (priced) AS n_priced, avg(later / day_0) FILTER (priced) AS growth
 FROM y GROUP BY client_id, risk, months"""
+
+
+def settle_advice(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, path: str | None = None) -> DataFrame:
+    """The holdings once every client has followed its advice, written as a table for the next run."""
+    a = _Allocation(spark, tables_dir)
+    selling = adv.selling_tickers(a.t.sentiment, a.t.forecasts, adv.quoted_tickers(a.t.quotes, as_of or DEFAULT_AS_OF))
+    return written(al.settled_holdings(a.ok, a.t.holdings, selling, a.priced()), "settled_holdings", path)
+
+
+SETTLE_ADVICE_SQL = "WITH " + BUYS_CTE + """,
+sold AS (SELECT DISTINCT client_id, ticker FROM (""" + SELL_ORDERS_SQL + """))
+SELECT h.client_id, h.ticker, """ + ", ".join(f"{sql_nan_null('h.' + c)} AS {c}" for c in ("units", "unit_price", "market_value")) + """,
+       CAST(NULL AS BIGINT) AS request_id
+FROM holdings h WHERE NOT EXISTS (SELECT 1 FROM sold s WHERE s.client_id = h.client_id AND s.ticker = h.ticker)
+UNION ALL
+SELECT ok.client_id, p.ticker, p.units, p.unit_price, round_even(p.units * p.unit_price * 100, 0) / 100, p.request_id
+FROM priced p JOIN ok ON ok.request_id = p.request_id WHERE p.units > 0 AND NOT isnan(p.units)"""
+
+
+def least_risk_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid request's cash split over its buys so that the new lots together swing least."""
+    a = _Allocation(spark, tables_dir)
+    return hedging.least_risk_split(a.ok, a.t.recommendations, a.t.price_history)
