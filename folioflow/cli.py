@@ -17,11 +17,11 @@ from collections.abc import Callable
 
 from folioflow.plans import advice, allocation, checks, market, nightly, performance, portfolio, signals
 from folioflow.streaming import advice as streamed_advice
-from folioflow.streaming import board, closes, silences
+from folioflow.streaming import alerts, board, closes, silences
 
 _MODULES = (portfolio, advice, allocation, market, checks, signals, performance, nightly)
 _STREAMS = (closes.stream_daily_closes, board.stream_quote_board,
-            streamed_advice.stream_advice_requests, board.board_refresh_latency, silences.silent_tickers)
+            streamed_advice.stream_advice_requests, board.board_refresh_latency, silences.silent_tickers, alerts.stream_loss_alerts)
 
 
 def _is_job(fn) -> bool:
