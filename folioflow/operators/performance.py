@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
 from ..functions.keys import time_then_long
+from ..session import spread
 from .signals import HALF_LIFE, HORIZON_DAYS, fitted_slope, fit_sums, usable_prices
 from .ticks import is_valid_tick
 
@@ -48,7 +49,7 @@ def value_at_risk(exposure: DataFrame, price_history: DataFrame, one_day_in: int
     scaled = F.aggregate("parts", F.array_repeat(F.lit(0.0), days),
                          lambda sum_, x: F.when(x.gains.isNull(), sum_).otherwise(F.zip_with(sum_, x.gains, lambda a, b: a + b * x.value)))
     worst = F.get(F.array_sort("gains"), F.lit(-(-days // one_day_in) - 1))
-    return (exposure.where("ticker is not null").select("client_id", "ticker", "value").repartition("client_id")
+    return (spread(exposure.where("ticker is not null").select("client_id", "ticker", "value"), "client_id")
             .join(vectors, "ticker", "left").groupBy("client_id")
             .agg(F.sum("value").alias("value"), F.coalesce(F.sum(F.when(F.col("gains").isNotNull(), F.col("value"))), F.lit(0.0)).alias("covered_value"),
                  F.collect_list(F.struct("value", "gains")).alias("parts"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +71,15 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` by ``key`` over all shuffle partitions.
+
+    Naming their number keeps adaptive execution from merging them, which matters where few rows
+    here become many in the next step.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -21,7 +21,7 @@ from ..operators.performance import value_at_risk
 from ..operators.ticks import is_valid_tick
 from ..plans.common import CURRENT_PORTFOLIO_SQL_BODY
 from ..plans.performance import PORTFOLIO_VALUE_AT_RISK_SQL
-from ..session import run_folder
+from ..session import run_folder, spread
 from ..sources.sinks import append_batch, input_version, read_batches, write_whole
 from ..sources.tables import Tables, load_tables, read_table_stream
 from .closes import REFRESH
@@ -75,7 +75,7 @@ def first_losses(exposure: DataFrame, moved: DataFrame) -> DataFrame:
     together before their rows are repeated for every refresh.
     """
     at = F.col("refresh")
-    return (exposure.repartition("client_id").join(moved, "ticker").groupBy("client_id", "trade_date", "refresh")
+    return (spread(exposure, "client_id").join(moved, "ticker", "left").groupBy("client_id", "trade_date", "refresh")
             .agg((-F.sum(F.col("value") * F.col("move"))).alias("loss"), F.max("value_at_risk").alias("value_at_risk"))
             .where("loss > value_at_risk").groupBy("client_id", "trade_date")
             .agg(F.timestamp_micros(F.min(at)).alias("alerted_at"), F.min_by("loss", at).alias("loss"),
