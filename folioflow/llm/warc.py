@@ -28,6 +28,7 @@ from folioflow.session import run_folder
 #: Equal payloads of fewer bytes are stored each time: a revisit record would be as long.
 LEAST_REVISIT_BYTES = 1000
 SPLIT_BYTES = 16 << 20
+READ_BYTES = 1 << 20
 MOST_TASKS = 20_000
 _END = b"\r\n\r\n"
 _START = re.compile(rb"(?:\A|(?<=\r\n\r\n))WARC/1\.[01]\r\n")
@@ -124,20 +125,24 @@ def _candidates(splits: DataFrame, split_bytes: int) -> DataFrame:
 
 
 def _reachable(records: DataFrame) -> DataFrame:
-    """Keep the records that the chain of successors reaches from each file's start."""
+    """Keep the records that the chain of successors reaches from each file's start.
+
+    These tables have a row per record and take many times their stored size in memory,
+    where each row repeats its path, so none of them is broadcast.
+    """
     jumps = [records]
     while True:  # each round doubles how far a jump goes
         far = jumps[-1].select("path", "at", F.col("next").alias("middle"))
-        further = staged(far.join(jumps[-1].select("path", F.col("at").alias("middle"), "next"), ["path", "middle"])
+        further = staged(far.join(jumps[-1].select("path", F.col("at").alias("middle"), "next").hint("merge"), ["path", "middle"])
                          .select("path", "at", "next"), "record_jumps")
         if further.isEmpty():
             break
         jumps.append(further)
     reached = records.filter("at = 0").select("path", "at")
     for jump in reversed(jumps):
-        reached = (reached.join(jump, ["path", "at"], "left")
+        reached = (reached.join(jump.hint("merge"), ["path", "at"], "left")
                    .select("path", F.explode(F.array_compact(F.array("at", "next"))).alias("at")))
-    return records.join(reached, ["path", "at"], "left_semi")
+    return records.join(reached.hint("merge"), ["path", "at"], "left_semi")
 
 
 def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -183,7 +188,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
         types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return (_reachable(records).select("path", "at", "next").repartitionByRange(tasks, "path", "at")
+    # Neighbours stay together, and no sample of the records goes through the driver.
+    return (_reachable(records).select("path", "at", "next").repartition(tasks, "path", F.expr(f"at div {READ_BYTES}"))
             .sortWithinPartitions("path", "at")
             .mapInArrow(load, "record_id string, record_type string, url string, refers_to string, "
                               "payload_digest string, payload_bytes long, payload binary"))

@@ -1,7 +1,9 @@
+import contextlib
 import hashlib
+import io
 from collections import defaultdict
 
-from folioflow.llm.warc import read_archives, write_archives
+from folioflow.llm.warc import _reachable, read_archives, write_archives
 
 FAKE = ("\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 5\r\n\r\nhello"
         "\r\n\r\nWARC/1.1\r\nContent-Length: none\r\n\r\n")
@@ -53,3 +55,14 @@ def test_a_shortened_archive_gives_its_whole_records(spark, tmp_path):
         for split_bytes in (1 << 20, 150):
             got = read_archives(spark, f"file://{folder}", split_bytes).collect()
             assert sorted((r.record_id, len(r.payload)) for r in got) == [(str(i), 100 * i) for i in range(left)], (cut, split_bytes)
+
+
+def test_records_are_followed_without_a_broadcast(spark):
+    """A row per record is too much for the memory of one process."""
+    records = spark.createDataFrame([("a", i, i + 1) for i in range(9) if i != 6] + [("b", 0, 5)], "path string, at long, next long")
+    kept = _reachable(records)
+    assert sorted((r.path, r.at) for r in kept.collect()) == [*(("a", i) for i in range(6)), ("b", 0)]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        kept.explain()
+    assert "SortMergeJoin" in out.getvalue() and "Broadcast" not in out.getvalue()
