@@ -4,17 +4,29 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
 from ..functions.keys import time_then_long
-from ..session import spread
+from ..sources.sinks import stage
 from .signals import HALF_LIFE, HORIZON_DAYS, fitted_slope, fit_sums, usable_prices
 from .ticks import is_valid_tick
+from .totals import in_blocks, totals_by_client
 
 #: Length of the stretches into which ticks are cut to look up a price at a time.
 STRETCH_SECONDS = 300
+#: Days of returns that are added up at once.
+HALF_YEAR = 182
+
+
+def daily_returns(price_history: DataFrame) -> DataFrame:
+    """Each ticker's return since its price before: ticker, price_date, gain."""
+    before = F.lag("price").over(Window.partitionBy("ticker").orderBy("price_date"))
+    return (usable_prices(price_history).withColumn("gain", F.col("price") / before - 1)
+            .where("gain is not null").select("ticker", "price_date", "gain"))
 
 
 def daily_gains(price_history: DataFrame) -> tuple[int, DataFrame]:
@@ -22,9 +34,7 @@ def daily_gains(price_history: DataFrame) -> tuple[int, DataFrame]:
 
     Columns: ticker, gains (0.0 on days without a return), n_gains (days with one).
     """
-    before = F.lag("price").over(Window.partitionBy("ticker").orderBy("price_date"))
-    returns = (usable_prices(price_history).withColumn("gain", F.col("price") / before - 1)
-               .where("gain is not null").select("ticker", "price_date", "gain", F.lit(1).alias("n")))
+    returns = daily_returns(price_history).withColumn("n", F.lit(1))
     days = [r.price_date for r in returns.select("price_date").distinct().collect()]  # the calendar
     quiet = returns.select("ticker").distinct().select("ticker", F.explode(F.lit(days).cast("array<date>")).alias("price_date"),
                                                        F.lit(0.0).alias("gain"), F.lit(0).alias("n"))
@@ -36,25 +46,30 @@ def daily_gains(price_history: DataFrame) -> tuple[int, DataFrame]:
 def value_at_risk(exposure: DataFrame, price_history: DataFrame, one_day_in: int = 20) -> DataFrame:
     """The one-day loss that each client's tickers exceeded on at most one past day in ``one_day_in``.
 
-    ``exposure`` has a value per client and ticker.  A ticker's daily returns are one
-    vector, and a client's gains are the sum of its tickers' vectors times their values.
+    ``exposure`` has a value per client and ticker.  A client's gain on a day is the sum of
+    its tickers' returns times their values.
     Returns: client_id, value, covered_value (of tickers with returns), value_at_risk.
 
-    Vectors are as long as the calendar of the prices and there is one per listed
-    ticker, so they are joined to clients that are already together; rows per client,
-    ticker and day never exist.
+    Each half year sends a client's worst days only; rows per client, ticker and day never exist.
     """
-    days, vectors = daily_gains(price_history)
-    vectors = vectors.drop("n_gains")
-    scaled = F.aggregate("parts", F.array_repeat(F.lit(0.0), days),
-                         lambda sum_, x: F.when(x.gains.isNull(), sum_).otherwise(F.zip_with(sum_, x.gains, lambda a, b: a + b * x.value)))
-    worst = F.get(F.array_sort("gains"), F.lit(-(-days // one_day_in) - 1))
-    return (spread(exposure.where("ticker is not null").select("client_id", "ticker", "value"), "client_id")
-            .join(vectors, "ticker", "left").groupBy("client_id")
-            .agg(F.sum("value").alias("value"), F.coalesce(F.sum(F.when(F.col("gains").isNotNull(), F.col("value"))), F.lit(0.0)).alias("covered_value"),
-                 F.collect_list(F.struct("value", "gains")).alias("parts"))
-            .withColumn("gains", scaled)
-            .select("client_id", "value", "covered_value", F.when(worst < 0, -worst).otherwise(F.lit(0.0)).alias("value_at_risk")))
+    exposure = stage(exposure.where("ticker is not null").select("client_id", "ticker", "value"), "exposure")
+    returns = in_blocks(daily_returns(price_history).withColumn("day", F.unix_date("price_date")), "day", "gain", HALF_YEAR)
+    days = returns.select(F.explode("at")).distinct().count()
+    rank = -(-days // one_day_in)
+
+    def losses(clients: pa.Table, times: np.ndarray, gains: np.ndarray) -> pa.Table:
+        worst = np.partition(gains, rank - 1, axis=1)[:, :rank] if rank < len(times) else gains
+        ends = np.cumsum((worst < 0).sum(axis=1), dtype=np.int32)
+        return pa.table({"client_id": clients["client_id"],
+                         "losses": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), worst[worst < 0])})
+
+    worst = (totals_by_client(exposure, returns, "client_id string, losses array<double>", losses).groupBy("client_id")
+             .agg(F.get(F.array_sort(F.flatten(F.collect_list("losses"))), F.lit(rank - 1)).alias("worst")))
+    covered = returns.select("ticker", F.lit(True).alias("covered")).distinct()
+    return (exposure.join(covered, "ticker", "left").groupBy("client_id")
+            .agg(F.sum("value").alias("value"), F.coalesce(F.sum(F.when(F.col("covered"), F.col("value"))), F.lit(0.0)).alias("covered_value"))
+            .join(worst, "client_id", "left")
+            .select("client_id", "value", "covered_value", F.coalesce(-F.col("worst"), F.lit(0.0)).alias("value_at_risk")))
 
 
 def drawdowns(history: DataFrame) -> DataFrame:

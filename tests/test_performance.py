@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from folioflow.operators import performance as pf
+from folioflow.operators import totals
 from folioflow.operators.clients import value_history
 from folioflow.plans.nightly import nightly_advice_run
 from folioflow.sources.sinks import newest_version
@@ -45,6 +46,18 @@ def test_value_at_risk_adds_up_the_tickers_of_a_day(spark):
     assert _rows(pf.value_at_risk(exposure, history.limit(0))) == [("x", 115.0, 0.0, 0.0), ("y", 3.0, 0.0, 0.0)]
 
 
+def test_moves_meet_clients_in_blocks(spark, monkeypatch):
+    """A client's moves are added up where they are made, in any number of groups, and only what is asked for is sent on."""
+    monkeypatch.setattr(totals, "GROUP_ROWS", 7)
+    exposure = spark.createDataFrame([(f"c{i}", t, float(i + j)) for i in range(9) for j, t in enumerate("ABZ")], "client_id string, ticker string, value double")
+    history = _history(spark, {"A": [100, 90, 99, 99], "B": [10, 11, None, 5.5]})
+    risk = pf.value_at_risk(exposure, history)
+    plan = _final_plan(risk)
+    assert "FlatMapCoGroupsInArrow" in plan and "gains" not in plan
+    # On the three days A returns -0.1, 0.1 and 0, and B 0.1, 0 and -0.5.
+    assert _rows(risk) == [(f"c{i}", 3.0 * i + 3, 2.0 * i + 1, (i + 1) / 2) for i in range(9)]
+
+
 def test_drawdown_finds_the_largest_fall_between_any_two_days(spark):
     values = {"a": [10, 8, 12, 9, 7, 11], "b": [1, 2, 3], "c": [4, 10, -5], "d": [0, -1]}
     rows = [(k, DAY + dt.timedelta(days=i), float(v)) for k, own in values.items() for i, v in enumerate(own)]
