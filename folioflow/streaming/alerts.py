@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +21,10 @@ from ..functions.keys import time_then_long
 from ..operators import clients as cl
 from ..operators.performance import value_at_risk
 from ..operators.ticks import is_valid_tick
+from ..operators.totals import in_blocks, totals_by_client
 from ..plans.common import CURRENT_PORTFOLIO_SQL_BODY
 from ..plans.performance import PORTFOLIO_VALUE_AT_RISK_SQL
-from ..session import run_folder, spread
+from ..session import run_folder
 from ..sources.sinks import append_batch, input_version, read_batches, write_whole
 from ..sources.tables import Tables, load_tables, read_table_stream
 from .closes import REFRESH
@@ -71,14 +74,21 @@ def moves(prices: DataFrame, quotes: DataFrame, after: int) -> DataFrame:
 def first_losses(exposure: DataFrame, moved: DataFrame) -> DataFrame:
     """The first refresh of each day at which a client's loss exceeds its value at risk.
 
-    ``exposure`` has the client's ``value`` per ticker and its ``value_at_risk``.  Clients are brought
-    together before their rows are repeated for every refresh.
+    ``exposure`` has the client's ``value`` per ticker and its ``value_at_risk``.  Each quarter of a day
+    sends a client's first loss only; rows per client, ticker and refresh never exist.
     """
-    at = F.col("refresh")
-    return (spread(exposure, "client_id").join(moved, "ticker", "left").groupBy("client_id", "trade_date", "refresh")
-            .agg((-F.sum(F.col("value") * F.col("move"))).alias("loss"), F.max("value_at_risk").alias("value_at_risk"))
-            .where("loss > value_at_risk").groupBy("client_id", "trade_date")
-            .agg(F.timestamp_micros(F.min(at)).alias("alerted_at"), F.min_by("loss", at).alias("loss"),
+    def first(clients: pa.Table, refreshes: np.ndarray, gains: np.ndarray) -> pa.Table:
+        beyond = -gains > clients["value_at_risk"].to_numpy()[:, None]
+        lost = np.flatnonzero(beyond.any(axis=1))
+        at = beyond[lost].argmax(axis=1)
+        return clients.select(["client_id", "value_at_risk"]).take(pa.array(lost)).append_column(
+            "refresh", pa.array(refreshes[at])).append_column("loss", pa.array(-gains[lost, at]))
+
+    at = F.timestamp_micros("refresh")
+    return (totals_by_client(exposure, in_blocks(moved, "refresh", "move", DAY // 4),
+                             "client_id string, value_at_risk double, refresh long, loss double", first)
+            .groupBy("client_id", utc_date(at).alias("trade_date"))
+            .agg(F.min(at).alias("alerted_at"), F.min_by("loss", "refresh").alias("loss"),
                  F.max("value_at_risk").alias("value_at_risk")))
 
 

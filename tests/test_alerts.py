@@ -42,6 +42,17 @@ def test_a_loss_is_found_at_the_first_refresh_that_sees_it(spark):
     assert _losses(spark, [fall], [("A", 4, 10), ("A", 3, 0)]) == []
 
 
+def test_moves_meet_clients_in_blocks(spark):
+    """Losses are added up where they are made; a client's rows are not repeated for every refresh."""
+    exposure = spark.createDataFrame([("x", "A", 100.0, 5.0), ("x", "B", 100.0, 5.0)], "client_id string, ticker string, value double, value_at_risk double")
+    at = [(_at(f"04 {hour}:00:00") - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for hour in ("05", "15", "16")]
+    moved = spark.createDataFrame([("A", DAY, at[0], -0.05), ("B", DAY, at[1], -0.1), ("A", DAY, at[2], -0.2)],
+                                  "ticker string, trade_date date, refresh long, move double")
+    found = alerts.first_losses(exposure, moved)
+    assert [tuple(r) for r in found.collect()] == [("x", DAY, _at("04 15:00:00"), 10.0, 5.0)]
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().toString()
+
+
 def test_alerts_do_not_depend_on_the_cut_and_survive_a_replay(spark, sf0001):
     rows = lambda df: sorted(map(tuple, df.select("client_id", "trade_date", "alerted_at", F.round("loss", 6)).collect()))
     t = load_tables(spark, sf0001)
