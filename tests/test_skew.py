@@ -12,6 +12,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from folioflow.operators.quotes import quote_board
 from folioflow.plans.advice import ADVICE_BEFORE_QUOTES_SQL, advice_frame
 from folioflow.plans.common import DEFAULT_AS_OF, tables
 from folioflow.sources.tables import SCHEMAS
@@ -83,3 +84,17 @@ def test_hot_client_advice_is_split_and_whole(spark):
             spark.conf.set(k, v)
     assert problem is None, problem
     assert "skew=true" in out.getvalue()
+
+
+def test_advice_is_not_shuffled_for_prices(spark):
+    """A table with a row per ticker is small, whatever the planner expects of it."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        advice = spark.createDataFrame([(1, "A", "Up"), (1, "B", "Down")], "request_id long, ticker string, trend string")
+        board = quote_board(advice, spark.createDataFrame([("A", 1.0)], "ticker string, close_price double"))
+        assert sorted(map(tuple, board.collect())) == [(1, "A", "Up", 1.0, False), (1, "B", "Down", None, True)]
+        plan = board._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
