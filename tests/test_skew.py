@@ -12,6 +12,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from folioflow.operators import advice as adv
 from folioflow.operators.quotes import quote_board
 from folioflow.plans.advice import ADVICE_BEFORE_QUOTES_SQL, advice_frame
 from folioflow.plans.common import DEFAULT_AS_OF, tables
@@ -86,6 +87,27 @@ def test_hot_client_advice_is_split_and_whole(spark):
     assert "skew=true" in out.getvalue()
 
 
+def test_requests_of_one_client_meet_its_lots_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(adv, "REQUESTS_AT_ONCE", 10)
+    requests = spark.createDataFrame([(i, "C00" if i < 100 else f"C{i}") for i in range(110)] + [(200, None)],
+                                     "request_id long, client_id string").coalesce(1)
+    lots = spark.createDataFrame([("C00", "A"), ("C00", "A"), ("C00", "B"), ("C101", "A"), (None, "A"), ("C999", "A")],
+                                 "client_id string, ticker string").coalesce(1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}  # as with tables of many rows
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = adv.with_lots(requests, lots).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = [(i, t) for i in range(100) for t in "AAB"] + [(101, "A")]
+    assert sorted((r.request_id, r.ticker) for r in rows) == sorted(expected)
+    assert len({r.task for r in rows if r.client_id == "C00"}) > 3
+
+
 def test_advice_is_not_shuffled_for_prices(spark):
     """A table with a row per ticker is small, whatever the planner expects of it."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
