@@ -20,8 +20,12 @@ from ..functions.rules import hold_or_sell
 ADVICE_COLUMNS = ["request_id", "origin", "ticker", "trend", "predicted_price",
                   "volatility", "sentiment", "action"]
 
-#: Requests of one client that meet its lots in one task, on average.
+#: Requests and lots of one client that meet in one task, on average.
 REQUESTS_AT_ONCE = 500
+LOTS_AT_ONCE = 20_000
+#: Pairs of a request and a lot, and rows of either table, for which a task is added.
+PAIRS_AT_ONCE = 10_000_000
+ROWS_AT_ONCE = 1_000_000
 
 
 def default_sentiment(df: DataFrame) -> DataFrame:
@@ -73,19 +77,35 @@ def matched_recommendations(requests: DataFrame, recommendations: DataFrame) ->
         F.col("buy_flag").alias("action"), "months")
 
 
-def with_lots(requests: DataFrame, lots: DataFrame) -> DataFrame:
-    """Each request beside every lot of its client.
+def with_lots(requests: DataFrame, lots: DataFrame, on: tuple[str, ...] = ("client_id",)) -> DataFrame:
+    """Each request beside every lot of its client, or beside every row with equal values in the columns ``on``.
 
-    A client with many requests and many lots has a row for each pair of them.  Its requests
-    are dealt into parts, and each part meets a copy of the lots in a task of its own.
+    A client with many requests and many lots has a row for each pair of them, far more than
+    either table.  Both are dealt into parts, and each pair of parts meets in a task of its own.
+    The number of tasks follows from the pairs, as the size of the inputs says little about them.
+    Within a task the rows come in the order of ``on``, and each lot is followed by all requests
+    of its part, so that files of them stay small.
     """
-    parts = (requests.groupBy("client_id").agg(F.ceil(F.count(F.lit(1)) / REQUESTS_AT_ONCE).alias("parts"))
-             .where("parts > 1"))
-    dealt = (requests.join(parts, "client_id", "left")
-             .withColumn("part", F.expr("coalesce(pmod(xxhash64(request_id), parts), 0L)")).drop("parts"))
-    copied = (lots.join(parts, "client_id", "left")
-              .withColumn("part", F.explode(F.expr("sequence(0L, coalesce(parts, 1L) - 1)"))).drop("parts"))
-    return dealt.join(copied, ["client_id", "part"]).drop("part")
+    spark, on = requests.sparkSession, list(on)
+    counts = (requests.groupBy(*on).agg(F.count(F.lit(1)).alias("n_requests"))
+              .join(lots.groupBy(*on).agg(F.count(F.lit(1)).alias("n_lots")), on)
+              .withColumn("request_parts", F.ceil(F.col("n_requests") / REQUESTS_AT_ONCE))
+              .withColumn("lot_parts", F.ceil(F.col("n_lots") / LOTS_AT_ONCE)))
+    parts = F.struct(*on, "request_parts", "lot_parts")
+    # Busy clients alone are listed: one at most for each REQUESTS_AT_ONCE requests or LOTS_AT_ONCE lots.
+    found = counts.agg(F.sum(F.col("n_requests") * F.col("n_lots")).alias("pairs"), F.sum(F.col("n_requests") + F.col("n_lots")).alias("rows"),
+                       F.collect_list(F.when(F.expr("request_parts * lot_parts > 1"), parts)).alias("busy")).first()
+    if not found.busy and (found.pairs or 0) <= PAIRS_AT_ONCE:
+        return requests.join(lots, on)
+    tasks = (sum(x.request_parts * x.lot_parts for x in found.busy) + found.pairs // PAIRS_AT_ONCE + found.rows // ROWS_AT_ONCE + 1)
+    busy = F.broadcast(spark.createDataFrame(found.busy, counts.select(*on, "request_parts", "lot_parts").schema))
+    part = lambda of, key: F.expr(f"pmod(xxhash64({key}), coalesce({of}, 1L))").alias(of[:-1])
+    each = lambda of: F.explode(F.expr(f"sequence(0L, coalesce({of}, 1L) - 1)")).alias(of[:-1])
+    keys = [*on, "request_part", "lot_part"]
+    dealt = requests.join(busy, on, "left").select(*requests.columns, part("request_parts", "request_id"), each("lot_parts"))
+    copied = lots.join(busy, on, "left").select(*lots.columns, part("lot_parts", ", ".join(lots.columns)), each("request_parts"))
+    return (copied.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys).hint("merge"), keys)
+            .drop("request_part", "lot_part"))
 
 
 def held_advice(requests: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -97,14 +117,21 @@ def held_advice(requests: DataFrame, labelled: DataFrame) -> DataFrame:
         "volatility", "sentiment", "action", "months")
 
 
-def advice_before_quotes(ok: DataFrame, recommendations: DataFrame, holdings: DataFrame,
-                         sentiment: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Recommended and held advice stacked by name, repeats kept (keeps ``client_id`` and ``months``)."""
+def recommended_and_held(ok: DataFrame, recommendations: DataFrame, holdings: DataFrame,
+                         sentiment: DataFrame, forecasts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two kinds of advice rows, with the same columns (also ``client_id`` and ``months``)."""
     recommended = (matched_recommendations(ok, recommendations)
                    .withColumn("origin", F.lit("recommended")))
     held = held_advice(ok, labelled_lots_full(holdings, sentiment, forecasts))
     cols = ["client_id", *ADVICE_COLUMNS, "months"]
-    return recommended.select(cols).unionByName(held.select(cols))
+    return recommended.select(cols), held.select(cols)
+
+
+def advice_before_quotes(ok: DataFrame, recommendations: DataFrame, holdings: DataFrame,
+                         sentiment: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Recommended and held advice stacked by name, repeats kept (keeps ``client_id`` and ``months``)."""
+    recommended, held = recommended_and_held(ok, recommendations, holdings, sentiment, forecasts)
+    return recommended.unionByName(held)
 
 
 def quoted_tickers(quotes: DataFrame, as_of: dt.date) -> DataFrame:

@@ -108,6 +108,17 @@ def test_requests_of_one_client_meet_its_lots_in_many_tasks(spark, monkeypatch):
     assert len({r.task for r in rows if r.client_id == "C00"}) > 3
 
 
+def test_many_lots_of_one_client_are_dealt_over_tasks(spark, monkeypatch):
+    """Whatever the size of the inputs, as the pairs are what takes time."""
+    monkeypatch.setattr(adv, "LOTS_AT_ONCE", 10, raising=False)
+    requests = spark.createDataFrame([(1, "C00"), (2, "C00"), (3, "C01")], "request_id long, client_id string")
+    lots = spark.createDataFrame([("C00", f"T{i}") for i in range(100)] * 2 + [("C01", "A")], "client_id string, ticker string")
+    rows = adv.with_lots(requests, lots).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(r, f"T{i}") for i in range(100) for r in (1, 2)] * 2 + [(3, "A")]
+    assert sorted((r.request_id, r.ticker) for r in rows) == sorted(expected)
+    assert len({r.task for r in rows if r.client_id == "C00"}) > 3
+
+
 def test_advice_is_not_shuffled_for_prices(spark):
     """A table with a row per ticker is small, whatever the planner expects of it."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
