@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from folioflow.operators import advice as adv
 from folioflow.operators.quotes import quote_board
+from folioflow.plans import advice as advice_plans
 from folioflow.plans.advice import ADVICE_BEFORE_QUOTES_SQL, advice_frame
 from folioflow.plans.common import DEFAULT_AS_OF, tables
 from folioflow.sources.tables import SCHEMAS
@@ -131,3 +132,23 @@ def test_advice_is_not_shuffled_for_prices(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_advice_pages_are_stored_in_order_without_sorting_the_advice(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(adv, "LOTS_AT_ONCE", 100, raising=False)
+    plans = []
+
+    def kept(df, name, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name, path)
+
+    write = advice_plans.written
+    monkeypatch.setattr(advice_plans, "written", kept)
+    pages = advice_plans.advice_for_client(spark, _book(spark, str(tmp_path / "book")), path=str(tmp_path / "pages"))
+    held = plans[0][plans[0].rindex("held AS origin"):]
+    assert "rangepartitioning" not in held and held.index("SortMergeJoin") < held.index("Sort [")
+    files = pages.where("origin = 'held'").select("client_id", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"))
+    by_file = {}
+    for row in files.orderBy("at").collect():
+        by_file.setdefault(row.file, []).append(row.client_id)
+    assert len(by_file) > 1 and all(ids == sorted(ids) for ids in by_file.values())
