@@ -9,6 +9,7 @@ import tempfile
 from folioflow.operators import performance as pf
 from folioflow.operators import totals
 from folioflow.operators.clients import value_history
+from folioflow.plans import nightly
 from folioflow.plans.nightly import nightly_advice_run
 from folioflow.sources.sinks import newest_version
 from folioflow.streaming import silences as sl
@@ -94,6 +95,14 @@ def test_clients_are_not_shuffled_once_per_day(spark):
     assert shuffles and not any("quote_date" in line for line in shuffles)
 
 
+def test_nightly_advice_and_targets_are_stored_once(spark, sf0001, monkeypatch, tmp_path):
+    staged = []
+    stage = nightly.stage
+    monkeypatch.setattr(nightly, "stage", lambda df, name: staged.append(df.columns) or stage(df, name))
+    nightly_advice_run(spark, sf0001, root=str(tmp_path / "t"))
+    assert staged and not any("ticker" in columns for columns in staged)
+
+
 def test_nightly_tables_appear_as_one_set(spark, sf0001):
     root = os.path.join(tempfile.mkdtemp(prefix="nightly-"), "t")
     first = _rows(nightly_advice_run(spark, sf0001, root=root))
