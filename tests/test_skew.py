@@ -152,3 +152,22 @@ def test_advice_pages_are_stored_in_order_without_sorting_the_advice(spark, monk
     for row in files.orderBy("at").collect():
         by_file.setdefault(row.file, []).append(row.client_id)
     assert len(by_file) > 1 and all(ids == sorted(ids) for ids in by_file.values())
+
+
+OK = "request_id long, client_id string, resolved_risk int"
+
+
+def _first_of(df, *operators: str) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return min((plan.index(name), name) for name in operators if name in plan)[1]
+
+
+def test_tickers_of_a_request_are_not_compared_again(spark):
+    ok = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 1)], OK)
+    offered = spark.createDataFrame([("a", "X", 1, "Buy"), ("a", "Y", 2, "Buy"), ("a", "X", 1, "Not")],
+                                    "client_id string, ticker string, volatility int, buy_flag string")
+    lots = spark.createDataFrame([("a", "X", "Hold"), ("a", "Z", "Sell"), ("a", "Z", "Sell"), ("b", "X", "Hold")],
+                                 "client_id string, ticker string, action string")
+    pairs = adv.advised_pairs(ok, offered, lots, None, "request_id")
+    assert sorted(map(tuple, pairs.collect())) == [(1, "X"), (1, "Z"), (2, "X"), (2, "Y"), (2, "Z"), (3, "X")]
+    assert _first_of(pairs, "HashAggregate", "HashJoin", "SortMergeJoin") != "HashAggregate"
