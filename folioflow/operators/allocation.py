@@ -175,12 +175,20 @@ def target_aum_from_parts(ok: DataFrame, holdings: DataFrame, priced: DataFrame)
 
 
 def exposure_target_from_parts(ok: DataFrame, holdings: DataFrame, priced: DataFrame) -> DataFrame:
-    """Target value and lot count per valid request and ticker without listing its lots."""
-    held = (_held_by(holdings, ["client_id", "ticker"])
-            .join(ok.select("request_id", "client_id"), "client_id")
-            .select("request_id", "ticker", "s", "n"))
-    new = priced.groupBy("request_id", "ticker").agg(F.sum(round_whole("value")).alias("s"),
-                                                     F.count(F.lit(1)).alias("n"))
-    return (held.unionByName(new).groupBy("request_id", "ticker")
-            .agg(F.coalesce(F.sum("s"), F.lit(0.0)).alias("value"),
-                 F.sum("n").cast("bigint").alias("n_lots")))
+    """Target value and lot count per valid request and ticker without listing its lots.
+
+    All requests of a client and class buy the same tickers.  Held tickers that they don't
+    buy are passed on as they are; only the bought ones are added up per request.
+    """
+    own = ["client_id", "resolved_risk"]
+    held = _held_by(holdings, ["client_id", "ticker"])
+    new = (priced.groupBy("request_id", "ticker").agg(F.sum(round_whole("value")).alias("new"), F.count(F.lit(1)).alias("n_new"))
+           .join(ok.select("request_id", *own), "request_id"))
+    kept = (held.join(ok.select(*own).distinct(), "client_id")
+            .join(new.select(*own, "ticker").distinct(), [*own, "ticker"], "left_anti"))
+    rows = (with_lots(ok.select("request_id", *own), kept, own).select("request_id", "ticker", "s", "n")
+            .withColumn("new", F.lit(None).cast("double")).withColumn("n_new", F.lit(0).cast("long")))
+    bought = new.join(held, ["client_id", "ticker"], "left").select(*rows.columns)
+    return rows.unionByName(bought).select(
+        "request_id", "ticker", (F.coalesce("s", F.lit(0.0)) + F.coalesce("new", F.lit(0.0))).alias("value"),
+        (F.coalesce("n", F.lit(0)) + F.col("n_new")).alias("n_lots"))

@@ -13,6 +13,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from folioflow.operators import advice as adv
+from folioflow.operators.allocation import exposure_target_from_parts
 from folioflow.operators.quotes import quote_board
 from folioflow.plans import advice as advice_plans
 from folioflow.plans.advice import ADVICE_BEFORE_QUOTES_SQL, advice_frame
@@ -171,3 +172,16 @@ def test_tickers_of_a_request_are_not_compared_again(spark):
     pairs = adv.advised_pairs(ok, offered, lots, None, "request_id")
     assert sorted(map(tuple, pairs.collect())) == [(1, "X"), (1, "Z"), (2, "X"), (2, "Y"), (2, "Z"), (3, "X")]
     assert _first_of(pairs, "HashAggregate", "HashJoin", "SortMergeJoin") != "HashAggregate"
+
+
+def test_held_tickers_are_not_added_up_per_request(spark):
+    ok = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "a", 2)], OK)
+    lots = spark.createDataFrame([("a", "X", 10.0), ("a", "X", 5.0), ("a", None, 1.0), ("a", "Z", None)],
+                                 "client_id string, ticker string, market_value double")
+    priced = spark.createDataFrame([(1, "X", 7.0), (2, "X", None), (1, "Y", 2.0), (2, "Y", 3.0)], "request_id long, ticker string, value double")
+    target = exposure_target_from_parts(ok, lots, priced)
+    each = [(None, 1.0, 1), ("Z", 0.0, 1)]
+    assert sorted(map(tuple, target.collect()), key=repr) == sorted(
+        [(1, "X", 22.0, 3), (1, "Y", 2.0, 1), (2, "X", 15.0, 3), (2, "Y", 3.0, 1), (3, "X", 15.0, 2)]
+        + [(i, *row) for i in (1, 2, 3) for row in each], key=repr)
+    assert _first_of(target, "HashAggregate", "Union") == "Union"
