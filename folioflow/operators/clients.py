@@ -10,6 +10,9 @@ from ..functions.keys import time_then_int_nulls_last
 from .allocation import first_forecast_per_ticker
 from .ordering import global_position
 
+#: Lots whose values are followed over all days in one task, on average.
+LOTS_AT_ONCE = 100_000
+
 
 def for_client(df: DataFrame, client_id: str) -> DataFrame:
     """One client's rows, matched exactly (case and spaces count)."""
@@ -155,8 +158,9 @@ def value_history(holdings: DataFrame, profiles: DataFrame, quotes: DataFrame) -
 
     A missing bar takes the ticker's last close before it.  Lots without units, and
     days before a ticker's first bar, are left out.  Units are added up per client
-    and ticker before they meet the days, and clients are brought together before their
-    rows are repeated for every day.
+    and ticker before they meet the days, and clients are dealt over tasks by the number of
+    their lots before their rows are repeated for every day.  The closes have one row per listed
+    ticker, so clients are never shuffled for them.
     """
     units = (holdings.where(F.col("units").isNotNull() & ~F.isnan("units"))
              .join(known_clients(profiles), "client_id", "left_semi")
@@ -167,6 +171,10 @@ def value_history(holdings: DataFrame, profiles: DataFrame, quotes: DataFrame) -
     closes = (quotes.groupBy("ticker", "quote_date").agg(F.max("close_price").alias("price"))
               .withColumn("until", until)
               .select("ticker", "price", F.explode(F.sequence("quote_date", "until")).alias("quote_date"))
-              .join(quotes.select("quote_date").distinct(), "quote_date", "left_semi"))
-    return (units.repartition("client_id").join(closes, "ticker").groupBy("client_id", "quote_date")
+              .join(quotes.select("quote_date").distinct(), "quote_date", "left_semi")
+              .groupBy("ticker").agg(F.collect_list(F.struct("quote_date", "price")).alias("days"))
+              .select("ticker", F.col("days.quote_date").alias("quote_date"), F.col("days.price").alias("price")))
+    return (units.repartition(holdings.count() // LOTS_AT_ONCE + 1, "client_id").join(F.broadcast(closes), "ticker")
+            .select("client_id", "units", "n", F.inline(F.arrays_zip("quote_date", "price")))
+            .groupBy("client_id", "quote_date")
             .agg(F.sum(F.col("units") * F.col("price")).alias("value"), F.sum("n").alias("n_lots")))

@@ -95,6 +95,27 @@ def test_clients_are_not_shuffled_once_per_day(spark):
     assert shuffles and not any("quote_date" in line for line in shuffles)
 
 
+def test_values_of_clients_are_added_up_in_place_whatever_the_planner_expects(spark):
+    holdings = spark.createDataFrame([("x", "A", 1.0), ("x", "B", 2.0), ("y", "A", 3.0)], "client_id string, ticker string, units double")
+    quotes = spark.createDataFrame([("A", DAY, 1.0), ("B", DAY + dt.timedelta(days=1), 5.0)], "ticker string, quote_date date, close_price double")
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k) for k in names}
+    try:
+        for k in names:
+            spark.conf.set(k, "-1")
+        history = value_history(holdings, holdings, quotes)
+        falls = pf.drawdowns(history)
+        assert _rows(history) == sorted([("x", DAY, 1.0, 1), ("x", DAY + dt.timedelta(days=1), 11.0, 2),
+                                         ("y", DAY, 3.0, 1), ("y", DAY + dt.timedelta(days=1), 3.0, 1)], key=repr)
+        plans = [_final_plan(history), _final_plan(falls)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for plan in plans:
+        after_closes = plan[:plan.index("BroadcastHashJoin")]
+        assert "hashpartitioning" not in after_closes
+
+
 def test_nightly_advice_and_targets_are_stored_once(spark, sf0001, monkeypatch, tmp_path):
     staged = []
     stage = nightly.stage
