@@ -20,7 +20,6 @@ from functools import lru_cache
 from itertools import chain
 from math import exp, expm1, inf, log
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -40,6 +39,52 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _RESULT = "doc_id long, samples array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>, decodes boolean"
 
 
+class _Finder:
+    """Finds every piece in an array of letters.
+
+    The pieces' beginnings are the states of a trie.  All states share one table: the step from a state
+    by a letter lies at the state's offset plus the letter's number, and names the state that owns it.
+    """
+
+    def __init__(self, pieces: dict[str, int]) -> None:
+        states = {"": 0}
+        for p in pieces:
+            for n in range(1, len(p) + 1):
+                states.setdefault(p[:n], len(states))
+        self.piece = np.full(len(states), -1)
+        self.piece[[states[p] for p in pieces]] = list(pieces.values())
+        self.number = np.zeros(0x110000, np.int32)  # of each letter; 0 for those that no piece holds
+        letters = sorted({c for p in pieces for c in p})
+        self.number[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        steps: dict[int, list[tuple[int, int]]] = {}
+        for p, state in states.items():
+            if p:
+                steps.setdefault(states[p[:-1]], []).append((int(self.number[ord(p[-1])]), state))
+        room = 1 << (4 * len(states) + len(letters)).bit_length()
+        self.owner, self.to = (np.full(room + len(letters) + 1, x, np.int32) for x in (-1, 0))
+        self.offset, tried = np.zeros(len(states), np.int32), 0
+        for state, own in sorted(steps.items(), key=lambda x: -len(x[1])):
+            while any(self.owner[tried + c] >= 0 for c, _ in own):
+                tried = (tried + 0x9E3779B1) % room  # odd, so that every offset has its turn
+            self.offset[state] = tried
+            for c, after in own:
+                self.owner[tried + c], self.to[tried + c] = state, after
+
+    def __call__(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each piece starts and ends, and its id; the last letter is in no piece.  Those with one start come by length."""
+        numbers, found = self.number[letters], []
+        start = np.flatnonzero(numbers)
+        state, length = np.zeros(len(start), np.int32), 0
+        while len(start):
+            step = self.offset[state] + numbers[start + length]
+            on = np.flatnonzero(self.owner[step] == state)
+            start, state, length = start[on], self.to[step[on]], length + 1
+            piece = self.piece[state]
+            whole = np.flatnonzero(piece >= 0)
+            found.append((start[whole], start[whole] + length, piece[whole]))
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+
+
 class Lattice:
     """All segmentations of words into vocabulary pieces.
 
@@ -55,15 +100,11 @@ class Lattice:
         names = tokenizer.id_to_piece(list(range(n)))
         self.plain = {p: i for i, p in enumerate(names)
                       if not (tokenizer.is_byte(i) or tokenizer.is_control(i) or tokenizer.is_unknown(i))}
-        self.length = np.array([len(p) for p in names])
         self.log_weight = np.array([-smoothing * log(10 + min(n, -tokenizer.get_score(i))) for i in range(n)])
         self.log_rare = -smoothing * log(10 + n)
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(names) if tokenizer.is_byte(i)}
         self.letters = np.array([ord(p) for p in self.plain if len(p) == 1], np.uint32)
-        self.finder = ahocorasick.Automaton()
-        for p, i in self.plain.items():
-            self.finder.add_word(p, i)
-        self.finder.make_automaton()
+        self.finder = _Finder(self.plain)
         # Pieces hold spaces only in front, and no line breaks, so words are independent.
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.plain):
@@ -94,8 +135,8 @@ class Lattice:
         joined = _BREAK.join(words) + _BREAK
         letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         n, ends = len(letters), np.flatnonzero(letters == ord(_BREAK))
-        last, piece = np.fromiter(chain.from_iterable(self.finder.iter(joined)), np.int64).reshape(-1, 2).T
-        start, to, weight = last - self.length[piece] + 1, last + 1, self.log_weight[piece]
+        start, to, piece = self.finder(letters)
+        weight = self.log_weight[piece]
         alone = np.flatnonzero(~np.isin(letters, self.letters) & (letters != ord(_BREAK)))  # spelled in bytes
         spelled = {c: self._spelled(c) for c in np.unique(letters[alone]).tolist()}
         start, to = np.concatenate([start, alone]), np.concatenate([to, alone + 1])
@@ -150,14 +191,15 @@ class Lattice:
         if self.nodes > _CACHED_NODES:
             self.clear()
         words = [self.words.findall(text) for text in texts]
-        new = {word for own in words for word in own}.difference(self.known)
-        short, long = ([w for w in sorted(new) if (len(w) <= _CACHED_LETTERS) == kept] for kept in (True, False))
+        every = list(chain.from_iterable(words))
+        new = sorted(word for word in set(every) if word not in self.known)
+        short, long = ([w for w in new if (len(w) <= _CACHED_LETTERS) == kept] for kept in (True, False))
         if short:
             self.known.update(zip(short, self._build(short)))
         held = self.nodes, self.edges
         if long:
             self.known.update(zip(long, self._build(long)))
-        nodes = np.array([self.known[w] for own in words for w in own], np.int64)
+        nodes = np.fromiter(map(self.known.__getitem__, every), np.int64, len(every))
         for word in long:  # the next call writes over them
             del self.known[word]
         self.nodes, self.edges = held

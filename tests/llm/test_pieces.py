@@ -73,6 +73,15 @@ def test_lattice_holds_every_segmentation():
     assert abs(sum(found.values()) - 1) < 1e-9
 
 
+def test_finder_finds_every_piece_in_order():
+    known = {p: i for i, p in enumerate(["a", "ab", "abab", "b", "ba", "é", "éa", "梦", "▁a", "▁"])}
+    text = "▁ababéabx梦éa▁▁a\U0010ffff"
+    start, end, piece = pieces._Finder(known)(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+    found = list(zip(start.tolist(), end.tolist(), piece.tolist()))
+    want = [(a, b, known[text[a:b]]) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if text[a:b] in known]
+    assert sorted(found, key=lambda x: x[0]) == want
+
+
 def test_samples_follow_the_distribution():
     """First draws follow the paths' probabilities, and chances to be drawn weigh samples without bias."""
     lattice, rng, n = _lattice(), np.random.default_rng(1), 6000
