@@ -19,6 +19,7 @@ from folioflow.plans import advice as advice_plans
 from folioflow.plans.advice import ADVICE_BEFORE_QUOTES_SQL, advice_frame
 from folioflow.plans.common import DEFAULT_AS_OF, tables
 from folioflow.sources.tables import SCHEMAS
+from folioflow.streaming import board
 from tests.compare import diff, duck_for
 
 
@@ -185,3 +186,22 @@ def test_held_tickers_are_not_added_up_per_request(spark):
         [(1, "X", 22.0, 3), (1, "Y", 2.0, 1), (2, "X", 15.0, 3), (2, "Y", 3.0, 1), (3, "X", 15.0, 2)]
         + [(i, *row) for i in (1, 2, 3) for row in each], key=repr)
     assert _first_of(target, "HashAggregate", "Union") == "Union"
+
+
+def test_board_of_a_hot_client_stores_its_pairs_once(spark, monkeypatch):
+    staged = []
+    stage = board.stage
+
+    def counted(df, name):
+        staged.append(stage(df, name))
+        return staged[-1]
+
+    monkeypatch.setattr(board, "stage", counted)
+    folder = tempfile.mkdtemp(prefix="skew-")
+    _book(spark, folder)
+    rows = board.stream_quote_board(spark, folder)
+    assert staged and sum(df.count() for df in staged) < 5000
+    expected = advice_frame(tables(spark, folder)).select("request_id", "ticker", "trend")
+    made = board.board_advice(tables(spark, folder), DEFAULT_AS_OF)
+    assert rows.count() == made.count() > 100_000
+    assert made.exceptAll(expected).isEmpty() and expected.exceptAll(made).isEmpty()
