@@ -85,6 +85,13 @@ class _Finder:
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
+class _Nodes(dict):
+    """The node of every known word; other words that are looked up get -1, -2, ... and are kept in ``new``."""
+
+    def __missing__(self, word: str) -> int:
+        return self.new.setdefault(word, -1 - len(self.new))
+
+
 class Lattice:
     """All segmentations of words into vocabulary pieces.
 
@@ -103,7 +110,8 @@ class Lattice:
         self.log_weight = np.array([-smoothing * log(10 + min(n, -tokenizer.get_score(i))) for i in range(n)])
         self.log_rare = -smoothing * log(10 + n)
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(names) if tokenizer.is_byte(i)}
-        self.letters = np.array([ord(p) for p in self.plain if len(p) == 1], np.uint32)
+        self.rare = np.ones(0x110000, bool)  # letters without a piece of their own
+        self.rare[[ord(p) for p in (*self.plain, _BREAK) if len(p) == 1]] = False
         self.finder = _Finder(self.plain)
         # Pieces hold spaces only in front, and no line breaks, so words are independent.
         self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -115,7 +123,7 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Nodes()
         self.nodes, self.edges = 1, 0  # in use; node 0 is a word's end
 
     def _spelled(self, letter: int) -> list[int]:
@@ -137,20 +145,31 @@ class Lattice:
         n, ends = len(letters), np.flatnonzero(letters == ord(_BREAK))
         start, to, piece = self.finder(letters)
         weight = self.log_weight[piece]
-        alone = np.flatnonzero(~np.isin(letters, self.letters) & (letters != ord(_BREAK)))  # spelled in bytes
+        alone = np.flatnonzero(self.rare[letters])  # spelled in bytes
         spelled = {c: self._spelled(c) for c in np.unique(letters[alone]).tolist()}
         start, to = np.concatenate([start, alone]), np.concatenate([to, alone + 1])
         piece = np.concatenate([piece, [-c - 1 for c in letters[alone].tolist()]]).astype(np.int64)
         weight = np.concatenate([weight, [len(spelled[c]) * self.log_rare for c in letters[alone].tolist()]])
 
         # From the words' ends to their beginnings: the summed weight of all segmentations of each rest.
-        left = ends[np.searchsorted(ends, start)] - start
-        order = np.argsort(left * n + start, kind="stable")
-        start, to, piece, weight, left = (x[order] for x in (start, to, piece, weight, left))
-        group = np.flatnonzero(np.concatenate([[True], start[1:] != start[:-1]]))
-        size = np.diff(np.append(group, len(start)))
-        levels = np.flatnonzero(np.concatenate([[True], np.diff(left[group]) > 0, [True]])).tolist()
-        cut, owner, mass = [*group.tolist(), len(start)], start[group], np.zeros(n)
+        # Each rest's edges lie together; they are put in their places one length of piece after the other.
+        count = np.bincount(start, minlength=n)
+        owner = np.flatnonzero(count)
+        left = np.repeat(ends, np.diff(ends, prepend=-1))[owner] - owner
+        by_left = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
+        owner, left = owner[by_left], left[by_left]
+        size = count[owner]
+        group = np.cumsum(size) - size
+        free, order = np.zeros(n, np.int64), np.empty(len(start), np.int64)
+        free[owner] = group
+        runs = [0, *(np.flatnonzero(start[1:] <= start[:-1]) + 1).tolist(), len(start)]
+        for a, b in zip(runs, runs[1:]):
+            at = free[start[a:b]]
+            order[at] = np.arange(a, b)
+            free[start[a:b]] = at + 1
+        start, to, piece, weight = (x[order] for x in (start, to, piece, weight))
+        levels = np.flatnonzero(np.concatenate([[True], np.diff(left) > 0, [True]])).tolist()
+        cut, mass = [*group.tolist(), len(start)], np.zeros(n)
         for a, b in zip(levels, levels[1:]):
             edges = slice(cut[a], cut[b])
             weight[edges] += mass[to[edges]]
@@ -191,19 +210,21 @@ class Lattice:
         if self.nodes > _CACHED_NODES:
             self.clear()
         words = [self.words.findall(text) for text in texts]
-        every = list(chain.from_iterable(words))
-        new = sorted(word for word in set(every) if word not in self.known)
+        sizes = np.array([len(own) for own in words])
+        new = self.known.new = {}
+        nodes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
         short, long = ([w for w in new if (len(w) <= _CACHED_LETTERS) == kept] for kept in (True, False))
         if short:
-            self.known.update(zip(short, self._build(short)))
+            built = self._build(short)
+            self.known.update(zip(short, built))
+            new.update(zip(short, built))
         held = self.nodes, self.edges
         if long:
-            self.known.update(zip(long, self._build(long)))
-        nodes = np.fromiter(map(self.known.__getitem__, every), np.int64, len(every))
-        for word in long:  # the next call writes over them
-            del self.known[word]
-        self.nodes, self.edges = held
-        return nodes, np.array([len(own) for own in words])
+            new.update(zip(long, self._build(long)))
+        self.nodes, self.edges = held  # the next call writes over the long words
+        unknown = np.flatnonzero(nodes < 0)
+        nodes[unknown] = np.fromiter(new.values(), np.int64, len(new))[-1 - nodes[unknown]]
+        return nodes, sizes
 
     def __call__(self, text: str) -> np.ndarray:
         """The nodes of one text's words."""

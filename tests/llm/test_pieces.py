@@ -73,6 +73,20 @@ def test_lattice_holds_every_segmentation():
     assert abs(sum(found.values()) - 1) < 1e-9
 
 
+def test_words_are_found_again_in_later_texts():
+    lattice, fresh = _lattice(), _lattice()
+    long = "unbroken" * 5
+    for texts in (["▁the▁end", f"▁the▁{long}▁the"], [f"▁{long}▁new▁end▁{long}", "", "▁new▁梦"], ["▁the"]):
+        nodes, sizes = lattice.read(texts)
+        assert sizes.tolist() == [text.count("▁") for text in texts]
+        for node, word in zip(nodes.tolist(), "".join(texts).split("▁")[1:], strict=True):
+            fresh.clear()
+            own = int(fresh.read([f"▁{word}"])[0][0])
+            assert [lattice.piece[e] for e in _edges(lattice, node)] == [fresh.piece[e] for e in _edges(fresh, own)]
+            assert np.allclose([lattice.log_share[e] for e in _edges(lattice, node)], [fresh.log_share[e] for e in _edges(fresh, own)])
+    assert set(lattice.known) == {"▁the", "▁end", "▁new", "▁梦"}
+
+
 def test_finder_finds_every_piece_in_order():
     known = {p: i for i, p in enumerate(["a", "ab", "abab", "b", "ba", "é", "éa", "梦", "▁a", "▁"])}
     text = "▁ababéabx梦éa▁▁a\U0010ffff"
